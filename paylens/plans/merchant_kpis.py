@@ -65,13 +65,15 @@ def segment_daily_wide(orders: DataFrame, segment_statuses=None) -> DataFrame:
     return orders.groupBy("valid_date").agg(*aggs)
 
 
-def daily_segment_metrics(t) -> DataFrame:
+def daily_segment_metrics(t, day_range=None) -> DataFrame:
     """Long table (valid_date, segment, txn, gtv) over all days with orders.
 
     Computed as one wide conditional aggregate per day and unpivoted, so each
     order is read once and never multiplied by the number of its segments.
+    ``day_range`` (first, last) limits the local payment days; the bound is
+    pushed to the Parquet scan as an epoch range.
     """
-    wide = segment_daily_wide(network_orders(t))
+    wide = segment_daily_wide(network_orders(t, day_range=day_range))
     pairs = [("total", "txn", "gross_gtv")] + [
         (s, f"{s}_txn", "chainstore_gppc_gtv" if s == "gppc_chainstore" else f"{s}_gtv") for s in SEGMENTS]
     stacked = wide.select("valid_date", F.explode(F.array(*[

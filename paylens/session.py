@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -50,6 +51,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def table_location(spark: SparkSession, name: str, output: str | None = None) -> str:
-    """Where a job writes its table: the given path, else under the shared folder."""
-    return output.rstrip("/") if output else f"{shared_root(spark)}/paylens/tables/{name}"
+def table_location(spark: SparkSession, name: str, output: str | None = None, source: str | None = None) -> str:
+    """Where a job writes its table: the given path, else under the shared folder.
+
+    When ``source`` (the input folder) is given, the default location is kept
+    apart per input, so runs over different inputs never mix their rows.
+    """
+    if output:
+        return output.rstrip("/")
+    base = f"{shared_root(spark)}/paylens/tables/{name}"
+    if source:
+        base += "/" + hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return base

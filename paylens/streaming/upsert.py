@@ -62,3 +62,33 @@ def stream_location(spark: SparkSession, job: str, source_dir: str, output: str
         tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
         base = f"{shared_root(spark)}/paylens/streams/{job}/{tag}"
     return f"{base}/table", f"{base}/_checkpoint"
+
+
+def merge_latest(batch: DataFrame, path: str, keys: list[str], version: list[Column],
+                 partition_col: str, schema: str | None = None) -> None:
+    """Merge a batch of row versions into the table, keeping the newest version per key.
+
+    ``version`` orders versions (greater wins); an older or equal version in a
+    later batch never replaces the stored one, so batches may arrive in any
+    order and applying a batch twice changes nothing.  Only the partitions the
+    batch touches are read and rewritten.
+    """
+    spark = batch.sparkSession
+    ensure_checkpoint_dir(spark)
+    cols = batch.columns
+    rank = F.struct(*[v.alias(f"_v{i}") for i, v in enumerate(version)], *[F.col(c) for c in cols])
+
+    def newest(df: DataFrame) -> DataFrame:
+        return df.groupBy(*keys).agg(F.max(rank).alias("_w")).select(*[F.col(f"_w.{c}").alias(c) for c in cols])
+
+    batch = newest(batch).checkpoint()
+    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    if not touched:
+        return
+    merged = batch
+    if path_exists(spark, path):
+        reader = spark.read.schema(schema) if schema else spark.read
+        current = reader.parquet(path).filter(F.col(partition_col).isin(touched)).select(*cols)
+        merged = newest(current.unionByName(batch)).checkpoint()
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
