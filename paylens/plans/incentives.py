@@ -357,3 +357,164 @@ water_bill_bonus_job = job_of(water_bill_bonus)
 first_topup_bonus_job = job_of(first_topup_bonus)
 funded_sales_monthly_job = job_of(funded_sales_monthly)
 funded_sales_bonus_job = job_of(funded_sales_bonus)
+
+
+# Reference SQL (DuckDB dialect) of the programmes for month 2020-10, over
+# views named after the source tables; the tests use it as an oracle.
+
+_PROFILE_SQL = """
+p AS (SELECT DISTINCT m.id AS merchant_id, u.uid, m.m_name AS merchant_name, u.phone AS merchant_phone,
+             m.address AS merchant_address, m.city AS merchant_city, m.contact AS merchant_mobile,
+             ma.agent_id, a.name AS agent_name,
+             CASE WHEN a.region = 2 THEN 'North' WHEN a.region = 3 THEN 'Central' ELSE 'South' END AS region_name
+      FROM merchant m JOIN merchant_user u ON u.merchant_id = m.id AND u.role = 1
+      LEFT JOIN merchant_agent ma ON ma.merchant_id = m.id LEFT JOIN agent a ON a.id = ma.agent_id
+      WHERE m.merchant_source = 60000 AND m.m_type <> 3)
+"""
+
+_MONTH_OF = "CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor((complete_time + 25200) / 86400) AS INTEGER)) AS DATE)"
+
+BILL_GROWTH_BONUS_SQL = f"""
+WITH {_PROFILE_SQL},
+o AS (SELECT DISTINCT order_id, merchant_id, {_MONTH_OF} AS m FROM sales_order
+      WHERE status = 'Completed' AND category_name = 'Utilities' AND total_discount_price // 100000 >= 20000),
+c AS (SELECT merchant_id, count(*) FILTER (WHERE m = DATE '2020-08-01') AS bill_prevm,
+             count(*) FILTER (WHERE m = DATE '2020-09-01') AS bill_lam,
+             count(*) FILTER (WHERE m = DATE '2020-10-01') AS bill_thm FROM o GROUP BY 1),
+s AS (SELECT *, greatest(bill_prevm, bill_lam) AS calculated_bill FROM c),
+k AS (SELECT *, CASE WHEN calculated_bill >= 1 AND calculated_bill < 10 THEN 1
+                     WHEN calculated_bill >= 10 AND calculated_bill < 20 THEN 2
+                     WHEN calculated_bill >= 20 AND calculated_bill < 30 THEN 3 ELSE 0 END AS class,
+             greatest(bill_thm - calculated_bill, 0) AS x FROM s)
+SELECT DISTINCT p.merchant_id, p.uid, p.merchant_name, p.merchant_phone, p.merchant_address, p.merchant_city,
+       p.region_name, bill_prevm, bill_lam, calculated_bill, bill_thm, CAST(class AS INTEGER) AS class,
+       CAST(CASE class WHEN 1 THEN least(floor(x / 5) * 10000, 20000) WHEN 2 THEN least(floor(x / 10) * 20000, 40000)
+            WHEN 3 THEN least(floor(x / 20) * 40000, 40000) ELSE 0 END AS BIGINT) AS bonus
+FROM k JOIN p ON p.merchant_id = k.merchant_id
+"""
+
+GAME_GROWTH_BONUS_SQL = f"""
+WITH {_PROFILE_SQL},
+o AS (SELECT DISTINCT order_id, merchant_id, total_discount_price, {_MONTH_OF} AS m FROM sales_order
+      WHERE status = 'Completed' AND carrier_name = 'Garena'),
+c AS (SELECT merchant_id,
+             coalesce(sum(total_discount_price) FILTER (WHERE m = DATE '2020-08-01') // 100000, 0) AS gppc_prevm,
+             coalesce(sum(total_discount_price) FILTER (WHERE m = DATE '2020-09-01') // 100000, 0) AS gppc_lam,
+             coalesce(sum(total_discount_price) FILTER (WHERE m = DATE '2020-10-01') // 100000, 0) AS gppc_thm
+      FROM o GROUP BY 1),
+s AS (SELECT *, greatest(gppc_prevm, gppc_lam) AS calculated_gppc, gppc_thm - greatest(gppc_prevm, gppc_lam) AS extra_rev FROM c),
+k AS (SELECT *, CASE WHEN calculated_gppc >= 2000000 AND calculated_gppc < 10000000 THEN 1
+                     WHEN calculated_gppc >= 10000000 AND calculated_gppc < 20000000 THEN 2
+                     WHEN calculated_gppc >= 20000000 AND calculated_gppc < 50000000 THEN 3
+                     WHEN calculated_gppc >= 50000000 THEN 4 ELSE 0 END AS class FROM s)
+SELECT DISTINCT p.merchant_id, p.uid, p.merchant_name, p.merchant_phone, p.merchant_address, p.merchant_city,
+       p.region_name, p.agent_id, p.agent_name, gppc_prevm, gppc_lam, calculated_gppc, gppc_thm, extra_rev,
+       CAST(class AS INTEGER) AS class,
+       CAST(CASE WHEN class = 1 AND extra_rev >= 5000000 THEN least((extra_rev // 5000000) * 30000, 60000)
+                 WHEN class = 2 AND extra_rev >= 10000000 THEN least((extra_rev // 10000000) * 50000, 100000)
+                 WHEN class = 3 AND extra_rev >= 20000000 THEN least((extra_rev // 20000000) * 100000, 200000)
+                 WHEN class = 4 AND extra_rev >= 50000000 THEN least((extra_rev // 500000000) * 200000, 400000)
+                 ELSE 0 END AS BIGINT) AS bonus
+FROM k JOIN p ON p.merchant_id = k.merchant_id
+"""
+
+GAME_RETENTION_BONUS_SQL = f"""
+WITH {_PROFILE_SQL},
+o AS (SELECT DISTINCT order_id, merchant_id, carrier_name, total_discount_price, complete_time, {_MONTH_OF} AS m
+      FROM sales_order WHERE status = 'Completed' AND carrier_name <> 'Ví Việt'),
+c AS (SELECT merchant_id,
+             count(DISTINCT floor((complete_time + 25200) / 86400)) FILTER (WHERE m = DATE '2020-10-01') AS count_sales_day,
+             coalesce(sum(total_discount_price) FILTER (WHERE m = DATE '2020-08-01' AND carrier_name = 'Garena') // 100000, 0) AS gppc_prevm,
+             coalesce(sum(total_discount_price) FILTER (WHERE m = DATE '2020-09-01' AND carrier_name = 'Garena') // 100000, 0) AS gppc_lam,
+             coalesce(sum(total_discount_price) FILTER (WHERE m = DATE '2020-10-01' AND carrier_name = 'Garena') // 100000, 0) AS gppc_thm
+      FROM o GROUP BY 1),
+s AS (SELECT *, greatest(gppc_prevm, gppc_lam) AS calculated_gppc, gppc_thm - greatest(gppc_prevm, gppc_lam) AS extra_rev FROM c),
+k AS (SELECT *, CASE WHEN count_sales_day < 26 THEN 0 WHEN calculated_gppc >= 50000000 THEN 5
+                     WHEN calculated_gppc >= 20000000 THEN 4 WHEN calculated_gppc >= 10000000 THEN 3
+                     WHEN calculated_gppc >= 5000000 THEN 2 WHEN calculated_gppc >= 2000000 THEN 1 ELSE 0 END AS class FROM s),
+n AS (SELECT s.merchant_id, s.real_name AS merchant_owner_name FROM staff s
+      WHERE s.staff_id = (SELECT min(staff_id) FROM staff x WHERE x.merchant_id = s.merchant_id))
+SELECT DISTINCT p.merchant_id, p.uid, p.merchant_name, p.merchant_mobile, p.merchant_address, p.merchant_city,
+       count_sales_day, gppc_prevm, gppc_lam, calculated_gppc, gppc_thm, CAST(class AS INTEGER) AS class, extra_rev,
+       p.agent_id, p.agent_name, p.region_name,
+       CAST(CASE WHEN extra_rev >= 0 THEN CASE class WHEN 1 THEN 2 WHEN 2 THEN 4 WHEN 3 THEN 6 WHEN 4 THEN 10
+            WHEN 5 THEN 20 ELSE 0 END ELSE 0 END AS INTEGER) AS bonus, n.merchant_owner_name
+FROM k JOIN p ON p.merchant_id = k.merchant_id LEFT JOIN n ON n.merchant_id = k.merchant_id
+"""
+
+REACTIVATION_BONUS_SQL = f"""
+WITH {_PROFILE_SQL},
+oc AS (SELECT merchant_id, max(category) AS category FROM outlet o
+       WHERE create_time = (SELECT max(create_time) FROM outlet x WHERE x.merchant_id = o.merchant_id)
+       GROUP BY 1),
+mm AS (SELECT m.id AS merchant_id FROM merchant m JOIN oc ON oc.merchant_id = m.id AND oc.category = 1
+       WHERE m.merchant_source = 60000 AND m.m_type <> 3
+         AND m.create_time < epoch(TIMESTAMP '2020-10-01 00:00:00') - 25200),
+o AS (SELECT DISTINCT order_id, merchant_id, total_discount_price, {_MONTH_OF} AS m FROM sales_order
+      WHERE status = 'Completed' AND carrier_name = 'Garena'),
+r AS (SELECT merchant_id,
+             coalesce(sum(total_discount_price) FILTER (WHERE m = DATE '2020-09-01') // 100000, 0) AS rev_lam,
+             coalesce(sum(total_discount_price) FILTER (WHERE m = DATE '2020-10-01') // 100000, 0) AS rev_thm
+      FROM o GROUP BY 1),
+tp AS (SELECT t.uid, sum(t.amount) // 100000 AS amt
+       FROM topup_txn t JOIN bank_account b ON b.user_id = t.uid AND b.status IN (2, 3)
+       WHERE t.type IN (1, 5) AND t.status = 4 AND t.create_time - INTERVAL 1 HOUR >= TIMESTAMP '2020-10-01'
+         AND t.create_time - INTERVAL 1 HOUR < TIMESTAMP '2020-11-01' GROUP BY 1),
+j AS (SELECT p.*, coalesce(r.rev_lam, 0) AS rev_lam, coalesce(r.rev_thm, 0) AS rev_thm,
+             coalesce(tp.amt, 0) AS top_up_amt_thm
+      FROM mm JOIN p ON p.merchant_id = mm.merchant_id LEFT JOIN r ON r.merchant_id = mm.merchant_id
+      LEFT JOIN tp ON tp.uid = p.uid)
+SELECT DISTINCT merchant_id, uid, merchant_name, merchant_phone, merchant_address, merchant_city, region_name,
+       agent_id, agent_name, rev_lam, rev_thm, top_up_amt_thm,
+       CASE WHEN rev_lam <= 2000000 AND top_up_amt_thm >= 2000000
+            THEN least(round(CAST(rev_thm AS DECIMAL(38, 3)) * 0.005, 1), 100000) ELSE 0 END::DOUBLE AS bonus
+FROM j
+"""
+
+_BILLS_SQL = """
+b AS (SELECT DISTINCT order_id, merchant_id, carrier_name FROM sales_order
+      WHERE status = 'Completed' AND lower(product_show_name) = '{product}'
+        AND total_discount_price // 100000 >= 20000
+        AND complete_time >= epoch(TIMESTAMP '2020-10-01 00:00:00') - 25200
+        AND complete_time < epoch(TIMESTAMP '2020-11-01 00:00:00') - 25200
+        AND order_id NOT IN (SELECT order_id FROM refund)),
+q AS (SELECT * FROM p WHERE merchant_id NOT IN (2000005, 2000006, 2000015, 2000014, 2016945, 2013241,
+                                                 2000017, 2014288, 2020316, 2000008, 2000004))
+"""
+
+CREDIT_BILL_BONUS_SQL = f"""
+WITH {_PROFILE_SQL}, {_BILLS_SQL.format(product='financial services')},
+g AS (SELECT merchant_id, CASE WHEN carrier_name = 'FE Credit' THEN 'FE Credit'
+                               WHEN carrier_name = 'Home Credit' THEN 'Home Credit' ELSE 'Others' END AS grp,
+             count(*) AS n FROM b GROUP BY 1, 2),
+gb AS (SELECT *, CAST(least(floor(n / 30) * 90000, 1000000) AS BIGINT) AS bonus FROM g),
+a AS (SELECT merchant_id, list_sort(list(grp || ' - ' || n || ' - ' || bonus)) AS product_txn_bonus_detail,
+             CAST(sum(bonus) AS BIGINT) AS total_bonus FROM gb GROUP BY 1),
+pr AS (SELECT DISTINCT merchant_id, uid, merchant_name, merchant_phone, merchant_address, merchant_city, region_name FROM q)
+SELECT pr.*, a.product_txn_bonus_detail, a.total_bonus FROM pr JOIN a ON a.merchant_id = pr.merchant_id
+"""
+
+ELECTRICITY_BILL_BONUS_SQL = f"""
+WITH {_PROFILE_SQL}, {_BILLS_SQL.format(product='electricity')},
+c AS (SELECT merchant_id, count(*) AS count_order FROM b GROUP BY 1)
+SELECT DISTINCT q.merchant_id, q.uid, q.merchant_name, q.merchant_phone, q.merchant_address, q.merchant_city,
+       q.region_name, c.count_order,
+       CAST(CASE WHEN q.merchant_city IN ('TP Hồ Chí Minh', 'Hà Nội', 'Hà Tây')
+                 THEN least(floor(count_order / 30) * 75000, 1500000)
+                 ELSE least(floor(count_order / 30) * 60000, 1000000) END AS BIGINT) AS bonus
+FROM q JOIN c ON c.merchant_id = q.merchant_id
+"""
+
+WATER_BILL_BONUS_SQL = f"""
+WITH {_PROFILE_SQL}, {_BILLS_SQL.format(product='water')},
+c AS (SELECT merchant_id, count(*) AS count_order FROM b GROUP BY 1)
+SELECT DISTINCT q.merchant_id, q.uid, q.merchant_name, q.merchant_phone, q.merchant_address, q.merchant_city,
+       q.region_name, c.count_order,
+       CAST(CASE WHEN q.merchant_city IN ('TP Hồ Chí Minh', 'Hà Nội', 'Hà Tây')
+                 THEN least(floor(count_order / 30) * 60000, 2000000)
+                 WHEN q.merchant_city IN ('Kiên Giang', 'Tiền Giang', 'Nghệ An', 'Bắc Giang', 'Quảng Trị',
+                                          'Ninh Bình', 'Cần Thơ', 'Bạc Liêu', 'Hải Phòng', 'Khánh Hòa')
+                 THEN least(floor(count_order / 10) * 20000, 1000000)
+                 ELSE least(floor(count_order / 20) * 40000, 2000000) END AS BIGINT) AS bonus
+FROM q JOIN c ON c.merchant_id = q.merchant_id
+"""
