@@ -518,3 +518,51 @@ SELECT DISTINCT q.merchant_id, q.uid, q.merchant_name, q.merchant_phone, q.merch
                  ELSE least(floor(count_order / 20) * 40000, 2000000) END AS BIGINT) AS bonus
 FROM q JOIN c ON c.merchant_id = q.merchant_id
 """
+
+_FUNDED_SQL = """
+s AS (SELECT merchant_id,
+             coalesce(sum(total_discount_price) FILTER (WHERE m = DATE '2020-08-01') // 100000, 0) AS s0,
+             coalesce(sum(total_discount_price) FILTER (WHERE m = DATE '2020-09-01') // 100000, 0) AS s1,
+             coalesce(sum(total_discount_price) FILTER (WHERE m = DATE '2020-10-01') // 100000, 0) AS s2
+      FROM (SELECT DISTINCT order_id, merchant_id, total_discount_price,
+                   CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor((complete_time + 25200) / 86400) AS INTEGER)) AS DATE) AS m
+            FROM sales_order WHERE status = 'Completed' AND category_name <> 'E-wallet')
+      GROUP BY 1),
+early AS (SELECT user_id FROM bank_account GROUP BY 1
+          HAVING min(create_time) < epoch(TIMESTAMP '2020-10-01 00:00:00') - 25200),
+gt AS (SELECT u.merchant_id, date_trunc('month', CAST(t.create_time - INTERVAL 1 HOUR AS DATE)) AS m, t.amount
+       FROM topup_txn t JOIN merchant_user u ON u.uid = t.to_uid AND u.role = 1
+       WHERE t.type = 1 AND t.status = 4 AND t.topup_channel = 1 AND t.uid IN (SELECT user_id FROM early)),
+g AS (SELECT merchant_id,
+             coalesce(sum(amount) FILTER (WHERE m = DATE '2020-08-01') // 100000, 0) AS g0,
+             coalesce(sum(amount) FILTER (WHERE m = DATE '2020-09-01') // 100000, 0) AS g1,
+             coalesce(sum(amount) FILTER (WHERE m = DATE '2020-10-01') // 100000, 0) AS g2
+      FROM gt GROUP BY 1),
+b AS (SELECT s.merchant_id, s0, s1, s2, g0, g1, g2 FROM s JOIN g ON g.merchant_id = s.merchant_id)
+"""
+
+FUNDED_SALES_MONTHLY_SQL = f"""
+WITH {_FUNDED_SQL}
+SELECT merchant_id, DATE '2020-08-01' AS month, s0 AS sales_vnd, g0 AS giro_vnd, least(s0, g0) AS funded_vnd FROM b
+UNION ALL SELECT merchant_id, DATE '2020-09-01', s1, g1, least(s1, g1) FROM b
+UNION ALL SELECT merchant_id, DATE '2020-10-01', s2, g2, least(s2, g2) FROM b
+"""
+
+FUNDED_SALES_BONUS_SQL = f"""
+WITH {_FUNDED_SQL},
+pp AS (SELECT DISTINCT m.id AS merchant_id, u.uid, m.m_name AS merchant_name, u.phone AS merchant_phone,
+              m.address AS merchant_address, m.city AS merchant_city,
+              CASE WHEN a.region = 2 THEN 'North' WHEN a.region = 3 THEN 'Central' ELSE 'South' END AS region_name
+       FROM merchant m JOIN merchant_user u ON u.merchant_id = m.id AND u.role = 1
+       LEFT JOIN merchant_agent ma ON ma.merchant_id = m.id LEFT JOIN agent a ON a.id = ma.agent_id
+       WHERE m.merchant_source = 60000),
+f AS (SELECT *, greatest(least(s0, g0), least(s1, g1)) AS hist, least(s2, g2) AS thm FROM b)
+SELECT pp.merchant_id, pp.uid, pp.merchant_name, pp.merchant_phone, pp.merchant_address, pp.merchant_city,
+       s0 AS sales_prevm, g0 AS giro_amt_prevm, s1 AS sales_lam, g1 AS giro_amt_lam, hist AS calculated_sales_history,
+       s2 AS sales_thm, g2 AS giro_amt_thm, thm AS calculated_sales_thm, thm - hist AS delta, pp.region_name,
+       CAST(CASE WHEN hist >= 5000000 AND hist < 20000000 THEN least(greatest(thm - hist, 0) // 10000000 * 50000, 100000)
+                 WHEN hist >= 20000000 AND hist < 50000000 THEN least(greatest(thm - hist, 0) // 30000000 * 100000, 100000)
+                 WHEN hist >= 50000000 THEN least(greatest(thm - hist, 0) // 50000000 * 200000, 200000)
+                 ELSE 0 END AS BIGINT) AS bonus
+FROM f JOIN pp ON pp.merchant_id = f.merchant_id
+"""

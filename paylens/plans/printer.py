@@ -183,3 +183,62 @@ printer_streak_flags_job = job_of(printer_streak_flags)
 printer_cohort_terms_job = job_of(printer_cohort_terms)
 printer_rebate_job = job_of(printer_rebate)
 printer_rebate_detail_job = job_of(printer_rebate_detail)
+
+
+# Reference SQL (DuckDB dialect) for run date 2020-11-10 and run time
+# 2020-11-10 12:00, over views named after the source tables (test oracle).
+
+_ANCHORS_SQL = """
+c AS (SELECT * FROM sales_order WHERE status = 'Completed' AND category_name = 'Printer'
+      AND create_time >= epoch(TIMESTAMP '2020-03-10 00:00:00') - 25200),
+f AS (SELECT merchant_id, min(order_id) AS first_printer_order_id FROM c GROUP BY 1),
+fo AS (SELECT DISTINCT f.merchant_id, f.first_printer_order_id, c.product_name,
+              TIMESTAMP '1970-01-01' + to_seconds(c.create_time + 25200) AS first_printer_create_time,
+              TIMESTAMP '1970-01-01' + to_seconds(c.update_time + 25200) AS first_printer_delivered_time
+       FROM f JOIN c ON c.order_id = f.first_printer_order_id)
+"""
+
+FIRST_PRINTER_ORDER_SQL = f"WITH {_ANCHORS_SQL} SELECT * FROM fo"
+
+_PERIODS_SQL = _ANCHORS_SQL + """,
+a AS (SELECT merchant_id, first_printer_order_id AS anchor, first_printer_delivered_time AS T FROM fo
+      WHERE first_printer_delivered_time IS NOT NULL),
+o AS (SELECT DISTINCT order_id, merchant_id, total_discount_price,
+             TIMESTAMP '1970-01-01' + to_seconds(payment_time + 25200) AS ts
+      FROM sales_order WHERE status = 'Completed' AND carrier_name <> 'Ví Việt'),
+l AS (SELECT u.merchant_id, TIMESTAMP '1970-01-01' + to_seconds(b.create_time + 28800) AS ts
+      FROM bank_account b JOIN merchant_user u ON u.uid = b.user_id WHERE b.status IN (3, 4)),
+r AS (SELECT a.merchant_id,
+        coalesce(sum(o.total_discount_price) FILTER (WHERE o.ts BETWEEN a.T AND a.T + INTERVAL 30 DAY) // 100000, 0) AS revenue_p1,
+        coalesce(sum(o.total_discount_price) FILTER (WHERE o.ts BETWEEN a.T + INTERVAL 31 DAY AND a.T + INTERVAL 60 DAY) // 100000, 0) AS revenue_p2,
+        coalesce(sum(o.total_discount_price) FILTER (WHERE o.ts BETWEEN a.T + INTERVAL 61 DAY AND a.T + INTERVAL 90 DAY) // 100000, 0) AS revenue_p3,
+        coalesce(sum(o.total_discount_price) FILTER (WHERE o.ts BETWEEN a.T + INTERVAL 91 DAY AND a.T + INTERVAL 120 DAY) // 100000, 0) AS revenue_p4,
+        coalesce(sum(o.total_discount_price) FILTER (WHERE o.ts BETWEEN a.T + INTERVAL 121 DAY AND a.T + INTERVAL 150 DAY) // 100000, 0) AS revenue_p5
+      FROM a LEFT JOIN o ON o.merchant_id = a.merchant_id AND o.order_id <> a.anchor GROUP BY 1),
+k AS (SELECT a.merchant_id,
+        count(l.ts) FILTER (WHERE l.ts BETWEEN a.T AND a.T + INTERVAL 30 DAY) AS count_p1,
+        count(l.ts) FILTER (WHERE l.ts BETWEEN a.T + INTERVAL 31 DAY AND a.T + INTERVAL 60 DAY) AS count_p2,
+        count(l.ts) FILTER (WHERE l.ts BETWEEN a.T + INTERVAL 61 DAY AND a.T + INTERVAL 90 DAY) AS count_p3,
+        count(l.ts) FILTER (WHERE l.ts BETWEEN a.T + INTERVAL 91 DAY AND a.T + INTERVAL 120 DAY) AS count_p4,
+        count(l.ts) FILTER (WHERE l.ts BETWEEN a.T + INTERVAL 121 DAY AND a.T + INTERVAL 150 DAY) AS count_p5
+      FROM a LEFT JOIN l ON l.merchant_id = a.merchant_id GROUP BY 1),
+pr AS (SELECT r.*, k.count_p1, k.count_p2, k.count_p3, k.count_p4, k.count_p5 FROM r JOIN k USING (merchant_id))
+"""
+
+PRINTER_PERIOD_REVENUE_SQL = f"WITH {_PERIODS_SQL} SELECT * FROM pr"
+
+PRINTER_STREAK_FLAGS_SQL = f"""
+WITH {_PERIODS_SQL},
+e AS (SELECT pr.*, (epoch(TIMESTAMP '2020-11-10 12:00:00') - epoch(a.T)) // 86400 AS el,
+             revenue_p1 > 2000000 AND count_p1 = 0 AS q1, revenue_p2 > 2000000 AND count_p2 = 0 AS q2,
+             revenue_p3 > 2000000 AND count_p3 = 0 AS q3, revenue_p4 > 2000000 AND count_p4 = 0 AS q4,
+             revenue_p5 > 2000000 AND count_p5 = 0 AS q5
+      FROM pr JOIN a USING (merchant_id))
+SELECT merchant_id,
+       CASE WHEN q1 AND el >= 30 THEN 'Yes' ELSE 'No' END AS eli_30,
+       CASE WHEN q1 AND q2 AND el >= 60 THEN 'Yes' ELSE 'No' END AS eli_60,
+       CASE WHEN q1 AND q2 AND q3 AND el >= 90 THEN 'Yes' ELSE 'No' END AS eli_90,
+       CASE WHEN q1 AND q2 AND q3 AND q4 AND el >= 120 THEN 'Yes' ELSE 'No' END AS eli_120,
+       CASE WHEN q1 AND q2 AND q3 AND q4 AND q5 AND el >= 150 THEN 'Yes' ELSE 'No' END AS eli_150
+FROM e
+"""
