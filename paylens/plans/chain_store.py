@@ -79,3 +79,41 @@ def chain_store_report(t, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
 
 product_taxonomy_job = job_of(product_taxonomy)
 chain_store_report_job = job_of(chain_store_report)
+
+
+# Reference SQL (DuckDB dialect) over views named after the source tables,
+# for run date 2020-11-10; the tests use it as an oracle.
+
+_LABELS_SQL = """
+CASE WHEN product_show_name = 'Games' THEN 'Game' WHEN category_name = 'Utilities' THEN 'Bill'
+     WHEN category_name = 'Telco' THEN 'Telco' ELSE 'Others' END AS product_group,
+CASE WHEN carrier_name = 'Garena' THEN 'Game_GPPC' WHEN product_show_name = 'Games' THEN 'Game_Other'
+     WHEN product_show_name = 'Financial Services' THEN 'Bill_Fin'
+     WHEN product_show_name = 'Electricity' THEN 'Bill_Electricity'
+     WHEN product_show_name = 'Water' THEN 'Bill_Water' WHEN category_name = 'Utilities' THEN 'Bill_Other'
+     WHEN category_name = 'Telco' THEN 'Telco' ELSE 'Others' END AS product
+"""
+
+PRODUCT_TAXONOMY_SQL = f"""
+SELECT DISTINCT order_id, merchant_id, {_LABELS_SQL} FROM sales_order
+"""
+
+CHAIN_STORE_REPORT_SQL = f"""
+WITH o AS (SELECT DISTINCT s.order_id, m.m_name AS chainstore_name, s.total_discount_price // 100000 AS v,
+                  DATE '1970-01-01' + CAST(floor((s.complete_time + 25200) / 86400) AS INTEGER) AS day,
+                  {_LABELS_SQL}
+           FROM sales_order s JOIN merchant m ON m.id = s.merchant_id
+           WHERE m.merchant_source = 60000 AND m.m_type = 3 AND s.complete_time IS NOT NULL),
+per AS (SELECT * FROM (VALUES ('2020-11-09', DATE '2020-11-09', DATE '2020-11-09'),
+                              ('2020-11-08', DATE '2020-11-08', DATE '2020-11-08'),
+                              ('month_to_date', DATE '2020-11-01', DATE '2020-11-30'),
+                              ('last_month', DATE '2020-10-01', DATE '2020-10-31'),
+                              ('last_month_to_date', DATE '2020-10-01', DATE '2020-10-09')) t(valid_date, a, b)),
+x AS (SELECT per.valid_date, o.* FROM o JOIN per ON o.day BETWEEN per.a AND per.b)
+SELECT valid_date, chainstore_name, product_group, product, count(*) AS txn, sum(v) AS amt
+FROM x GROUP BY 1, 2, 3, 4
+UNION ALL
+SELECT valid_date, chainstore_name, product_group, 'All_Total', count(*), sum(v) FROM x GROUP BY 1, 2, 3
+UNION ALL
+SELECT valid_date, chainstore_name, 'All_Total', 'All_Total', count(*), sum(v) FROM x GROUP BY 1, 2
+"""

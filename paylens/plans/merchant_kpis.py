@@ -211,3 +211,109 @@ rolling_active_merchants_job = job_of(rolling_active_merchants)
 daily_refunds_job = job_of(daily_refunds)
 topup_channel_mix_job = job_of(topup_channel_mix)
 merchant_daily_kpis_job = job_of(merchant_daily_kpis)
+
+
+# Reference SQL (DuckDB dialect) of the daily blocks over views named after
+# the source tables; the tests use it as an oracle.
+
+_LOCAL_DAY = "DATE '1970-01-01' + CAST(floor(({col} + 25200) / 86400) AS INTEGER)"
+
+_NETWORK_ORDERS_SQL = f"""
+no AS (SELECT DISTINCT s.order_id, s.status, s.category_name, s.product_show_name, s.carrier_name,
+              s.total_discount_price, s.product_price, s.product_discount_price, s.commission, m.m_type,
+              {_LOCAL_DAY.format(col='s.payment_time')} AS valid_date
+       FROM sales_order s JOIN merchant m ON m.id = s.merchant_id
+       WHERE m.merchant_source = 60000 AND m.m_status = 1 AND s.payment_time IS NOT NULL
+         AND s.status IN ('Completed', 'Refunded', 'PartialRefund'))
+"""
+
+DAILY_COMMISSION_SQL = f"""
+WITH {_NETWORK_ORDERS_SQL}
+SELECT valid_date, CAST(trunc((sum(commission) + sum(product_price - product_discount_price)) / 2300000000) AS BIGINT) AS commission
+FROM no GROUP BY 1
+"""
+
+_SEGMENT_RULES = {
+    "gppc": "category_name = 'Voucher' AND carrier_name = 'Garena'",
+    "gppc_chainstore": "category_name = 'Voucher' AND carrier_name = 'Garena' AND m_type = 3",
+    "fin": "category_name = 'Utilities' AND product_show_name = 'Financial Services'",
+    "home": "category_name = 'Utilities' AND product_show_name = 'Financial Services' AND carrier_name = 'Home Credit'",
+    "fe": "category_name = 'Utilities' AND product_show_name = 'Financial Services' AND carrier_name = 'FE Credit'",
+    "acs_ocb": "category_name = 'Utilities' AND product_show_name = 'Financial Services' AND carrier_name IN ('ACS Credit', 'OCB Credit')",
+    "otherfin": "category_name = 'Utilities' AND product_show_name = 'Financial Services' AND carrier_name NOT IN ('Home Credit', 'FE Credit', 'ACS Credit', 'OCB Credit')",
+    "elec": "category_name = 'Utilities' AND product_show_name = 'Electricity'",
+    "water": "category_name = 'Utilities' AND product_show_name = 'Water'",
+    "otherbills": "category_name = 'Utilities' AND product_show_name IN ('Telco Postpaid', 'Internet')",
+    "telco": "category_name = 'Telco'",
+    "mobi": "category_name = 'Telco' AND carrier_name = 'Mobifone'",
+    "vina": "category_name = 'Telco' AND carrier_name = 'Vinaphone'",
+    "viettel": "category_name = 'Telco' AND carrier_name = 'Viettel'",
+    "othertelco": "category_name = 'Telco' AND carrier_name NOT IN ('Vinaphone', 'Mobifone', 'Viettel')",
+    "othergames": "category_name = 'Voucher' AND carrier_name <> 'Garena'",
+    "ViViet": "category_name = 'E-wallet' AND carrier_name = 'Ví Việt'",
+    "otherproducts": "category_name = 'Printer'",
+    "total": "status = 'Completed'",
+}
+
+DAILY_SEGMENT_METRICS_SQL = f"WITH {_NETWORK_ORDERS_SQL}\n" + "\nUNION ALL\n".join(
+    f"SELECT valid_date, '{seg}' AS segment, count(*) AS txn, "
+    f"CAST(trunc(sum(total_discount_price) / 2300000000) AS BIGINT) AS gtv FROM no WHERE {rule} GROUP BY 1"
+    for seg, rule in _SEGMENT_RULES.items())
+
+_KPI_MERCHANTS_SQL = f"""
+km AS (SELECT m.id, {_LOCAL_DAY.format(col='m.create_time')} AS day,
+              m.id IN (SELECT u.merchant_id FROM merchant_user u JOIN bank_account b ON b.user_id = u.uid
+                       WHERE u.role = 1 AND b.status = 2) AS giro
+       FROM merchant m WHERE m.merchant_source = 60000 AND m.m_status = 1 AND m.m_type <> 3
+         AND lower(m.m_name) NOT LIKE '%test%' AND lower(m.m_name) NOT LIKE '%internal%'
+         AND m.create_time IS NOT NULL AND m.id IN (SELECT merchant_id FROM merchant_user WHERE role = 1))
+"""
+
+NEW_MERCHANTS_DAILY_SQL = f"""
+WITH {_KPI_MERCHANTS_SQL}
+SELECT day AS valid_date, count(*) AS new_merchants, count(*) FILTER (WHERE giro) AS new_giro_merchants
+FROM km GROUP BY 1
+"""
+
+CUMULATIVE_MERCHANTS_SQL = f"""
+WITH {_KPI_MERCHANTS_SQL},
+d AS (SELECT CAST(range AS DATE) AS valid_date FROM range(DATE '2020-09-01', DATE '2020-11-10', INTERVAL 1 DAY))
+SELECT d.valid_date, count(km.id) AS total_merchants, count(km.id) FILTER (WHERE km.giro) AS giro_merchants
+FROM d LEFT JOIN km ON km.day <= d.valid_date GROUP BY 1
+"""
+
+ROLLING_ACTIVE_MERCHANTS_SQL = f"""
+WITH ev AS (SELECT DISTINCT s.merchant_id, {_LOCAL_DAY.format(col='s.payment_time')} AS day
+            FROM sales_order s JOIN merchant m ON m.id = s.merchant_id
+            WHERE s.status = 'Completed' AND s.carrier_name <> 'Ví Việt' AND m.merchant_source = 60000
+              AND m.m_status = 1 AND m.m_type <> 3),
+d AS (SELECT CAST(range AS DATE) AS valid_date FROM range(DATE '2020-09-01', DATE '2020-11-10', INTERVAL 1 DAY))
+SELECT d.valid_date,
+       count(DISTINCT ev.merchant_id) FILTER (WHERE ev.day = d.valid_date) AS a1_w_txn,
+       count(DISTINCT ev.merchant_id) FILTER (WHERE ev.day > d.valid_date - 7) AS a7_w_txn,
+       count(DISTINCT ev.merchant_id) AS a30_w_txn
+FROM d LEFT JOIN ev ON ev.day <= d.valid_date AND ev.day > d.valid_date - 30 GROUP BY 1
+"""
+
+DAILY_REFUNDS_SQL = f"""
+WITH o AS (SELECT DISTINCT order_id, total_discount_price, {_LOCAL_DAY.format(col='payment_time')} AS valid_date
+           FROM sales_order WHERE status IN ('Refunded', 'PartialRefund') AND payment_time IS NOT NULL)
+SELECT valid_date, count(*) AS refund_txn, CAST(trunc(sum(total_discount_price) / 2300000000) AS BIGINT) AS refund_amt
+FROM o GROUP BY 1
+"""
+
+TOPUP_CHANNEL_MIX_SQL = """
+WITH t AS (SELECT t.*, CAST(t.update_time - INTERVAL 1 HOUR AS DATE) AS valid_date FROM topup_txn t
+           WHERE t.update_time IS NOT NULL
+             AND t.uid IN (SELECT uid FROM merchant_user WHERE role IS NOT NULL AND role <> 3))
+SELECT valid_date,
+  CAST(trunc(sum(amount) FILTER (WHERE status = 4 AND type IN (1, 5)) / 2300000000) AS BIGINT) AS topup_gtv,
+  count(DISTINCT txn_id) FILTER (WHERE status = 4 AND type IN (1, 5)) AS topup_txn,
+  CAST(trunc(sum(amount) FILTER (WHERE status = 4 AND type = 1 AND topup_channel = 1) / 2300000000) AS BIGINT) AS channel_gtv_GIRO,
+  CAST(trunc(sum(amount) FILTER (WHERE status = 4 AND type = 1 AND topup_channel IN (2, 3)) / 2300000000) AS BIGINT) AS channel_gtv_Bank_transfer,
+  CAST(trunc(sum(amount) FILTER (WHERE status = 4 AND type = 5) / 2300000000) AS BIGINT) AS channel_gtv_Cash_collection,
+  count(DISTINCT txn_id) FILTER (WHERE status = 4 AND type = 1 AND topup_channel = 1) AS channel_txn_GIRO,
+  count(DISTINCT txn_id) FILTER (WHERE status = 4 AND type = 1 AND topup_channel IN (2, 3)) AS channel_txn_Bank_transfer,
+  count(DISTINCT txn_id) FILTER (WHERE status = 4 AND type = 5) AS channel_txn_Cash_collection
+FROM t GROUP BY 1
+"""
