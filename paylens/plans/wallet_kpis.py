@@ -255,3 +255,146 @@ wallet_rolling_actives_job = job_of(wallet_rolling_actives)
 wallet_daily_kpis_job = job_of(wallet_daily_kpis)
 wallet_user_lifetime_job = job_of(wallet_user_lifetime)
 approx_wallet_daily_payers_job = job_of(approx_wallet_daily_payers)
+
+
+# Reference SQL (DuckDB dialect) over views named after the source tables,
+# for run date 2020-11-10 (report days 2020-11-05 .. 2020-11-09); the tests
+# use it as an oracle.
+
+WALLET_CATEGORY_SQL = """
+CASE WHEN payment_channel_id BETWEEN 20111 AND 20115 OR payment_channel_id BETWEEN 30101 AND 30105
+          OR payment_channel_id IN (30350, 30351) THEN 'telco'
+     WHEN CAST(payment_channel_id AS VARCHAR) LIKE '32%' AND NOT (payment_channel_id IN (32033, 32034, 32037, 32158)
+          OR payment_channel_id BETWEEN 32078 AND 32081 OR payment_channel_id BETWEEN 32148 AND 32150) THEN 'bill_uti'
+     WHEN payment_channel_id IN (32033, 32034, 32037, 32158) OR payment_channel_id BETWEEN 32078 AND 32081
+          OR payment_channel_id BETWEEN 32148 AND 32150 THEN 'bill_fin'
+     WHEN payment_channel_id IN (20001, 20002, 24001, 24004, 24008, 24009, 30024, 310004, 310009) THEN 'gppc'
+     WHEN payment_channel_id IN (310005, 310007, 310021, 310028, 310029, 310039) THEN 'foody'
+     WHEN payment_channel_id = 21030 THEN 'virtual card'
+     WHEN payment_channel_id IN (310010, 310053, 310054) THEN 'ocha'
+     WHEN payment_channel_id BETWEEN 30002 AND 30023 THEN 'other_games'
+     WHEN payment_channel_id = 500001 THEN 'shop_partner'
+     WHEN payment_channel_id = 21001 THEN 'P2P'
+     WHEN payment_channel_id = 21071 THEN 'QR'
+     WHEN payment_channel_id = 35001 THEN 'bhd'
+     ELSE 'other' END
+"""
+
+TRAFFIC_SQL = """
+memo IS NOT NULL AND memo <> 'test'
+AND NOT (topup_channel_id IN (11100, 13103) OR topup_channel_id BETWEEN 13002 AND 13004
+         OR topup_channel_id BETWEEN 13009 AND 13011)
+AND NOT (payment_channel_id IN (21000, 21011, 21039, 21070, 21074, 31000, 31001, 100001, 110012, 310001, 310002,
+                                379001, 379003, 379004, 379017, 379041, 379043, 379047, 10200077, 10200086,
+                                10200092, 10200097, 100021011)
+         OR payment_channel_id BETWEEN 21002 AND 21009 OR payment_channel_id BETWEEN 21031 AND 21035
+         OR payment_channel_id BETWEEN 210001 AND 210011 OR payment_channel_id BETWEEN 210013 AND 210018
+         OR payment_channel_id BETWEEN 999991 AND 999993 OR payment_channel_id BETWEEN 11000001 AND 11000003
+         OR payment_channel_id BETWEEN 100021013 AND 100021029 OR payment_channel_id BETWEEN 100021040 AND 100021043)
+"""
+
+WALLET_ORDER_CATEGORY_SQL = f"""
+SELECT DISTINCT order_id, payment_channel_id, {WALLET_CATEGORY_SQL} AS category FROM wallet_order
+"""
+
+WALLET_CLEAN_ORDERS_SQL = f"""
+SELECT DISTINCT order_id, uid, DATE '1970-01-01' + CAST(floor((payment_valid_time + 25200) / 86400) AS INTEGER) AS pay_date,
+       topup_channel_id, payment_channel_id, (topup_payable_amount // 1000000) / 23250.0 AS amount_usd
+FROM wallet_order
+WHERE {TRAFFIC_SQL} AND NOT (payment_channel_id = 500001 AND payment_payable_amount < 100000000)
+"""
+
+_WINDOW_SQL = f"""
+w AS (SELECT DISTINCT * FROM wallet_order
+      WHERE {TRAFFIC_SQL} AND NOT (payment_channel_id = 500001 AND payment_payable_amount < 100000000)),
+o AS (SELECT *, DATE '1970-01-01' + CAST(floor((payment_valid_time + 25200) / 86400) AS INTEGER) AS pay_date,
+             (topup_payable_amount // 1000000) / 23250.0 AS amount_usd, {WALLET_CATEGORY_SQL} AS category,
+             CASE WHEN json_valid(extra_data) THEN json_extract_string(extra_data,
+                  '$.payment.__private__.partner.partner_reference_mct') END AS partner_ref
+      FROM w),
+ow AS (SELECT * FROM o WHERE pay_date BETWEEN DATE '2020-11-05' AND DATE '2020-11-09')
+"""
+
+WALLET_CATEGORY_DAILY_SQL = f"""
+WITH {_WINDOW_SQL}
+SELECT pay_date, category, count(*) AS txn, sum(amount_usd) AS gtv, count(DISTINCT uid) AS payers FROM ow GROUP BY 1, 2
+UNION ALL
+SELECT pay_date, 'all', count(*), sum(amount_usd), count(DISTINCT uid) FROM ow GROUP BY 1
+"""
+
+WALLET_FUNDING_SOURCE_DAILY_SQL = f"""
+WITH {_WINDOW_SQL}
+SELECT pay_date,
+       sum(CASE WHEN topup_channel_id = 10004 THEN 1 END) AS credit_txn,
+       sum(amount_usd) FILTER (WHERE topup_channel_id = 10004) AS credit_gtv,
+       sum(CASE WHEN topup_channel_id BETWEEN 13400 AND 13451 THEN 1 END) AS giro_txn,
+       sum(amount_usd) FILTER (WHERE topup_channel_id BETWEEN 13400 AND 13451) AS giro_gtv,
+       sum(CASE WHEN topup_channel_id IN (11000, 11030) THEN 1 END) AS cash_txn,
+       sum(amount_usd) FILTER (WHERE topup_channel_id IN (11000, 11030)) AS cash_gtv
+FROM ow GROUP BY 1
+"""
+
+WALLET_PARTNER_DAILY_SQL = f"""
+WITH {_WINDOW_SQL}
+SELECT pay_date, count(*) FILTER (WHERE category = 'shop_partner') AS partner_txn,
+       sum(amount_usd) FILTER (WHERE category = 'shop_partner') AS partner_gtv,
+       sum(CASE WHEN category = 'shop_partner' AND partner_ref = '3' THEN 1 END) AS partner_food_txn,
+       sum(amount_usd) FILTER (WHERE category = 'shop_partner' AND partner_ref = '3') AS partner_food_gtv
+FROM ow GROUP BY 1
+"""
+
+WALLET_PROMOTION_COST_DAILY_SQL = f"""
+WITH {_WINDOW_SQL},
+r AS (SELECT *, CASE WHEN item_id IS NOT NULL AND item_id NOT IN ('0', '') THEN
+                  CASE WHEN payment_channel_id IN (20115, 30101) AND amount_usd = 0 THEN 0.98
+                       WHEN payment_channel_id IN (20115, 30101) AND amount_usd > 0 THEN 0.97
+                       WHEN payment_channel_id IN (20111, 30102) THEN 0.954
+                       WHEN payment_channel_id IN (20112, 30103) THEN 0.956
+                       WHEN payment_channel_id = 20114 THEN 0.94
+                       WHEN payment_channel_id = 30104 THEN 0.93 ELSE 1 END
+                ELSE 1 END AS rate FROM ow)
+SELECT pay_date,
+       sum((payment_cash_amount // 1000000) / 23250.0 + (topup_coins_amount // 1000000) / 23250.0)
+           FILTER (WHERE category = 'QR') AS cashback_amount,
+       round(sum(rate * ((payment_payable_amount // 1000000) / 23250.0 - (currency_amount // 1000000) / 23250.0))
+             FILTER (WHERE category NOT IN ('QR', 'other_games', 'shop_partner', 'foody')), 2)
+       + round(sum((payment_cash_amount // 1000000) / 23250.0)
+             FILTER (WHERE category NOT IN ('QR', 'other_games', 'shop_partner', 'foody')), 2) AS inapp_cost
+FROM r GROUP BY 1
+"""
+
+WALLET_DAILY_LOGINS_SQL = """
+SELECT DATE '1970-01-01' + CAST(floor((time + 25200) / 86400) AS INTEGER) AS login_date, count(DISTINCT uid) AS A1_login
+FROM login_log WHERE action = 0 GROUP BY 1 HAVING login_date BETWEEN DATE '2020-11-05' AND DATE '2020-11-09'
+"""
+
+WALLET_NEW_BUYERS_SQL = """
+WITH f AS (SELECT uid, min(DATE '1970-01-01' + CAST(floor((valid_time + 25200) / 86400) AS INTEGER)) AS d
+           FROM wallet_order
+           WHERE status = 8 AND memo IS NOT NULL AND memo <> 'test'
+             AND NOT (topup_channel_id IN (11001, 11100, 13103) OR topup_channel_id BETWEEN 13002 AND 13004
+                      OR topup_channel_id BETWEEN 13009 AND 13011)
+             AND NOT (payment_channel_id BETWEEN 21000 AND 21009 OR payment_channel_id IN (21011, 21070, 21074, 31000, 31001))
+           GROUP BY 1),
+days AS (SELECT CAST(range AS DATE) AS buy_date FROM range(DATE '2020-11-05', DATE '2020-11-10', INTERVAL 1 DAY))
+SELECT buy_date, count(f.uid) AS new_buyer FROM days LEFT JOIN f ON f.d = days.buy_date GROUP BY 1
+"""
+
+WALLET_ROLLING_ACTIVES_SQL = f"""
+WITH a AS (SELECT DISTINCT uid, DATE '1970-01-01' + CAST(floor((valid_time + 25200) / 86400) AS INTEGER) AS d
+           FROM wallet_order WHERE {TRAFFIC_SQL}
+             AND NOT (payment_channel_id IN (21070, 21071) AND payment_payable_amount < 2000000000)),
+days AS (SELECT CAST(range AS DATE) AS active_date FROM range(DATE '2020-11-05', DATE '2020-11-10', INTERVAL 1 DAY))
+SELECT active_date, count(DISTINCT a.uid) AS AP_A30
+FROM days LEFT JOIN a ON a.d BETWEEN days.active_date - 29 AND days.active_date GROUP BY 1
+"""
+
+WALLET_USER_LIFETIME_SQL = f"""
+WITH w AS (SELECT DISTINCT order_id, uid, status, valid_time, topup_payable_amount, payment_channel_id FROM wallet_order)
+SELECT uid, min(DATE '1970-01-01' + CAST(floor((valid_time + 25200) / 86400) AS INTEGER)) AS first_date,
+       max(DATE '1970-01-01' + CAST(floor((valid_time + 25200) / 86400) AS INTEGER)) AS last_date,
+       count(*) AS orders, count(*) FILTER (WHERE status = 8) AS completed_orders,
+       coalesce(sum((topup_payable_amount // 1000000) / 23250.0) FILTER (WHERE status = 8), 0) AS completed_usd,
+       count(DISTINCT {WALLET_CATEGORY_SQL}) AS categories
+FROM w GROUP BY 1
+"""
