@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paylens import rules
 from paylens.functions.labels import SEGMENTS, segment_predicates
-from paylens.functions.timecols import add_months, as_date, epoch_day, idiv, month_start, ntz_day
+from paylens.functions.timecols import add_months, as_date, epoch_day, idiv, month_start, ntz_bounds, ntz_day
 from paylens.operators.merchants import linked_owner_merchants, owners
 from paylens.operators.orders import in_local_days, unique_orders
 from paylens.operators.rolling import rolling_distinct, running_count
@@ -51,8 +51,18 @@ def network_orders(t, statuses=rules.FINISHED_STATUSES, day_range=None, require_
     return unique_orders(o.join(m, "merchant_id")).withColumn("valid_date", epoch_day("payment_time"))
 
 
-def segment_daily_wide(orders: DataFrame, segment_statuses=None) -> DataFrame:
-    """One row per valid_date: txn/gross_gtv of Completed orders and count/value per segment."""
+def commission_usd() -> F.Column:
+    """(sum of commission + sum of list-price margin) div 10^5 div 23,000, as an aggregate."""
+    margin = F.col("product_price") - F.col("product_discount_price")
+    return idiv(F.sum("commission") + F.sum(margin), rules.MERCHANT_MONEY_SCALE * rules.VND_PER_USD_MERCHANT)
+
+
+def segment_daily_wide(orders: DataFrame, segment_statuses=None, with_commission: bool = False) -> DataFrame:
+    """One row per valid_date: txn/gross_gtv of Completed orders and count/value per segment.
+
+    With ``with_commission`` the day's commission is computed in the same
+    aggregate, so the orders are scanned and shuffled once for both.
+    """
     preds = segment_predicates()
     seg_ok = F.lit(True) if segment_statuses is None else F.col("status").isin(*segment_statuses)
     price = F.col("total_discount_price")
@@ -62,6 +72,8 @@ def segment_daily_wide(orders: DataFrame, segment_statuses=None) -> DataFrame:
     aggs += [F.count(F.when(seg_ok & preds[s], F.lit(1))).alias(f"{s}_txn") for s in SEGMENTS]
     aggs += [usd(F.sum(F.when(seg_ok & preds[s], price))).alias(
         "chainstore_gppc_gtv" if s == "gppc_chainstore" else f"{s}_gtv") for s in SEGMENTS]
+    if with_commission:
+        aggs.append(commission_usd().alias("commission"))
     return orders.groupBy("valid_date").agg(*aggs)
 
 
@@ -84,12 +96,7 @@ def daily_segment_metrics(t, day_range=None) -> DataFrame:
 
 def daily_commission(t) -> DataFrame:
     """Commission plus list-price margin per payment day, in whole USD."""
-    o = network_orders(t)
-    margin = F.col("product_price") - F.col("product_discount_price")
-    return (o.groupBy("valid_date")
-            .agg((F.sum("commission") + F.sum(margin)).alias("c"))
-            .select("valid_date", idiv(F.col("c"), rules.MERCHANT_MONEY_SCALE * rules.VND_PER_USD_MERCHANT)
-                    .alias("commission")))
+    return network_orders(t).groupBy("valid_date").agg(commission_usd().alias("commission"))
 
 
 def _kpi_merchants(t) -> DataFrame:
@@ -133,11 +140,15 @@ def rolling_active_merchants(t, start=DEFAULT_START, end=DEFAULT_END) -> DataFra
     return out.withColumnRenamed("d", "valid_date")
 
 
-def daily_refunds(t) -> DataFrame:
-    """Refunded and partly refunded orders per payment day, at full order value in USD."""
-    o = unique_orders(t.sales_order.filter(F.col("status").isin(*rules.REFUND_STATUSES)
-                                           & F.col("payment_time").isNotNull())
-                      .select("order_id", "payment_time", "total_discount_price"))
+def daily_refunds(t, day_range=None) -> DataFrame:
+    """Refunded and partly refunded orders per payment day, at full order value in USD.
+
+    ``day_range`` (first, last) limits the local payment days, pushed to the scan.
+    """
+    o = t.sales_order.filter(F.col("status").isin(*rules.REFUND_STATUSES) & F.col("payment_time").isNotNull())
+    if day_range is not None:
+        o = o.filter(in_local_days("payment_time", *day_range))
+    o = unique_orders(o.select("order_id", "payment_time", "total_discount_price"))
     return (o.groupBy(epoch_day("payment_time").alias("valid_date"))
             .agg(F.count(F.lit(1)).alias("refund_txn"), usd(F.sum("total_discount_price")).alias("refund_amt")))
 
@@ -152,10 +163,19 @@ def topup_channels() -> dict:
     }
 
 
-def topup_channel_mix(t) -> DataFrame:
-    """Daily merchant top-ups overall and by channel, sales agents excluded."""
+def topup_channel_mix(t, day_range=None) -> DataFrame:
+    """Daily merchant top-ups overall and by channel, sales agents excluded.
+
+    ``day_range`` (first, last) limits the business days; it becomes a raw
+    update_time range that the Parquet scan can use.
+    """
     users = t.merchant_user.filter(F.col("role").isNotNull() & (F.col("role") != rules.AGENT_ROLE)).select("uid")
-    rows = (t.topup_txn.filter(F.col("update_time").isNotNull())
+    top = t.topup_txn
+    if day_range is not None:
+        lo, hi = ntz_bounds(day_range[0], day_range[1] + dt.timedelta(days=1), rules.TOPUP_CLOCK_SHIFT_H)
+        top = top.filter((F.col("update_time") >= F.lit(lo).cast("timestamp_ntz"))
+                         & (F.col("update_time") < F.lit(hi).cast("timestamp_ntz")))
+    rows = (top.filter(F.col("update_time").isNotNull())
             .select("txn_id", "uid", "type", "status", "topup_channel", "amount",
                     ntz_day("update_time", rules.TOPUP_CLOCK_SHIFT_H).alias("valid_date"))
             .join(users, "uid", "left_semi"))
@@ -178,19 +198,14 @@ def merchant_daily_kpis(t, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
     """
     d = as_date(as_of)
     start, end = month_start(add_months(d, -2)), d - dt.timedelta(days=1)
-    orders = network_orders(t, day_range=(start, end))
-    wide = segment_daily_wide(orders)
-    margin = F.col("product_price") - F.col("product_discount_price")
-    comm = (orders.groupBy("valid_date").agg((F.sum("commission") + F.sum(margin)).alias("c"))
-            .select("valid_date", idiv(F.col("c"), rules.MERCHANT_MONEY_SCALE * rules.VND_PER_USD_MERCHANT)
-                    .alias("commission")))
+    wide = segment_daily_wide(network_orders(t, day_range=(start, end)), with_commission=True)
     new = new_merchants_daily(t)
     act = rolling_active_merchants(t, start, end)
-    ref = daily_refunds(t)
+    ref = daily_refunds(t, day_range=(start, end))
     tot = cumulative_merchants(t, start, end).withColumnRenamed("giro_merchants", "GIRO_merchants")
-    top = topup_channel_mix(t)
+    top = topup_channel_mix(t, day_range=(start, end))
     out = wide
-    for block in (comm, new, act, ref, tot, top):
+    for block in (new, act, ref, tot, top):
         out = out.join(block, "valid_date", "left")
     seg_cols = [f"{s}_txn" for s in SEGMENTS] + [
         "chainstore_gppc_gtv" if s == "gppc_chainstore" else f"{s}_gtv" for s in SEGMENTS]

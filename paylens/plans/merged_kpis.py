@@ -83,13 +83,20 @@ def _legacy_day(ts: str = "time_stamp") -> Column:
     return F.timestamp_add("HOUR", F.lit(7), F.col(ts)).cast("date")
 
 
+def _legacy_days(ts: str, start: dt.date, end: dt.date) -> Column:
+    """Local days start .. end as a raw range on a UTC wall clock, usable by the scan."""
+    lo = dt.datetime.combine(start, dt.time()) - dt.timedelta(hours=7)
+    hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time()) - dt.timedelta(hours=7)
+    return (F.col(ts) >= F.lit(lo).cast("timestamp_ntz")) & (F.col(ts) < F.lit(hi).cast("timestamp_ntz"))
+
+
 def legacy_segment_metrics(purchase: DataFrame, product: DataFrame, retailer: DataFrame,
                            start, end, corrected: bool = False) -> DataFrame:
     """Per local day: legacy chain purchases and value in USD, overall and per segment."""
     s, e = as_date(start), as_date(end)
-    p = (purchase.select("id", "product_id", "retailer_id", "time_stamp", "base_price")
-         .withColumn("valid_date", _legacy_day())
-         .filter(F.col("valid_date").between(F.lit(s), F.lit(e))))
+    p = (purchase.filter(_legacy_days("time_stamp", s, e))
+         .select("id", "product_id", "retailer_id", "time_stamp", "base_price")
+         .withColumn("valid_date", _legacy_day()))
     chains = retailer.filter(_name_matches(CHAIN_SALES_PATTERN)).select(F.col("id").alias("retailer_id"))
     prods = product.select(F.col("id").alias("product_id"), "gl_code", "category", "name")
     rows = p.join(chains, "retailer_id", "left_semi").join(prods, "product_id", "left")
@@ -109,12 +116,11 @@ def legacy_retailer_activity(purchase: DataFrame, retailer: DataFrame, start, en
     """Per local day: new chain retailers with a positive balance, and active chain retailers."""
     s, e = as_date(start), as_date(end)
     chains = retailer.filter(_name_matches(CHAIN_RETAILER_PATTERN))
-    new = (chains.filter(F.col("balance") > 0)
+    new = (chains.filter((F.col("balance") > 0) & _legacy_days("date_created", s, e))
            .select("id", _legacy_day("date_created").alias("valid_date"))
-           .filter(F.col("valid_date").between(F.lit(s), F.lit(e)))
            .groupBy("valid_date").agg(F.count_distinct("id").alias("new_retailers")))
-    active = (purchase.select("retailer_id", _legacy_day().alias("valid_date"))
-              .filter(F.col("valid_date").between(F.lit(s), F.lit(e)))
+    active = (purchase.filter(_legacy_days("time_stamp", s, e))
+              .select("retailer_id", _legacy_day().alias("valid_date"))
               .join(chains.select(F.col("id").alias("retailer_id")), "retailer_id", "left_semi")
               .groupBy("valid_date").agg(F.count_distinct("retailer_id").alias("a1_w_txn")))
     return (active.join(new, "valid_date", "full")

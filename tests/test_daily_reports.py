@@ -30,3 +30,27 @@ def test_matches_reference_sql(spark, folder, fn, sql):
 def test_rolling_counts_are_nested(spark):
     for r in K.rolling_active_merchants(Tables(spark, data_dir("odd"))).collect():
         assert r.a1_w_txn <= r.a7_w_txn <= r.a30_w_txn
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_wide_report_blocks_equal_standalone_blocks(spark, folder):
+    t = Tables(spark, data_dir(folder))
+    wide = {r.valid_date: r for r in K.merchant_daily_kpis(t).collect()}
+    assert len(wide) > 0 and len(next(iter(wide.values()))) == 61
+    blocks = [
+        (K.daily_commission(t), ["commission"]),
+        (K.new_merchants_daily(t), ["new_merchants", "new_giro_merchants"]),
+        (K.rolling_active_merchants(t, "2020-09-01", "2020-11-09"), ["a1_w_txn", "a7_w_txn", "a30_w_txn"]),
+        (K.daily_refunds(t), ["refund_txn", "refund_amt"]),
+        (K.topup_channel_mix(t), ["topup_gtv", "topup_txn", "channel_gtv_GIRO", "channel_txn_Cash_collection"]),
+    ]
+    for df, cols in blocks:
+        ref = {r.valid_date: r for r in df.collect()}
+        for day, row in wide.items():
+            for c in cols:
+                expect = ref[day][c] if day in ref else None
+                assert row[c] == expect, (c, day, row[c], expect)
+    segs = {(r.valid_date, r.segment): r for r in K.daily_segment_metrics(t).collect()}
+    for day, row in wide.items():
+        assert row["txn"] == segs[(day, "total")].txn if (day, "total") in segs else row["txn"] == 0
+        assert row["gppc_txn"] == (segs[(day, "gppc")].txn if (day, "gppc") in segs else 0)
