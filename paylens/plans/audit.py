@@ -1,7 +1,8 @@
 """Data-quality audit of the raw feeds.
 
-Each check is one aggregate over one table (or one anti join), unioned into
-a long (table_name, check_name) result.  Repeat counts use a group-by over
+Each check is one aggregate over one table (reference checks left-join the
+distinct known keys first), unioned into a long (table_name, check_name)
+result.  Repeat counts use a group-by over
 all columns, which Spark partially aggregates before the exchange.
 """
 
@@ -19,14 +20,14 @@ from paylens.plans.common import job_of
 REPEAT_CHECKED = ("sales_order", "refund", "merchant_agent", "outlet", "wallet_order", "login_log")
 
 
-def _row(table: str, check: str, rows: DataFrame, failing: DataFrame) -> DataFrame:
-    """One result row from a one-row row count and a one-row failing count."""
-    return rows.crossJoin(failing).select(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"),
-                                          F.col("rows_checked").cast("long"), F.col("failing").cast("long"))
+def _check(table: str, check: str, counted: DataFrame) -> DataFrame:
+    """Label a one-row (rows_checked, failing) aggregate."""
+    return counted.select(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"),
+                          F.col("rows_checked").cast("long"), F.coalesce("failing", F.lit(0)).cast("long").alias("failing"))
 
 
-def _count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows_checked"))
+def _rows_and(failing) -> list:
+    return [F.count(F.lit(1)).alias("rows_checked"), failing.alias("failing")]
 
 
 def repeated_rows(df: DataFrame) -> DataFrame:
@@ -36,33 +37,38 @@ def repeated_rows(df: DataFrame) -> DataFrame:
                       (F.coalesce(F.sum("n"), F.lit(0)) - F.count(F.lit(1))).alias("failing"))
 
 
+def _unknown_ref(rows: DataFrame, key: str, known: DataFrame, failing_of) -> DataFrame:
+    """Left join to the distinct known keys; rows without a match fail.
+
+    The known side is one row per key, so the join keeps the row count and
+    every check is a single aggregate over the checked table.
+    """
+    flagged = rows.join(known.select(F.col(known.columns[0]).alias(key)).distinct()
+                        .withColumn("_known", F.lit(True)), key, "left")
+    return flagged.agg(*_rows_and(failing_of(F.col("_known").isNull())))
+
+
 def data_quality_audit(t) -> DataFrame:
     """Counts of repeats, orphans, unknown references and unparseable JSON per feed."""
-    parts = []
-    for name in REPEAT_CHECKED:
-        r = repeated_rows(getattr(t, name))
-        parts.append(r.select(F.lit(name).alias("table_name"), F.lit("repeated_rows").alias("check_name"),
-                              F.col("rows_checked").cast("long"), F.col("failing").cast("long")))
+    parts = [_check(name, "repeated_rows", repeated_rows(getattr(t, name))) for name in REPEAT_CHECKED]
     so = t.sales_order
-    merchants = t.merchant.select(F.col("id").alias("merchant_id"))
-    unknown_m = (so.select("order_id", "merchant_id").join(merchants, "merchant_id", "left_anti")
-                 .agg(F.count_distinct("order_id").alias("failing")))
-    parts.append(_row("sales_order", "unknown_merchant", _count(so), unknown_m))
-    orphan = (t.refund.select("order_id").distinct().join(so.select("order_id"), "order_id", "left_anti")
-              .agg(F.count(F.lit(1)).alias("failing")))
-    parts.append(_row("refund", "orphan_refund", _count(t.refund), orphan))
-    agents = t.agent.select(F.col("id").alias("agent_id"))
-    unknown_a = t.merchant_agent.join(agents, "agent_id", "left_anti").agg(F.count(F.lit(1)).alias("failing"))
-    parts.append(_row("merchant_agent", "unknown_agent", _count(t.merchant_agent), unknown_a))
-    users = t.merchant_user.select("uid")
-    unknown_u = t.topup_txn.select("uid").join(users, "uid", "left_anti").agg(F.count(F.lit(1)).alias("failing"))
-    parts.append(_row("topup_txn", "unknown_user", _count(t.topup_txn), unknown_u))
-    bad_json = (t.wallet_order.filter(F.col("extra_data").isNotNull() & ~json_valid("extra_data"))
-                .agg(F.count_distinct("order_id").alias("failing")))
-    parts.append(_row("wallet_order", "invalid_extra_data", _count(t.wallet_order), bad_json))
-    no_time = (so.filter((F.col("status") == rules.COMPLETED) & F.col("complete_time").isNull())
-               .agg(F.count_distinct("order_id").alias("failing")))
-    parts.append(_row("sales_order", "null_complete_time_completed", _count(so), no_time))
+    parts.append(_check("sales_order", "unknown_merchant", _unknown_ref(
+        so.select("order_id", "merchant_id"), "merchant_id", t.merchant.select("id"),
+        lambda bad: F.count_distinct(F.when(bad, F.col("order_id"))))))
+    parts.append(_check("refund", "orphan_refund", _unknown_ref(
+        t.refund.select("order_id"), "order_id", so.select("order_id"),
+        lambda bad: F.count_distinct(F.when(bad, F.col("order_id"))))))
+    parts.append(_check("merchant_agent", "unknown_agent", _unknown_ref(
+        t.merchant_agent, "agent_id", t.agent.select("id"), lambda bad: F.count(F.when(bad, F.lit(1))))))
+    parts.append(_check("topup_txn", "unknown_user", _unknown_ref(
+        t.topup_txn.select("txn_id", "uid"), "uid", t.merchant_user.select("uid"),
+        lambda bad: F.count(F.when(bad, F.lit(1))))))
+    bad_json = F.col("extra_data").isNotNull() & ~json_valid("extra_data")
+    parts.append(_check("wallet_order", "invalid_extra_data", t.wallet_order.agg(
+        *_rows_and(F.count_distinct(F.when(bad_json, F.col("order_id")))))))
+    no_time = (F.col("status") == rules.COMPLETED) & F.col("complete_time").isNull()
+    parts.append(_check("sales_order", "null_complete_time_completed", so.agg(
+        *_rows_and(F.count_distinct(F.when(no_time, F.col("order_id")))))))
     return reduce(DataFrame.unionByName, parts)
 
 

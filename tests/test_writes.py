@@ -99,3 +99,12 @@ def test_ledger_rerun_replaces_only_its_month(spark, tmp_path):
     assert octo.count() == octo.select("programme", "merchant_id", "uid").distinct().count()
     assert sorted(tuple(r) for r in octo.collect()) == sorted(
         tuple(r) for r in L.incentive_ledger(t, "2020-10").collect())
+
+
+def test_programme_month_partition_is_replaced(spark, tmp_path):
+    from paylens.plans import incentives as Inc
+    t = Tables(spark, data_dir("sf0.01"))
+    out = str(tmp_path / "payouts")
+    for _ in range(2):
+        df = L.bill_growth_bonus_job(spark, data_dir("sf0.01"), "2020-10", output=out)
+    assert sorted(tuple(r) for r in df.collect()) == sorted(tuple(r) for r in Inc.bill_growth_bonus(t, "2020-10").collect())
