@@ -82,8 +82,11 @@ def _game_revenue_pivot(orders: DataFrame, months, names, garena_only_col=None)
     return aggs
 
 
-def game_growth_bonus(t, month=rules.DEFAULT_MONTH) -> DataFrame:
+def game_growth_bonus(t, month=rules.DEFAULT_MONTH, corrected: bool = False) -> DataFrame:
     """Tiered bonus on game-card revenue growth over the better prior month."""
+    schedules = dict(GAME_GROWTH_SCHEDULES)
+    if corrected:
+        schedules[4] = (rules.GAME_TOP_CLASS_STEP_CORRECTED,) + schedules[4][1:]
     months = programme_months(month)
     names = ["gppc_prevm", "gppc_lam", "gppc_thm"]
     orders = unique_orders(
@@ -94,7 +97,7 @@ def game_growth_bonus(t, month=rules.DEFAULT_MONTH) -> DataFrame:
               .withColumn("extra_rev", F.col("gppc_thm") - F.col("calculated_gppc"))
               .withColumn("class", tier_class(F.col("calculated_gppc"), GAME_GROWTH_CLASSES))
               .withColumn("bonus", scheduled_bonus(F.col("class"), F.col("extra_rev"),
-                                                   GAME_GROWTH_SCHEDULES, GAME_GROWTH_GATES)))
+                                                   schedules, GAME_GROWTH_GATES)))
     out = scored.join(_profile(t), "merchant_id")
     return out.select(*PROFILE_COLUMNS, "region_name", "agent_id", "agent_name", "gppc_prevm", "gppc_lam",
                       "calculated_gppc", "gppc_thm", "extra_rev", "class", "bonus").distinct()
@@ -150,7 +153,7 @@ REACTIVATION_MIN_TOPUP = 2_000_000
 REACTIVATION_CAP = 100_000.0
 
 
-def reactivation_bonus(t, month=rules.DEFAULT_MONTH) -> DataFrame:
+def reactivation_bonus(t, month=rules.DEFAULT_MONTH, corrected: bool = False) -> DataFrame:
     """Rebate for dormant outlet-category-1 merchants who top up again from a linked bank."""
     m = month_start(month)
     prev = add_months(m, -1)
@@ -168,7 +171,7 @@ def reactivation_bonus(t, month=rules.DEFAULT_MONTH) -> DataFrame:
     rev = orders.groupBy("merchant_id").agg(
         idiv(F.sum(F.when(mcol == F.lit(prev), F.col("total_discount_price"))), rules.MERCHANT_MONEY_SCALE).alias("rev_lam"),
         idiv(F.sum(F.when(mcol == F.lit(m), F.col("total_discount_price"))), rules.MERCHANT_MONEY_SCALE).alias("rev_thm"))
-    topups = linked_topup_total(t, m).withColumnRenamed("top_up_amt", "top_up_amt_thm")
+    topups = linked_topup_total(t, m, corrected).withColumnRenamed("top_up_amt", "top_up_amt_thm")
     base = (merchants.join(rev, "merchant_id", "left")
             .select("merchant_id", F.coalesce("rev_lam", F.lit(0)).alias("rev_lam"),
                     F.coalesce("rev_thm", F.lit(0)).alias("rev_thm")))
@@ -243,7 +246,7 @@ FIRST_TOPUP_TIERS = [(5_000_000, 200_000), (2_000_000, 100_000)]
 FIRST_TOPUP_BARRED_OUTLET = 6
 
 
-def first_topup_bonus(t, month=rules.DEFAULT_MONTH) -> DataFrame:
+def first_topup_bonus(t, month=rules.DEFAULT_MONTH, corrected: bool = False) -> DataFrame:
     """Bonus on the first GIRO top-up of owners who linked a bank in the month.
 
     The amount is the lowest-txn_id top-up for most banks; for banks 5 and 8
@@ -259,7 +262,8 @@ def first_topup_bonus(t, month=rules.DEFAULT_MONTH) -> DataFrame:
               .join(links, "uid", "left_semi").select("uid", F.col("first_amount").alias("single_amt")))
     day = (first_day_giro_total(t.topup_txn, m, bank_filter=F.col("bank_id").isin(*FIRST_TOPUP_DAY_SUM_BANKS))
            .join(links, "uid")
-           .select("uid", (F.col("first_day_amount") * F.col("month_links")).alias("day_amt")))
+           .select("uid", (F.col("first_day_amount")
+                           * (F.lit(1) if corrected else F.col("month_links"))).alias("day_amt")))
     amounts = (single.join(day, "uid", "full")
                .select("uid", F.coalesce("day_amt", "single_amt").alias("first_topup_amt")))
     bonus = F.when(F.col("first_topup_amt") >= FIRST_TOPUP_TIERS[0][0], FIRST_TOPUP_TIERS[0][1])

@@ -42,14 +42,19 @@ def first_printer_order(t, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
                     epoch_local_ts(F.col("o.update_time")).alias("first_printer_delivered_time")))
 
 
-def _in_period(ts: Column, k: int) -> Column:
+def _in_period(ts: Column, k: int, corrected: bool = False) -> Column:
+    """Period k+1 after T: the published inclusive day bounds, or contiguous 30-day spans."""
+    if corrected:
+        start = F.timestamp_add("DAY", F.lit(30 * k), F.col("T"))
+        end = F.timestamp_add("DAY", F.lit(30 * (k + 1)), F.col("T"))
+        return (ts >= start) & (ts < end)
     a, b = PERIODS[k]
     start = F.timestamp_add("DAY", F.lit(a), F.col("T"))
     end = F.timestamp_add("DAY", F.lit(b), F.col("T"))
     return ts.between(start, end)
 
 
-def printer_period_revenue(t, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+def printer_period_revenue(t, as_of=rules.DEFAULT_AS_OF, corrected: bool = False) -> DataFrame:
     """Revenue and bank-link changes in the five periods after each printer delivery."""
     anchors = (first_printer_order(t, as_of).filter(F.col("first_printer_delivered_time").isNotNull())
                .select("merchant_id", F.col("first_printer_order_id").alias("anchor"),
@@ -60,14 +65,14 @@ def printer_period_revenue(t, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
     o = orders.join(anchors, "merchant_id").filter(F.col("order_id") != F.col("anchor"))
     pay = epoch_local_ts("payment_time")
     rev = o.groupBy("merchant_id").agg(*[
-        F.sum(F.when(_in_period(pay, k), F.col("total_discount_price"))).alias(f"r{k}") for k in range(5)])
+        F.sum(F.when(_in_period(pay, k, corrected), F.col("total_discount_price"))).alias(f"r{k}") for k in range(5)])
     users = t.merchant_user.select("uid", "merchant_id").join(anchors, "merchant_id")
     changes = (t.bank_account.filter(F.col("status").isin(*rules.LINK_CHANGED_STATUSES))
                .select(F.col("user_id").alias("uid"), "create_time")
                .join(users, "uid"))
     link_ts = epoch_local_ts("create_time", rules.UTC8_OFFSET_S)
     cnt = changes.groupBy("merchant_id").agg(*[
-        F.count(F.when(_in_period(link_ts, k), F.lit(1))).alias(f"c{k}") for k in range(5)])
+        F.count(F.when(_in_period(link_ts, k, corrected), F.lit(1))).alias(f"c{k}") for k in range(5)])
     out = anchors.join(rev, "merchant_id", "left").join(cnt, "merchant_id", "left")
     return out.select(
         "merchant_id",

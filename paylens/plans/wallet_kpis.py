@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paylens import rules
 from paylens.functions import labels as L
-from paylens.functions.timecols import as_date, epoch_day, local_midnight_epoch
+from paylens.functions.timecols import as_date, epoch_day, idiv, local_midnight_epoch
 from paylens.operators.orders import in_local_days
 from paylens.operators.rolling import date_spine, rolling_distinct
 from paylens.operators.wallet import (
@@ -83,31 +83,36 @@ def wallet_partner_daily(t, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
         F.sum(F.when(_partner_tagged(), F.col("amount_usd"))).alias("partner_food_gtv"))
 
 
-def _inapp_rate() -> F.Column:
+def _inapp_rate(corrected: bool = False) -> F.Column:
     item = F.col("item_id")
     has_item = item.isNotNull() & ~item.isin("0", "")
     ch = F.col("payment_channel_id")
-    rate = (F.when(ch.isin(*L.DISCOUNTED_AIRTIME) & (F.col("amount_usd") == 0), 0.98)
-            .when(ch.isin(*L.DISCOUNTED_AIRTIME) & (F.col("amount_usd") > 0), 0.97))
+    if corrected:
+        vnd = idiv(F.col("topup_payable_amount"), rules.WALLET_MONEY_SCALE)
+        small, large = vnd == rules.AIRTIME_10K_VND, vnd > rules.AIRTIME_10K_VND
+    else:
+        small, large = F.col("amount_usd") == 0, F.col("amount_usd") > 0
+    rate = (F.when(ch.isin(*L.DISCOUNTED_AIRTIME) & small, 0.98)
+            .when(ch.isin(*L.DISCOUNTED_AIRTIME) & large, 0.97))
     for chans, r in L.INAPP_RATES:
         rate = rate.when(ch.isin(*chans), r)
     return F.when(has_item, rate.otherwise(1.0)).otherwise(1.0)
 
 
-def _promotion_aggs():
+def _promotion_aggs(corrected: bool = False):
     qr = F.col("category") == "QR"
     inapp = ~F.col("category").isin("QR", "other_games", "shop_partner", "foody")
     paid = wallet_usd("payment_payable_amount") - wallet_usd("currency_amount")
     cashback = F.sum(F.when(qr, wallet_usd("payment_cash_amount") + wallet_usd("topup_coins_amount")))
-    weighted = F.sum(F.when(inapp, _inapp_rate() * paid))
+    weighted = F.sum(F.when(inapp, _inapp_rate(corrected) * paid))
     cash = F.sum(F.when(inapp, wallet_usd("payment_cash_amount")))
     return [cashback.alias("cashback_amount"),
             (F.round(weighted, 2) + F.round(cash, 2)).alias("inapp_cost")]
 
 
-def wallet_promotion_cost_daily(t, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+def wallet_promotion_cost_daily(t, as_of=rules.DEFAULT_AS_OF, corrected: bool = False) -> DataFrame:
     """QR cashback and rate-weighted in-app promotion cost per pay date, in USD."""
-    return _window_orders(t, as_of).groupBy("pay_date").agg(*_promotion_aggs())
+    return _window_orders(t, as_of).groupBy("pay_date").agg(*_promotion_aggs(corrected))
 
 
 def wallet_daily_logins(t, as_of=rules.DEFAULT_AS_OF) -> DataFrame:

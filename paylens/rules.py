@@ -80,3 +80,19 @@ DEFAULT_MONTH = "2020-10"
 DEFAULT_AS_OF = "2020-11-10"
 DEFAULT_RUN_TIME = "2020-11-10 12:00:00"
 FUNDED_SALES_LINK_CUTOFF = "2020-10-01"
+
+
+# Opt-in corrections.  By default the programmes reproduce the published
+# figures, including a few rules that look like mistakes; each affected job
+# takes ``corrected=True`` to apply the fix instead:
+# - game_growth_bonus: the top class steps by 50M, the size of its band,
+#   instead of 500M;
+# - linked_topup_total, reactivation_bonus, first_topup_bonus: a top-up counts
+#   once, not once per matching bank-link row;
+# - wallet in-app cost: the 2 % airtime rate applies to 10,000 VND top-ups and
+#   3 % to larger ones (the published rule compares with an integer 0);
+# - printer rebate periods: five contiguous 30-day periods without gaps;
+# - merged daily report: finance and telco totals without their children,
+#   Viettel value matched on 'Viettel', electricity categories only under BILL.
+GAME_TOP_CLASS_STEP_CORRECTED = 50_000_000
+AIRTIME_10K_VND = 10_000
