@@ -1,10 +1,15 @@
 """Resumable backfill of the daily segment metrics table.
 
 The table is partitioned by valid_date.  Missing days are computed in runs of
-consecutive days (each run scans only its payment-time range) and written
-with dynamic partition overwrite, so a run replaces exactly its days.  A
-restart lists the day partitions already present and skips them; a run that
-died before its commit left nothing behind and is simply redone.
+consecutive days and written with dynamic partition overwrite, so a run
+replaces exactly its days.  A restart lists the day partitions already
+present and skips them; a run that died before its commit left nothing
+behind and is simply redone.
+
+Each run is one scan of the order table with its payment-time range pushed
+down.  Raw orders are not stored in time order, so by default all missing
+days form one run (one scan); pass a smaller ``chunk_days`` when the source
+is partitioned by date and each run can prune to its own days.
 """
 
 from __future__ import annotations
@@ -22,7 +27,7 @@ from paylens.streaming.upsert import path_exists
 
 DEFAULT_START = "2020-04-01"
 DEFAULT_END = "2020-11-10"
-CHUNK_DAYS = 31
+CHUNK_DAYS = 366
 SCHEMA = "segment STRING, txn BIGINT, gtv BIGINT, valid_date DATE"
 
 
@@ -62,7 +67,7 @@ def backfill_daily_segments(spark: SparkSession, base_dir: str, start=DEFAULT_ST
     done = set() if redo else written_days(spark, path)
     t = Tables(spark, base_dir)
     for a, b in day_runs([d for d in wanted if d not in done], chunk_days):
-        rows = daily_segment_metrics(t, day_range=(a, b))
+        rows = daily_segment_metrics(t, day_range=(a, b)).hint("rebalance", "valid_date")
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("valid_date").parquet(path))
     return path

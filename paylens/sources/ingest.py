@@ -39,7 +39,9 @@ def ingest_sales_orders(spark: SparkSession, raw_dir: str, output: str | None =
              .withColumn("complete_date", epoch_day("complete_time"))
              .withColumn("payment_date", epoch_day("payment_time"))
              .withColumn("complete_month", F.trunc("complete_date", "month")))
-    clean.write.mode("overwrite").partitionBy("complete_month").parquet(path)
+    # Rebalance on the partition column: adaptive execution sizes the write
+    # tasks per month, so each writes few, large files.
+    clean.hint("rebalance", "complete_month").write.mode("overwrite").partitionBy("complete_month").parquet(path)
     return path
 
 
@@ -64,7 +66,7 @@ def ingest_wallet_orders(spark: SparkSession, raw_dir: str, output: str | None =
              .withColumn("payment_date", epoch_day("payment_valid_time"))
              .withColumn("extra_valid", json_valid("extra_data"))
              .withColumn("partner_reference_mct", json_scalar("extra_data", PARTNER_PATH)))
-    clean.write.mode("overwrite").partitionBy("valid_date").parquet(path)
+    clean.hint("rebalance", "valid_date").write.mode("overwrite").partitionBy("valid_date").parquet(path)
     return path
 
 
