@@ -8,24 +8,41 @@ import os
 from pyspark.sql import SparkSession
 
 
+# Settings for large inputs, applied only where the cluster config leaves
+# them unset: many shuffle partitions that adaptive execution coalesces at run
+# time, skew-join splitting for the hot merchant, 256 MB input splits, and the
+# RocksDB state store so streaming state lives off the JVM heap.
+SCALE_DEFAULTS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "paylens") -> SparkSession:
     """A session with adaptive execution on and the web UI off.
 
     On a cluster, pass master=None and let spark-submit decide; shuffle
     partitions then come from the cluster config (AQE coalesces them).
+    Results never depend on the session time zone: all local-time logic is
+    integer arithmetic on stored epochs and wall clocks.
     """
-    b = SparkSession.builder.appName(app_name)
+    b = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         b = b.master(master)
-    b = (b.config("spark.ui.enabled", "false")
-         .config("spark.sql.adaptive.enabled", "true")
-         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-         .config("spark.sql.session.timeZone", "UTC"))
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    return b.getOrCreate()
+    spark = b.getOrCreate()
+    for key, value in SCALE_DEFAULTS.items():
+        if spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_root(spark: SparkSession) -> str:
