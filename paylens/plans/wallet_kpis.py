@@ -197,10 +197,10 @@ def wallet_daily_kpis(t, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
         aggs += [F.sum(F.when(hit, F.lit(1))).cast("long").alias(f"{src}_txn"),
                  F.sum(F.when(hit, F.col("amount_usd"))).alias(f"{src}_gtv")]
     partner = cat == "shop_partner"
-    aggs += [F.sum(F.when(partner, F.lit(1))).cast("long").alias("shopee_txn"),
-             F.sum(F.when(partner, F.col("amount_usd"))).alias("shopee_gtv"),
-             F.sum(F.when(_partner_tagged(), F.lit(1))).cast("long").alias("shopee_nowfood_txn"),
-             F.sum(F.when(_partner_tagged(), F.col("amount_usd"))).alias("shopee_nowfood_gtv"),
+    aggs += [F.sum(F.when(partner, F.lit(1))).cast("long").alias("partner_txn"),
+             F.sum(F.when(partner, F.col("amount_usd"))).alias("partner_gtv"),
+             F.sum(F.when(_partner_tagged(), F.lit(1))).cast("long").alias("partner_food_txn"),
+             F.sum(F.when(_partner_tagged(), F.col("amount_usd"))).alias("partner_food_gtv"),
              F.sum(F.when(cat == "bhd", F.lit(1))).cast("long").alias("movie_txn"),
              F.sum(F.when(cat == "bhd", F.col("amount_usd"))).alias("movie_gtv")]
     aggs += _promotion_aggs()
@@ -218,7 +218,7 @@ def wallet_daily_kpis(t, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
                       *[c for n, _ in WALLET_REPORT_CATEGORIES for c in (f"{n}_txn", f"{n}_gtv")],
                       "txn_qr", "txn_p2p", "vol_qr", "vol_p2p",
                       *[c for s in L.FUNDING_SOURCES for c in (f"{s}_txn", f"{s}_gtv")],
-                      "shopee_txn", "shopee_gtv", "shopee_nowfood_txn", "shopee_nowfood_gtv",
+                      "partner_txn", "partner_gtv", "partner_food_txn", "partner_food_gtv",
                       "movie_txn", "movie_gtv", "cashback_amount", "inapp_cost",
                       "A1_login", "new_user", F.coalesce("new_buyer", F.lit(0)).alias("new_buyer"), "AP_A30")
 

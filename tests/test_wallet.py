@@ -38,3 +38,43 @@ def test_approximate_payers_within_two_percent(spark):
     for day, (payers, orders) in exact.items():
         assert approx[day][1] == orders
         assert abs(approx[day][0] - payers) <= 0.02 * payers
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_wallet_report_blocks_equal_standalone_blocks(spark, folder):
+    import math
+    t = Tables(spark, data_dir(folder))
+    wide = {r.date: r for r in W.wallet_daily_kpis(t).collect()}
+    assert wide and len(next(iter(wide.values()))) == 44
+
+    def same(a, b):
+        if a is None or b is None:
+            return a is None and b is None
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+
+    cats = {(r.pay_date, r.category): r for r in W.wallet_category_daily(t).collect()}
+    for d, row in wide.items():
+        total = cats.get((d, "all"))
+        assert row.txn == (total.txn if total else 0) and same(row.gtv, total.gtv if total else None)
+        assert row.A1_txn == (total.payers if total else 0)
+        for name, label in W.WALLET_REPORT_CATEGORIES:
+            c = cats.get((d, label))
+            assert row[f"{name}_txn"] == (c.txn if c else 0)
+            assert same(row[f"{name}_gtv"], c.gtv if c else None)
+    blocks = [
+        (W.wallet_funding_source_daily(t), "pay_date", [("credit_txn", "credit_txn"), ("giro_gtv", "giro_gtv")]),
+        (W.wallet_partner_daily(t), "pay_date", [("partner_food_txn", "partner_food_txn"),
+                                                 ("partner_gtv", "partner_gtv")]),
+        (W.wallet_promotion_cost_daily(t), "pay_date", [("cashback_amount", "cashback_amount"),
+                                                        ("inapp_cost", "inapp_cost")]),
+        (W.wallet_daily_logins(t), "login_date", [("A1_login", "A1_login")]),
+        (W.wallet_new_buyers(t), "buy_date", [("new_buyer", "new_buyer")]),
+        (W.wallet_rolling_actives(t), "active_date", [("AP_A30", "AP_A30")]),
+    ]
+    for df, key, cols in blocks:
+        ref = {r[key]: r for r in df.collect()}
+        for d, row in wide.items():
+            for mine, theirs in cols:
+                if d in ref:
+                    assert same(row[mine], ref[d][theirs]) if isinstance(row[mine], float) else \
+                        row[mine] == ref[d][theirs], (mine, d)
