@@ -80,10 +80,22 @@ def epoch_month(col, offset_s: int = LOCAL_OFFSET_S) -> Column:
     return F.trunc(epoch_day(col, offset_s), "month")
 
 
+def ntz_lit(value) -> Column:
+    """A TIMESTAMP_NTZ literal of a wall clock, independent of the session time zone.
+
+    A Python datetime literal becomes a zoned timestamp first, so it is
+    passed as text and cast instead; Catalyst folds the cast to a constant.
+    """
+    return F.lit(as_datetime(value).strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
+EPOCH_NTZ = dt.datetime(1970, 1, 1)
+
+
 def epoch_local_ts(col, offset_s: int = LOCAL_OFFSET_S) -> Column:
     """Local wall-clock TIMESTAMP_NTZ of an epoch-seconds column."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_add("SECOND", c + F.lit(offset_s), F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"))
+    return F.timestamp_add("SECOND", c + F.lit(offset_s), ntz_lit(EPOCH_NTZ))
 
 
 def ntz_shift_hours(col, hours: int) -> Column:

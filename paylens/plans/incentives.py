@@ -9,8 +9,6 @@ once its measured size is under the broadcast threshold.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

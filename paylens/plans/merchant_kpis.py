@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paylens import rules
 from paylens.functions.labels import SEGMENTS, segment_predicates
-from paylens.functions.timecols import add_months, as_date, epoch_day, idiv, month_start, ntz_bounds, ntz_day
+from paylens.functions.timecols import add_months, as_date, epoch_day, idiv, month_start, ntz_bounds, ntz_day, ntz_lit
 from paylens.operators.merchants import linked_owner_merchants, owners
 from paylens.operators.orders import in_local_days, unique_orders
 from paylens.operators.rolling import rolling_distinct, running_count
@@ -173,8 +173,7 @@ def topup_channel_mix(t, day_range=None) -> DataFrame:
     top = t.topup_txn
     if day_range is not None:
         lo, hi = ntz_bounds(day_range[0], day_range[1] + dt.timedelta(days=1), rules.TOPUP_CLOCK_SHIFT_H)
-        top = top.filter((F.col("update_time") >= F.lit(lo).cast("timestamp_ntz"))
-                         & (F.col("update_time") < F.lit(hi).cast("timestamp_ntz")))
+        top = top.filter((F.col("update_time") >= ntz_lit(lo)) & (F.col("update_time") < ntz_lit(hi)))
     rows = (top.filter(F.col("update_time").isNotNull())
             .select("txn_id", "uid", "type", "status", "topup_channel", "amount",
                     ntz_day("update_time", rules.TOPUP_CLOCK_SHIFT_H).alias("valid_date"))

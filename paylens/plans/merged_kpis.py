@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from paylens import rules
 from paylens.functions.labels import SEGMENTS
-from paylens.functions.timecols import add_months, as_date, month_start
+from paylens.functions.timecols import add_months, as_date, month_start, ntz_lit
 from paylens.plans.merchant_kpis import (
     network_orders, new_merchants_daily, segment_daily_wide, topup_channel_mix,
 )
@@ -87,7 +87,7 @@ def _legacy_days(ts: str, start: dt.date, end: dt.date) -> Column:
     """Local days start .. end as a raw range on a UTC wall clock, usable by the scan."""
     lo = dt.datetime.combine(start, dt.time()) - dt.timedelta(hours=7)
     hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time()) - dt.timedelta(hours=7)
-    return (F.col(ts) >= F.lit(lo).cast("timestamp_ntz")) & (F.col(ts) < F.lit(hi).cast("timestamp_ntz"))
+    return (F.col(ts) >= ntz_lit(lo)) & (F.col(ts) < ntz_lit(hi))
 
 
 def legacy_segment_metrics(purchase: DataFrame, product: DataFrame, retailer: DataFrame,

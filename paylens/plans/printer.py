@@ -8,14 +8,12 @@ anchor row, so the fact table is read once for all five periods.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens import rules
 from paylens.functions.timecols import (
-    add_months, as_date, as_datetime, epoch_local_ts, idiv, local_midnight_epoch, whole_days_between,
+    add_months, as_date, epoch_local_ts, idiv, local_midnight_epoch, ntz_lit, whole_days_between,
 )
 from paylens.operators.merchants import bank_link_state
 from paylens.operators.orders import unique_orders
@@ -93,7 +91,7 @@ def printer_streak_flags(t, as_of=rules.DEFAULT_AS_OF, run_time=rules.DEFAULT_RU
     """'Yes'/'No' per 30-day milestone: streak so far held and enough time elapsed."""
     rev = printer_period_revenue(t, as_of)
     anchors = first_printer_order(t, as_of).select("merchant_id", F.col("first_printer_delivered_time").alias("T"))
-    r = F.lit(as_datetime(run_time)).cast("timestamp_ntz")
+    r = ntz_lit(run_time)
     elapsed = whole_days_between(F.col("T"), r)
     df = rev.join(anchors, "merchant_id").withColumn("elapsed", elapsed)
     return df.select("merchant_id", *[

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens import rules
-from paylens.functions.timecols import add_months, epoch_day, idiv, month_start, ntz_day
+from paylens.functions.timecols import epoch_day, idiv, month_start, ntz_day
 from paylens.operators.orders import BILL_PRODUCTS, in_local_months, vnd
 from paylens.operators.wallet import buyer_purchases
 from paylens.sources.tables import SCHEMAS, table_path
