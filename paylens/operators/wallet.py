@@ -19,6 +19,22 @@ def wallet_usd(col) -> Column:
     return idiv(c, rules.WALLET_MONEY_SCALE) / F.lit(rules.VND_PER_USD_WALLET)
 
 
+def wallet_vnd(col) -> Column:
+    """Stored wallet amount to whole VND (truncated per row)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return idiv(c, rules.WALLET_MONEY_SCALE)
+
+
+def usd_of_vnd_sum(vnd_sum) -> Column:
+    """USD of a sum of whole VND.
+
+    Summing whole VND (exact integers) and dividing once gives the same value
+    as summing per-row USD, up to rounding, but does not depend on the order
+    in which partitions are added, so reruns give identical doubles.
+    """
+    return vnd_sum / F.lit(rules.VND_PER_USD_WALLET)
+
+
 def json_valid(col="extra_data") -> Column:
     """True when the text parses as JSON, False when not, NULL for NULL text."""
     c = F.col(col) if isinstance(col, str) else col
@@ -60,6 +76,7 @@ def wallet_clean_orders_full(t) -> DataFrame:
     return (kept.dropDuplicates(["order_id"])
             .withColumn("pay_date", epoch_day("payment_valid_time"))
             .withColumn("amount_usd", wallet_usd("topup_payable_amount"))
+            .withColumn("amount_vnd", wallet_vnd("topup_payable_amount"))
             .withColumn("category", L.wallet_category()))
 
 

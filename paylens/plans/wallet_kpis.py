@@ -19,7 +19,7 @@ from paylens.operators.orders import in_local_days
 from paylens.operators.rolling import date_spine, rolling_distinct
 from paylens.operators.wallet import (
     PARTNER_FOOD_REFERENCE, PARTNER_PATH, active_user_orders, buyer_purchases, json_scalar,
-    wallet_clean_orders, wallet_clean_orders_full, wallet_usd,
+    usd_of_vnd_sum, wallet_clean_orders, wallet_clean_orders_full, wallet_vnd,
 )
 from paylens.plans.common import job_of
 
@@ -48,7 +48,7 @@ def wallet_category_daily(t, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
     """Orders, USD value and payers per pay date and category, plus an 'all' row per day."""
     o = _window_orders(t, as_of)
     g = (o.rollup("pay_date", "category")
-         .agg(F.count(F.lit(1)).alias("txn"), F.sum("amount_usd").alias("gtv"),
+         .agg(F.count(F.lit(1)).alias("txn"), usd_of_vnd_sum(F.sum("amount_vnd")).alias("gtv"),
               F.count_distinct("uid").alias("payers"), F.grouping("category").alias("gc"),
               F.grouping("pay_date").alias("gd")))
     return (g.filter(F.col("gd") == 0)
@@ -63,7 +63,7 @@ def wallet_funding_source_daily(t, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
     for src in L.FUNDING_SOURCES:
         hit = L.funding_is(src)
         aggs += [F.sum(F.when(hit, F.lit(1))).cast("long").alias(f"{src}_txn"),
-                 F.sum(F.when(hit, F.col("amount_usd"))).alias(f"{src}_gtv")]
+                 usd_of_vnd_sum(F.sum(F.when(hit, F.col("amount_vnd")))).alias(f"{src}_gtv")]
     return o.groupBy("pay_date").agg(*aggs)
 
 
@@ -78,36 +78,39 @@ def wallet_partner_daily(t, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
     partner = F.col("category") == "shop_partner"
     return o.groupBy("pay_date").agg(
         F.count(F.when(partner, F.lit(1))).alias("partner_txn"),
-        F.sum(F.when(partner, F.col("amount_usd"))).alias("partner_gtv"),
+        usd_of_vnd_sum(F.sum(F.when(partner, F.col("amount_vnd")))).alias("partner_gtv"),
         F.sum(F.when(_partner_tagged(), F.lit(1))).cast("long").alias("partner_food_txn"),
-        F.sum(F.when(_partner_tagged(), F.col("amount_usd"))).alias("partner_food_gtv"))
+        usd_of_vnd_sum(F.sum(F.when(_partner_tagged(), F.col("amount_vnd")))).alias("partner_food_gtv"))
 
 
-def _inapp_rate(corrected: bool = False) -> F.Column:
+def _inapp_rate_milli(corrected: bool = False) -> F.Column:
+    """In-app cost weight in thousandths (1000 = full price) for one order."""
     item = F.col("item_id")
     has_item = item.isNotNull() & ~item.isin("0", "")
     ch = F.col("payment_channel_id")
     if corrected:
-        vnd = idiv(F.col("topup_payable_amount"), rules.WALLET_MONEY_SCALE)
+        vnd = F.col("amount_vnd")
         small, large = vnd == rules.AIRTIME_10K_VND, vnd > rules.AIRTIME_10K_VND
     else:
-        small, large = F.col("amount_usd") == 0, F.col("amount_usd") > 0
-    rate = (F.when(ch.isin(*L.DISCOUNTED_AIRTIME) & small, 0.98)
-            .when(ch.isin(*L.DISCOUNTED_AIRTIME) & large, 0.97))
+        small, large = F.col("amount_vnd") == 0, F.col("amount_vnd") > 0
+    rate = (F.when(ch.isin(*L.DISCOUNTED_AIRTIME) & small, 980)
+            .when(ch.isin(*L.DISCOUNTED_AIRTIME) & large, 970))
     for chans, r in L.INAPP_RATES:
-        rate = rate.when(ch.isin(*chans), r)
-    return F.when(has_item, rate.otherwise(1.0)).otherwise(1.0)
+        rate = rate.when(ch.isin(*chans), int(round(r * 1000)))
+    return F.when(has_item, rate.otherwise(1000)).otherwise(1000)
 
 
 def _promotion_aggs(corrected: bool = False):
+    """QR cashback and in-app cost; every sum is exact (whole VND, rates in thousandths)."""
     qr = F.col("category") == "QR"
     inapp = ~F.col("category").isin("QR", "other_games", "shop_partner", "foody")
-    paid = wallet_usd("payment_payable_amount") - wallet_usd("currency_amount")
-    cashback = F.sum(F.when(qr, wallet_usd("payment_cash_amount") + wallet_usd("topup_coins_amount")))
-    weighted = F.sum(F.when(inapp, _inapp_rate(corrected) * paid))
-    cash = F.sum(F.when(inapp, wallet_usd("payment_cash_amount")))
-    return [cashback.alias("cashback_amount"),
-            (F.round(weighted, 2) + F.round(cash, 2)).alias("inapp_cost")]
+    paid = wallet_vnd("payment_payable_amount") - wallet_vnd("currency_amount")
+    cashback = F.sum(F.when(qr, wallet_vnd("payment_cash_amount") + wallet_vnd("topup_coins_amount")))
+    weighted = F.sum(F.when(inapp, (_inapp_rate_milli(corrected) * paid).cast("decimal(38,0)")))
+    cash = F.sum(F.when(inapp, wallet_vnd("payment_cash_amount")))
+    weighted_usd = usd_of_vnd_sum(weighted.cast("double") / F.lit(1000.0))
+    return [usd_of_vnd_sum(cashback).alias("cashback_amount"),
+            (F.round(weighted_usd, 2) + F.round(usd_of_vnd_sum(cash), 2)).alias("inapp_cost")]
 
 
 def wallet_promotion_cost_daily(t, as_of=rules.DEFAULT_AS_OF, corrected: bool = False) -> DataFrame:
@@ -183,26 +186,26 @@ def wallet_daily_kpis(t, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
              .select(epoch_day("valid_time").alias("date")).distinct())
     o = _window_orders(t, as_of).withColumnRenamed("pay_date", "date")
     cat = F.col("category")
-    aggs = [F.count(F.lit(1)).alias("txn"), F.sum("amount_usd").alias("gtv"),
+    aggs = [F.count(F.lit(1)).alias("txn"), usd_of_vnd_sum(F.sum("amount_vnd")).alias("gtv"),
             F.count_distinct("uid").alias("A1_txn")]
     for name, label in WALLET_REPORT_CATEGORIES:
         aggs += [F.count(F.when(cat == label, F.lit(1))).alias(f"{name}_txn"),
-                 F.sum(F.when(cat == label, F.col("amount_usd"))).alias(f"{name}_gtv")]
+                 usd_of_vnd_sum(F.sum(F.when(cat == label, F.col("amount_vnd")))).alias(f"{name}_gtv")]
     aggs += [F.count(F.when(cat == "QR", F.lit(1))).alias("txn_qr"),
              F.count(F.when(cat == "P2P", F.lit(1))).alias("txn_p2p"),
-             F.sum(F.when(cat == "QR", F.col("amount_usd"))).alias("vol_qr"),
-             F.sum(F.when(cat == "P2P", F.col("amount_usd"))).alias("vol_p2p")]
+             usd_of_vnd_sum(F.sum(F.when(cat == "QR", F.col("amount_vnd")))).alias("vol_qr"),
+             usd_of_vnd_sum(F.sum(F.when(cat == "P2P", F.col("amount_vnd")))).alias("vol_p2p")]
     for src in L.FUNDING_SOURCES:
         hit = L.funding_is(src)
         aggs += [F.sum(F.when(hit, F.lit(1))).cast("long").alias(f"{src}_txn"),
-                 F.sum(F.when(hit, F.col("amount_usd"))).alias(f"{src}_gtv")]
+                 usd_of_vnd_sum(F.sum(F.when(hit, F.col("amount_vnd")))).alias(f"{src}_gtv")]
     partner = cat == "shop_partner"
     aggs += [F.sum(F.when(partner, F.lit(1))).cast("long").alias("partner_txn"),
-             F.sum(F.when(partner, F.col("amount_usd"))).alias("partner_gtv"),
+             usd_of_vnd_sum(F.sum(F.when(partner, F.col("amount_vnd")))).alias("partner_gtv"),
              F.sum(F.when(_partner_tagged(), F.lit(1))).cast("long").alias("partner_food_txn"),
-             F.sum(F.when(_partner_tagged(), F.col("amount_usd"))).alias("partner_food_gtv"),
+             usd_of_vnd_sum(F.sum(F.when(_partner_tagged(), F.col("amount_vnd")))).alias("partner_food_gtv"),
              F.sum(F.when(cat == "bhd", F.lit(1))).cast("long").alias("movie_txn"),
-             F.sum(F.when(cat == "bhd", F.col("amount_usd"))).alias("movie_gtv")]
+             usd_of_vnd_sum(F.sum(F.when(cat == "bhd", F.col("amount_vnd")))).alias("movie_gtv")]
     aggs += _promotion_aggs()
     daily = o.groupBy("date").agg(*aggs)
     out = spine.join(daily, "date", "left")
@@ -232,7 +235,7 @@ def wallet_user_lifetime(t) -> DataFrame:
     return w.groupBy("uid").agg(
         F.min(day).alias("first_date"), F.max(day).alias("last_date"),
         F.count(F.lit(1)).alias("orders"), F.count(F.when(done, F.lit(1))).alias("completed_orders"),
-        F.coalesce(F.sum(F.when(done, wallet_usd("topup_payable_amount"))), F.lit(0.0)).alias("completed_usd"),
+        F.coalesce(usd_of_vnd_sum(F.sum(F.when(done, wallet_vnd("topup_payable_amount")))), F.lit(0.0)).alias("completed_usd"),
         F.count_distinct(L.wallet_category()).alias("categories"))
 
 
