@@ -39,9 +39,8 @@ def wallet_order_category(t) -> DataFrame:
 
 def _window_orders(t, as_of) -> DataFrame:
     lo, hi = report_window(as_of)
-    return (wallet_clean_orders_full(t.__class__(t.spark, t.base_dir, {
-        "wallet_order": t.wallet_order.filter(in_local_days("payment_valid_time", lo, hi))}))
-            .filter(F.col("pay_date").between(F.lit(lo), F.lit(hi))))
+    window = t.with_table("wallet_order", t.wallet_order.filter(in_local_days("payment_valid_time", lo, hi)))
+    return wallet_clean_orders_full(window).filter(F.col("pay_date").between(F.lit(lo), F.lit(hi)))
 
 
 def wallet_category_daily(t, as_of=rules.DEFAULT_AS_OF) -> DataFrame:

@@ -1,13 +1,16 @@
 """Loading raw feeds into clean, partitioned tables, and keyed top-up merges.
 
 Raw files are read with the declared schema, so a file whose column types
-differ fails the load instead of loading wrong values.  Each load rewrites
-the whole target table through Spark's commit protocol: a failed or repeated
-load never leaves a row twice.
+differ fails the load instead of loading wrong values.  Loads write with
+dynamic partition overwrite through Spark's commit protocol: a load replaces
+exactly the partitions it produces and nothing else, and a failed or
+repeated load never leaves a row twice.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,10 @@ SALES_ORDER_COLUMNS = [c.split()[0] for c in SCHEMAS["sales_order"].split(", ")]
 WALLET_ORDER_COLUMNS = [c.split()[0] for c in SCHEMAS["wallet_order"].split(", ")]
 
 
+def _source_tag(raw_dir: str) -> str:
+    return hashlib.sha1(raw_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def ingest_sales_orders(spark: SparkSession, raw_dir: str, output: str | None = None,
                         quarantine: str | None = None) -> str:
     """Load sales_order into a clean table partitioned by local completion month.
@@ -34,14 +41,16 @@ def ingest_sales_orders(spark: SparkSession, raw_dir: str, output: str | None =
     bad_path = quarantine or path + "_quarantine"
     raw = read_table(spark, raw_dir, "sales_order")
     rejected = F.col("order_id").isNull() | F.col("merchant_id").isNull()
-    raw.filter(rejected).write.mode("overwrite").parquet(bad_path)
+    (raw.filter(rejected).withColumn("source", F.lit(_source_tag(raw_dir)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source").parquet(bad_path))
     clean = (raw.filter(~rejected).dropDuplicates(["order_id"])
              .withColumn("complete_date", epoch_day("complete_time"))
              .withColumn("payment_date", epoch_day("payment_time"))
              .withColumn("complete_month", F.trunc("complete_date", "month")))
     # Rebalance on the partition column: adaptive execution sizes the write
     # tasks per month, so each writes few, large files.
-    clean.hint("rebalance", "complete_month").write.mode("overwrite").partitionBy("complete_month").parquet(path)
+    (clean.hint("rebalance", "complete_month").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("complete_month").parquet(path))
     return path
 
 
@@ -66,7 +75,8 @@ def ingest_wallet_orders(spark: SparkSession, raw_dir: str, output: str | None =
              .withColumn("payment_date", epoch_day("payment_valid_time"))
              .withColumn("extra_valid", json_valid("extra_data"))
              .withColumn("partner_reference_mct", json_scalar("extra_data", PARTNER_PATH)))
-    clean.hint("rebalance", "valid_date").write.mode("overwrite").partitionBy("valid_date").parquet(path)
+    (clean.hint("rebalance", "valid_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("valid_date").parquet(path))
     return path
 
 

@@ -33,7 +33,7 @@ def test_sales_order_ingest(spark, tmp_path):
         path = I.ingest_sales_orders(spark, raw, output=out, quarantine=bad)
         rows = I.read_sales_orders(spark, path).collect()
         assert sorted(r.order_id for r in rows) == ["000000000001", "000000000002"]
-    assert spark.read.parquet(bad).count() == 1
+    assert spark.read.parquet(bad).count() == 1   # a rerun replaces its own quarantine partition
     first = [r for r in rows if r.order_id == "000000000001"][0]
     assert first.complete_date == dt.date(2020, 10, 1) and first.payment_date == dt.date(2020, 10, 1)
     parts = sorted(n for n in os.listdir(out) if not n.startswith((".", "_")))
