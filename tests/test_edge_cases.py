@@ -148,3 +148,100 @@ def test_results_ignore_time_zone_and_partitioning(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
         spark.conf.set("spark.sql.shuffle.partitions", parts)
     assert base == again
+
+
+def _bills(mid, when, count, show="Electricity", carrier="EVN", start=0):
+    return [(f"m{mid}-{show}-{carrier}-{start + i}", mid, "Completed", "Utilities", show, carrier, "bill", BILL, BILL,
+             0, 0, when, when, when, when) for i in range(count)]
+
+
+def test_bill_growth_published_cases(spark):
+    months = (AUG, SEP, OCT)
+    cases = {1: (4, 9, 19), 2: (10, 3, 20), 3: (20, 0, 60), 4: (30, 0, 90)}
+    orders = [o for mid, counts in cases.items() for when, n in zip(months, counts)
+              for o in _bills(mid, when, n, start=when)]
+    t = made_up(spark, sales_order=orders, merchant=[merchant(m) for m in cases],
+                merchant_user=[owner(m) for m in cases])
+    got = {r.merchant_id: r.bonus for r in I.bill_growth_bonus(t, "2020-10").collect()}
+    assert got == {1: 20_000, 2: 20_000, 3: 40_000, 4: 0}
+
+
+def test_credit_breakdown_and_city_rate_cards(spark):
+    orders = (_bills(1, OCT, 60, "Financial Services", "FE Credit")
+              + _bills(1, OCT, 29, "Financial Services", "Home Credit")
+              + _bills(2, OCT, 29) + _bills(3, OCT, 30) + _bills(4, OCT, 630) + _bills(5, OCT, 30)
+              + _bills(6, OCT, 25, "Water") + _bills(7, OCT, 25, "Water") + _bills(8, OCT, 25, "Water"))
+    cities = {1: "Hà Nội", 2: "Hà Nội", 3: "Hà Nội", 4: "Hà Nội", 5: "Đà Nẵng",
+              6: "Hà Nội", 7: "Cần Thơ", 8: "Đà Nẵng"}
+    t = made_up(spark, sales_order=orders, merchant=[merchant(m, c) for m, c in cities.items()],
+                merchant_user=[owner(m) for m in cities])
+    credit = I.credit_bill_bonus(t, "2020-10").collect()
+    assert [(r.product_txn_bonus_detail, r.total_bonus) for r in credit] == [
+        (["FE Credit - 60 - 180000", "Home Credit - 29 - 0"], 180_000)]
+    elec = {r.merchant_id: r.bonus for r in I.electricity_bill_bonus(t, "2020-10").collect()}
+    assert elec == {2: 0, 3: 75_000, 4: 1_500_000, 5: 60_000}
+    water = {r.merchant_id: r.bonus for r in I.water_bill_bonus(t, "2020-10").collect()}
+    assert water == {6: 0, 7: 40_000, 8: 40_000}
+
+
+def test_funded_sales_published_case(spark):
+    m = 1_000_000
+    sales = []
+    for i, (when, vnd) in enumerate(zip((AUG, SEP, OCT), (8 * m, 6 * m, 30 * m))):
+        sales.append((f"s{i}", 1, "Completed", "Telco", "Telco", "Viettel", "airtime", vnd * 100_000, 0, 0, 0,
+                      when, when, when, when))
+    top = []
+    for i, (month, vnd) in enumerate(zip((8, 9, 10), (5 * m, 9 * m, 17 * m))):
+        ts = dt.datetime(2020, month, 10, 12)
+        top.append((100 + i, 1_000_001, 1_000_001, 1, 4, 1, 3, vnd * 100_000, ts, ts))
+    t = made_up(spark, sales_order=sales, merchant=[merchant(1)], merchant_user=[owner(1)], topup_txn=top,
+                bank_account=[(1, 1_000_001, 2, 1_590_000_000)])
+    r = I.funded_sales_bonus(t, "2020-11-10").collect()[0]
+    assert (r.calculated_sales_history, r.calculated_sales_thm, r.delta, r.bonus) == (6 * m, 17 * m, 11 * m, 50_000)
+
+
+def test_segments_count_refunded_orders_but_totals_do_not(spark):
+    when = OCT + 86_400
+    orders = [("v1", 1, "Completed", "Voucher", "Games", "Garena", "card", 100 * 100_000, 0, 0, 0,
+               when, when, when, when),
+              ("v2", 1, "Refunded", "Voucher", "Games", "Garena", "card", 100 * 100_000, 0, 0, 0,
+               when, when, when, when)]
+    t = made_up(spark, sales_order=orders, merchant=[merchant(1)])
+    got = {r.segment: r.txn for r in K.daily_segment_metrics(t).collect()}
+    assert got == {"total": 1, "gppc": 2}
+    row = K.segment_daily_wide(K.network_orders(t)).collect()[0]
+    assert (row.txn, row.gppc_txn, row.water_txn, row.water_gtv) == (1, 2, 0, None)
+
+
+def test_seven_day_window_edge(spark):
+    when = OCT1_LOCAL + 3_600
+    orders = [("a", 1, "Completed", "Telco", "Telco", "Viettel", "x", 1, 0, 0, 0, when, when, when, when)]
+    t = made_up(spark, sales_order=orders, merchant=[merchant(1)])
+    got = {r.valid_date: r.a7_w_txn for r in K.rolling_active_merchants(t, "2020-10-01", "2020-10-10").collect()}
+    assert got[dt.date(2020, 10, 7)] == 1 and got[dt.date(2020, 10, 8)] == 0
+
+
+def test_first_topup_day_total_wins(spark):
+    uid = 1_000_001
+    def top(txn, bank, vnd, day):
+        ts = dt.datetime(2020, 10, day, 12)
+        return (txn, uid, uid, 1, 4, 1, bank, vnd * 100_000, ts, ts)
+    t = made_up(spark, merchant=[merchant(1)], merchant_user=[owner(1)],
+                topup_txn=[top(1, 1, 6_000_000, 2), top(2, 5, 1_000_000, 3), top(3, 5, 1_000_000, 3)],
+                bank_account=[(1, uid, 2, OCT1_LOCAL + 86_400)], outlet=[(1, 1, 1_500_000_000)])
+    r = I.first_topup_bonus(t, "2020-10").collect()
+    assert [(x.first_topup_amt, x.bonus) for x in r] == [(2_000_000, 100_000)]
+
+
+def test_reactivation_counts_top_ups_per_link_row(spark):
+    uid = 1_000_001
+    ts = dt.datetime(2020, 10, 5, 12)
+    sale = ("g", 1, "Completed", "Voucher", "Games", "Garena", "card", 1_000_000 * 100_000, 0, 0, 0,
+            OCT, OCT, OCT, OCT)
+    base = dict(sales_order=[sale], merchant=[merchant(1)], merchant_user=[owner(1)], outlet=[(1, 1, 1_500_000_000)],
+                topup_txn=[(1, uid, uid, 1, 4, 1, 3, 1_000_000 * 100_000, ts, ts)])
+    one = made_up(spark, bank_account=[(1, uid, 2, 1_590_000_000)], **base)
+    two = made_up(spark, bank_account=[(1, uid, 2, 1_590_000_000), (2, uid, 3, 1_590_000_100)], **base)
+    assert [r.bonus for r in I.reactivation_bonus(one, "2020-10").collect()] == [0.0]
+    assert [r.bonus for r in I.reactivation_bonus(two, "2020-10").collect()] == [5_000.0]
+    assert [r.bonus for r in I.reactivation_bonus(two, "2020-10", corrected=True).collect()] == [0.0]
