@@ -80,6 +80,13 @@ def _game_revenue_pivot(orders: DataFrame, months, names, garena_only_col=None)
     return aggs
 
 
+def _game_card_orders(t) -> DataFrame:
+    """Completed game-card (Garena) orders once per order_id, shared by the game programmes."""
+    return unique_orders(
+        t.sales_order.filter((F.col("status") == rules.COMPLETED) & (F.col("carrier_name") == rules.GARENA))
+        .select("merchant_id", "order_id", "complete_time", "total_discount_price"))
+
+
 def game_growth_bonus(t, month=rules.DEFAULT_MONTH, corrected: bool = False) -> DataFrame:
     """Tiered bonus on game-card revenue growth over the better prior month."""
     schedules = dict(GAME_GROWTH_SCHEDULES)
@@ -87,9 +94,7 @@ def game_growth_bonus(t, month=rules.DEFAULT_MONTH, corrected: bool = False) ->
         schedules[4] = (rules.GAME_TOP_CLASS_STEP_CORRECTED,) + schedules[4][1:]
     months = programme_months(month)
     names = ["gppc_prevm", "gppc_lam", "gppc_thm"]
-    orders = unique_orders(
-        t.sales_order.filter((F.col("status") == rules.COMPLETED) & (F.col("carrier_name") == rules.GARENA))
-        .select("merchant_id", "order_id", "complete_time", "total_discount_price"))
+    orders = _game_card_orders(t)
     rev = orders.groupBy("merchant_id").agg(*_game_revenue_pivot(orders, months, names))
     scored = (rev.withColumn("calculated_gppc", F.greatest("gppc_prevm", "gppc_lam"))
               .withColumn("extra_rev", F.col("gppc_thm") - F.col("calculated_gppc"))
@@ -161,10 +166,7 @@ def reactivation_bonus(t, month=rules.DEFAULT_MONTH, corrected: bool = False) ->
                  .select(F.col("id").alias("merchant_id"))
                  .join(latest_outlet_category(t.outlet).filter(F.col("category") == 1)
                        .select("merchant_id"), "merchant_id", "left_semi"))
-    orders = unique_orders(
-        t.sales_order.filter((F.col("status") == rules.COMPLETED) & (F.col("carrier_name") == rules.GARENA)
-                             & in_local_months("complete_time", prev, 2))
-        .select("merchant_id", "order_id", "complete_time", "total_discount_price"))
+    orders = _game_card_orders(t).filter(in_local_months("complete_time", prev, 2))
     mcol = epoch_month("complete_time")
     rev = orders.groupBy("merchant_id").agg(
         idiv(F.sum(F.when(mcol == F.lit(prev), F.col("total_discount_price"))), rules.MERCHANT_MONEY_SCALE).alias("rev_lam"),
@@ -185,6 +187,15 @@ def reactivation_bonus(t, month=rules.DEFAULT_MONTH, corrected: bool = False) ->
 
 # ----------------------------------------------------------------- bill bonuses
 
+def _month_bills(t, month, product: str) -> DataFrame:
+    """Net bills of one product in M, cut from the net bills of all three bill products.
+
+    The three bill programmes share one scan, de-duplication and refund anti
+    join; when they run in one plan (the ledger) Spark reuses that exchange.
+    """
+    return net_bill_orders(t, month).filter(F.col("product") == product)
+
+
 def _bill_profile(t) -> DataFrame:
     return _profile(t).filter(~F.col("merchant_id").isin(*rules.BILL_BONUS_BLOCKLIST))
 
@@ -194,7 +205,7 @@ CREDIT_SCHEDULE = (30, 90_000, 1_000_000)
 
 def credit_bill_bonus(t, month=rules.DEFAULT_MONTH) -> DataFrame:
     """Per-lender bonus on loan repayments, with a 'group - count - bonus' breakdown."""
-    bills = net_bill_orders(t, month, products=("financial services",))
+    bills = _month_bills(t, month, "financial services")
     group = (F.when(F.col("carrier_name") == "FE Credit", "FE Credit")
              .when(F.col("carrier_name") == "Home Credit", "Home Credit").otherwise("Others"))
     per_group = (bills.groupBy("merchant_id", group.alias("grp")).agg(F.count(F.lit(1)).alias("n"))
@@ -210,7 +221,7 @@ def credit_bill_bonus(t, month=rules.DEFAULT_MONTH) -> DataFrame:
 
 
 def _city_bill_bonus(t, month, product, rate_cards, default) -> DataFrame:
-    counts = (net_bill_orders(t, month, products=(product,))
+    counts = (_month_bills(t, month, product)
               .groupBy("merchant_id").agg(F.count(F.lit(1)).alias("count_order")))
     prof = _bill_profile(t).select(*PROFILE_COLUMNS, "region_name").distinct()
     out = prof.join(counts, "merchant_id")
