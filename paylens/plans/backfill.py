@@ -83,5 +83,6 @@ def read_daily_segments(spark: SparkSession, path: str, start=DEFAULT_START, end
 
 def daily_segment_backfill_job(spark: SparkSession, base_dir: str, start=DEFAULT_START,
                                end=DEFAULT_END) -> DataFrame:
+    """Backfill the missing days from start to end and return the stored rows of that range."""
     path = backfill_daily_segments(spark, base_dir, start, end)
     return read_daily_segments(spark, path, start, end)

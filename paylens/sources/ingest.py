@@ -59,6 +59,7 @@ def read_sales_orders(spark: SparkSession, path: str) -> DataFrame:
 
 
 def sales_order_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load sales_order into the clean order table and return it."""
     return read_sales_orders(spark, ingest_sales_orders(spark, base_dir))
 
 
@@ -86,6 +87,7 @@ def read_wallet_orders(spark: SparkSession, path: str) -> DataFrame:
 
 
 def wallet_order_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load wallet_order into the clean wallet order table and return it."""
     return read_wallet_orders(spark, ingest_wallet_orders(spark, base_dir))
 
 

@@ -79,6 +79,7 @@ def read_merchant_daily_sales(spark: SparkSession, table: str) -> DataFrame:
 
 
 def stream_merchant_daily_sales_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drain the order feed into the daily merchant sales table and return the table."""
     q, table = stream_merchant_daily_sales(spark, base_dir)
     _drain(q)
     return read_merchant_daily_sales(spark, table)
@@ -106,6 +107,7 @@ def stream_first_giro_topup(spark: SparkSession, source_dir: str, output: str |
 
 
 def stream_first_giro_topup_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drain the top-up feed into the first GIRO top-up table and return the table."""
     q, table = stream_first_giro_topup(spark, base_dir)
     _drain(q)
     return spark.read.parquet(table).select("uid", "first_txn_id", "first_amount", "first_day", "bank_id")
@@ -132,6 +134,7 @@ def stream_wallet_first_purchase(spark: SparkSession, source_dir: str, output: s
 
 
 def stream_wallet_first_purchase_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drain the wallet order feed into the first-purchase table and return the table."""
     q, table = stream_wallet_first_purchase(spark, base_dir)
     _drain(q)
     return spark.read.parquet(table).select("uid", "first_buy_date", "first_order_id")
@@ -156,6 +159,7 @@ def stream_wallet_daily_logins(spark: SparkSession, source_dir: str, output: str
 
 
 def stream_wallet_daily_logins_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drain the login feed into the daily distinct-login table and return the table."""
     q, table = stream_wallet_daily_logins(spark, base_dir)
     _drain(q)
     return spark.read.parquet(table).select(F.col("login_date").cast("date"), "A1_login")
@@ -224,6 +228,7 @@ def read_net_bill_counts(spark: SparkSession, table: str) -> DataFrame:
 
 
 def stream_net_bill_counts_job(spark: SparkSession, base_dir: str, month=rules.DEFAULT_MONTH) -> DataFrame:
+    """Drain the order and refund feeds into the net bill count table of month M and return it."""
     q, table = stream_net_bill_counts(spark, base_dir, month)
     _drain(q)
     return read_net_bill_counts(spark, table)
