@@ -25,6 +25,7 @@ from paylens.functions.timecols import add_months, epoch_month, month_start
 from paylens.operators.merchants import latest_outlet_category
 from paylens.plans.common import job_of
 from paylens.plans.monthly_reports import merchant_month_scorecard
+from paylens.session import ensure_checkpoint_dir
 
 FEATURES = ["log_orders", "log_gross", "selling_days", "log_topups", "prev_active", "log_prev_orders",
             "tenure_months", "outlet_cat1", "active_months_share"]
@@ -82,7 +83,12 @@ def _pipeline() -> Pipeline:
 def fit_dormancy_model(t, as_of=rules.DEFAULT_AS_OF):
     """(fitted pipeline, features frame, held-out month); trained on months before the held-out one."""
     score, held_out, _ = _months(as_of)
-    feats = dormancy_features(t, as_of)
+    # The features come from a full aggregation of the orders; they are
+    # materialised once in the shared checkpoint folder, so fitting, the
+    # held-out check and scoring never recompute them (and an executor loss
+    # does not send the fit back to the raw tables).
+    ensure_checkpoint_dir(t.spark)
+    feats = dormancy_features(t, as_of).checkpoint()
     model = _pipeline().fit(feats.filter(F.col("month") < F.lit(held_out)))
     return model, feats, held_out
 

@@ -67,9 +67,10 @@ def merchant_daily_sales_updates(orders: DataFrame) -> DataFrame:
 
 
 def stream_merchant_daily_sales(spark: SparkSession, source_dir: str, output: str | None = None,
-                                trigger: dict | None = None):
+                                trigger: dict | None = None, max_files_per_trigger: int | None = None):
     table, ckpt = stream_location(spark, "merchant_daily_sales", source_dir, output)
-    q = _run(merchant_daily_sales_updates(read_feed(spark, source_dir, "sales_order")), table, ckpt,
+    feed = read_feed(spark, source_dir, "sales_order", max_files_per_trigger)
+    q = _run(merchant_daily_sales_updates(feed), table, ckpt,
              ["merchant_id", "sale_date"], "sale_date", trigger)
     return q, table
 
@@ -99,9 +100,10 @@ def first_giro_topup_updates(topups: DataFrame) -> DataFrame:
 
 
 def stream_first_giro_topup(spark: SparkSession, source_dir: str, output: str | None = None,
-                            trigger: dict | None = None):
+                            trigger: dict | None = None, max_files_per_trigger: int | None = None):
     table, ckpt = stream_location(spark, "first_giro_topup", source_dir, output)
-    q = _run(first_giro_topup_updates(read_feed(spark, source_dir, "topup_txn")), table, ckpt,
+    feed = read_feed(spark, source_dir, "topup_txn", max_files_per_trigger)
+    q = _run(first_giro_topup_updates(feed), table, ckpt,
              ["uid"], "bucket", trigger)
     return q, table
 
@@ -126,9 +128,10 @@ def first_purchase_updates(orders: DataFrame) -> DataFrame:
 
 
 def stream_wallet_first_purchase(spark: SparkSession, source_dir: str, output: str | None = None,
-                                 trigger: dict | None = None):
+                                 trigger: dict | None = None, max_files_per_trigger: int | None = None):
     table, ckpt = stream_location(spark, "wallet_first_purchase", source_dir, output)
-    q = _run(first_purchase_updates(read_feed(spark, source_dir, "wallet_order")), table, ckpt,
+    feed = read_feed(spark, source_dir, "wallet_order", max_files_per_trigger)
+    q = _run(first_purchase_updates(feed), table, ckpt,
              ["uid"], "bucket", trigger)
     return q, table
 
@@ -151,9 +154,10 @@ def daily_login_updates(events: DataFrame) -> DataFrame:
 
 
 def stream_wallet_daily_logins(spark: SparkSession, source_dir: str, output: str | None = None,
-                               trigger: dict | None = None):
+                               trigger: dict | None = None, max_files_per_trigger: int | None = None):
     table, ckpt = stream_location(spark, "wallet_daily_logins", source_dir, output)
-    q = _run(daily_login_updates(read_feed(spark, source_dir, "login_log")), table, ckpt,
+    feed = read_feed(spark, source_dir, "login_log", max_files_per_trigger)
+    q = _run(daily_login_updates(feed), table, ckpt,
              ["login_date"], "login_date", trigger)
     return q, table
 
@@ -191,7 +195,8 @@ def bill_state_updates(orders: DataFrame, refunds: DataFrame, month=rules.DEFAUL
 
 
 def stream_net_bill_counts(spark: SparkSession, source_dir: str, month=rules.DEFAULT_MONTH,
-                           output: str | None = None, trigger: dict | None = None):
+                           output: str | None = None, trigger: dict | None = None,
+                           max_files_per_trigger: int | None = None):
     """Keep the per-order bill state table and the per-merchant count table current.
 
     After each micro-batch's order states are upserted, the counts of the
@@ -200,8 +205,8 @@ def stream_net_bill_counts(spark: SparkSession, source_dir: str, month=rules.DEF
     """
     base, ckpt = stream_location(spark, f"net_bill_counts_{month_start(month):%Y%m}", source_dir, output)
     state_table, counts_table = base + "/orders", base + "/counts"
-    updates = bill_state_updates(read_feed(spark, source_dir, "sales_order"),
-                                 read_feed(spark, source_dir, "refund"), month)
+    updates = bill_state_updates(read_feed(spark, source_dir, "sales_order", max_files_per_trigger),
+                                 read_feed(spark, source_dir, "refund", max_files_per_trigger), month)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         upsert_partitions(batch, state_table, ["order_id"], "bucket")

@@ -106,3 +106,17 @@ def test_daily_logins_count_each_user_once_per_day(spark, tmp_path):
     got = sorted(tuple(r) for r in spark.read.parquet(table).select(
         F.col("login_date").cast("date"), "A1_login").collect())
     assert got == [(dt.date(2020, 10, 4), 1), (dt.date(2020, 10, 5), 1)]
+
+
+def test_one_file_per_micro_batch_gives_the_same_table(spark, tmp_path):
+    src = str(tmp_path / "src")
+    rows = [order("c1", 1, "Completed", "Water", 30_000_00000, OCT5),
+            order("c2", 1, "Completed", "Water", 10_000_00000, OCT5 + DAY),
+            order("c1", 1, "Completed", "Water", 30_000_00000, OCT5)]        # repeated in a later file
+    for r in rows:
+        append(spark, src, "sales_order", [r])
+    q, table = S.stream_merchant_daily_sales(spark, src, output=str(tmp_path / "out"), max_files_per_trigger=1)
+    drain(q)
+    assert len(q.recentProgress) >= 3
+    got = sorted(tuple(r) for r in S.read_merchant_daily_sales(spark, table).collect())
+    assert got == [(1, dt.date(2020, 10, 5), 1, 30_000), (1, dt.date(2020, 10, 6), 1, 10_000)]
