@@ -42,9 +42,12 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _settled(e: DataFrame) -> bool:
-    """True when no edge points at a node that itself points further (all stars)."""
+    """True when the edges form stars: every node has one parent, and no parent has a parent."""
     heads = e.select(F.col("u").alias("v")).distinct()
-    return e.select("v").join(heads, "v", "left_semi").limit(1).count() == 0
+    chained = e.select("v").join(heads, "v", "left_semi").limit(1).count() > 0
+    if chained:
+        return False
+    return e.groupBy("u").agg(F.count_distinct("v").alias("n")).filter(F.col("n") > 1).limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
