@@ -315,7 +315,8 @@ _WINDOW_SQL = f"""
 w AS (SELECT DISTINCT * FROM wallet_order
       WHERE {TRAFFIC_SQL} AND NOT (payment_channel_id = 500001 AND payment_payable_amount < 100000000)),
 o AS (SELECT *, DATE '1970-01-01' + CAST(floor((payment_valid_time + 25200) / 86400) AS INTEGER) AS pay_date,
-             (topup_payable_amount // 1000000) / 23250.0 AS amount_usd, {WALLET_CATEGORY_SQL} AS category,
+             (topup_payable_amount // 1000000) / 23250.0 AS amount_usd, topup_payable_amount // 1000000 AS amount_vnd,
+             {WALLET_CATEGORY_SQL} AS category,
              CASE WHEN json_valid(extra_data) THEN json_extract_string(extra_data,
                   '$.payment.__private__.partner.partner_reference_mct') END AS partner_ref
       FROM w),
@@ -324,49 +325,49 @@ ow AS (SELECT * FROM o WHERE pay_date BETWEEN DATE '2020-11-05' AND DATE '2020-1
 
 WALLET_CATEGORY_DAILY_SQL = f"""
 WITH {_WINDOW_SQL}
-SELECT pay_date, category, count(*) AS txn, sum(amount_usd) AS gtv, count(DISTINCT uid) AS payers FROM ow GROUP BY 1, 2
+SELECT pay_date, category, count(*) AS txn, sum(amount_vnd) / 23250.0 AS gtv, count(DISTINCT uid) AS payers FROM ow GROUP BY 1, 2
 UNION ALL
-SELECT pay_date, 'all', count(*), sum(amount_usd), count(DISTINCT uid) FROM ow GROUP BY 1
+SELECT pay_date, 'all', count(*), sum(amount_vnd) / 23250.0, count(DISTINCT uid) FROM ow GROUP BY 1
 """
 
 WALLET_FUNDING_SOURCE_DAILY_SQL = f"""
 WITH {_WINDOW_SQL}
 SELECT pay_date,
        sum(CASE WHEN topup_channel_id = 10004 THEN 1 END) AS credit_txn,
-       sum(amount_usd) FILTER (WHERE topup_channel_id = 10004) AS credit_gtv,
+       sum(amount_vnd) FILTER (WHERE topup_channel_id = 10004) / 23250.0 AS credit_gtv,
        sum(CASE WHEN topup_channel_id BETWEEN 13400 AND 13451 THEN 1 END) AS giro_txn,
-       sum(amount_usd) FILTER (WHERE topup_channel_id BETWEEN 13400 AND 13451) AS giro_gtv,
+       sum(amount_vnd) FILTER (WHERE topup_channel_id BETWEEN 13400 AND 13451) / 23250.0 AS giro_gtv,
        sum(CASE WHEN topup_channel_id IN (11000, 11030) THEN 1 END) AS cash_txn,
-       sum(amount_usd) FILTER (WHERE topup_channel_id IN (11000, 11030)) AS cash_gtv
+       sum(amount_vnd) FILTER (WHERE topup_channel_id IN (11000, 11030)) / 23250.0 AS cash_gtv
 FROM ow GROUP BY 1
 """
 
 WALLET_PARTNER_DAILY_SQL = f"""
 WITH {_WINDOW_SQL}
 SELECT pay_date, count(*) FILTER (WHERE category = 'shop_partner') AS partner_txn,
-       sum(amount_usd) FILTER (WHERE category = 'shop_partner') AS partner_gtv,
+       sum(amount_vnd) FILTER (WHERE category = 'shop_partner') / 23250.0 AS partner_gtv,
        sum(CASE WHEN category = 'shop_partner' AND partner_ref = '3' THEN 1 END) AS partner_food_txn,
-       sum(amount_usd) FILTER (WHERE category = 'shop_partner' AND partner_ref = '3') AS partner_food_gtv
+       sum(amount_vnd) FILTER (WHERE category = 'shop_partner' AND partner_ref = '3') / 23250.0 AS partner_food_gtv
 FROM ow GROUP BY 1
 """
 
 WALLET_PROMOTION_COST_DAILY_SQL = f"""
 WITH {_WINDOW_SQL},
 r AS (SELECT *, CASE WHEN item_id IS NOT NULL AND item_id NOT IN ('0', '') THEN
-                  CASE WHEN payment_channel_id IN (20115, 30101) AND amount_usd = 0 THEN 0.98
-                       WHEN payment_channel_id IN (20115, 30101) AND amount_usd > 0 THEN 0.97
-                       WHEN payment_channel_id IN (20111, 30102) THEN 0.954
-                       WHEN payment_channel_id IN (20112, 30103) THEN 0.956
-                       WHEN payment_channel_id = 20114 THEN 0.94
-                       WHEN payment_channel_id = 30104 THEN 0.93 ELSE 1 END
-                ELSE 1 END AS rate FROM ow)
+                  CASE WHEN payment_channel_id IN (20115, 30101) AND amount_vnd = 0 THEN 980
+                       WHEN payment_channel_id IN (20115, 30101) AND amount_vnd > 0 THEN 970
+                       WHEN payment_channel_id IN (20111, 30102) THEN 954
+                       WHEN payment_channel_id IN (20112, 30103) THEN 956
+                       WHEN payment_channel_id = 20114 THEN 940
+                       WHEN payment_channel_id = 30104 THEN 930 ELSE 1000 END
+                ELSE 1000 END AS rate_milli FROM ow)
 SELECT pay_date,
-       sum((payment_cash_amount // 1000000) / 23250.0 + (topup_coins_amount // 1000000) / 23250.0)
-           FILTER (WHERE category = 'QR') AS cashback_amount,
-       round(sum(rate * ((payment_payable_amount // 1000000) / 23250.0 - (currency_amount // 1000000) / 23250.0))
-             FILTER (WHERE category NOT IN ('QR', 'other_games', 'shop_partner', 'foody')), 2)
-       + round(sum((payment_cash_amount // 1000000) / 23250.0)
-             FILTER (WHERE category NOT IN ('QR', 'other_games', 'shop_partner', 'foody')), 2) AS inapp_cost
+       sum((payment_cash_amount // 1000000) + (topup_coins_amount // 1000000))
+           FILTER (WHERE category = 'QR') / 23250.0 AS cashback_amount,
+       round(CAST(sum(CAST(rate_milli AS HUGEINT) * ((payment_payable_amount // 1000000) - (currency_amount // 1000000)))
+             FILTER (WHERE category NOT IN ('QR', 'other_games', 'shop_partner', 'foody')) AS DOUBLE) / 1000.0 / 23250.0, 2)
+       + round(sum(payment_cash_amount // 1000000)
+             FILTER (WHERE category NOT IN ('QR', 'other_games', 'shop_partner', 'foody')) / 23250.0, 2) AS inapp_cost
 FROM r GROUP BY 1
 """
 
@@ -401,7 +402,7 @@ WITH w AS (SELECT DISTINCT order_id, uid, status, valid_time, topup_payable_amou
 SELECT uid, min(DATE '1970-01-01' + CAST(floor((valid_time + 25200) / 86400) AS INTEGER)) AS first_date,
        max(DATE '1970-01-01' + CAST(floor((valid_time + 25200) / 86400) AS INTEGER)) AS last_date,
        count(*) AS orders, count(*) FILTER (WHERE status = 8) AS completed_orders,
-       coalesce(sum((topup_payable_amount // 1000000) / 23250.0) FILTER (WHERE status = 8), 0) AS completed_usd,
+       coalesce(sum(topup_payable_amount // 1000000) FILTER (WHERE status = 8) / 23250.0, 0) AS completed_usd,
        count(DISTINCT {WALLET_CATEGORY_SQL}) AS categories
 FROM w GROUP BY 1
 """
