@@ -245,3 +245,23 @@ def test_reactivation_counts_top_ups_per_link_row(spark):
     assert [r.bonus for r in I.reactivation_bonus(one, "2020-10").collect()] == [0.0]
     assert [r.bonus for r in I.reactivation_bonus(two, "2020-10").collect()] == [5_000.0]
     assert [r.bonus for r in I.reactivation_bonus(two, "2020-10", corrected=True).collect()] == [0.0]
+
+
+def test_printer_revenue_edges_and_period_gap(spark):
+    from paylens.plans import printer as P
+    created = OCT1_LOCAL - 20 * 86_400
+    delivered = created + 86_400
+    printer = ("p1", 1, "Completed", "Printer", "Printer", None, "Máy in Bluetooth", 1_000_000 * 100_000, 0, 0, 0,
+               created, delivered, created, delivered)
+
+    def sale(oid, at, vnd):
+        return (oid, 1, "Completed", "Telco", "Telco", "Viettel", "airtime", vnd * 100_000, 0, 0, 0, at, at, at, at)
+    orders = [printer, sale("s1", delivered + 10 * 86_400, 2_000_000),
+              sale("s2", delivered + 30 * 86_400 + 12 * 3_600, 5_000_000)]
+    t = made_up(spark, sales_order=orders, merchant=[merchant(1)], merchant_user=[owner(1)])
+    rev = P.printer_period_revenue(t, "2020-11-10").collect()[0]
+    assert (rev.revenue_p1, rev.revenue_p2) == (2_000_000, 0)          # exactly 2M; the gap order is nowhere
+    flags = P.printer_streak_flags(t, "2020-11-10", "2020-11-10 12:00:00").collect()[0]
+    assert [flags[f"eli_{30 * k}"] for k in range(1, 6)] == ["No"] * 5
+    fixed = P.printer_period_revenue(t, "2020-11-10", corrected=True).collect()[0]
+    assert (fixed.revenue_p1, fixed.revenue_p2) == (2_000_000, 5_000_000)
