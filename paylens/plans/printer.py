@@ -140,7 +140,7 @@ def printer_rebate(t, as_of=rules.DEFAULT_AS_OF, run_time=rules.DEFAULT_RUN_TIME
     terms = printer_cohort_terms(t, as_of)
     flags = printer_streak_flags(t, as_of, run_time)
     out = terms.join(flags, "merchant_id", "left")
-    return out.select(F.lit(as_date(as_of)).alias("ngay_tinh_thuong"), "merchant_id", "uid", "city", "contact",
+    return out.select(F.lit(as_date(as_of)).alias("rebate_date"), "merchant_id", "uid", "city", "contact",
                       "merchant_create_time", "adjusted_merchant_create_time", "first_GIRO_link_date",
                       "first_printer_order_id", "first_printer_create_time", "first_printer_delivered_time",
                       "is_new", "special_area", "product_name", "price", "max_p", "percent_bonus",

@@ -48,9 +48,16 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Scan one source table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+def read_table(spark: SparkSession, base_dir: str, name: str, location: str | None = None) -> DataFrame:
+    """Scan one source table with its declared schema.
+
+    ``location`` overrides where the table lives: a Parquet path, or
+    ``catalog:<db.table>`` for a table registered in the session catalog.
+    """
+    if location and location.startswith("catalog:"):
+        wanted = [c.split()[0] for c in SCHEMAS[name].split(", ")]
+        return spark.table(location[len("catalog:"):]).select(*wanted)
+    return spark.read.schema(SCHEMAS[name]).parquet(location or table_path(base_dir, name))
 
 
 class Tables:
@@ -58,24 +65,28 @@ class Tables:
 
     Attributes are DataFrames; each is read on first use and cached on the
     bundle object (the plan, not the data), so one job reuses one scan node
-    and Spark can reuse the exchange when a table is read twice.
+    and Spark can reuse the exchange when a table is read twice.  Tables
+    default to ``<base_dir>/<name>.parquet``; ``locations`` maps a table to
+    another path or to ``catalog:<db.table>``, so one job can span sources.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str, overrides: dict[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, base_dir: str, overrides: dict[str, DataFrame] | None = None,
+                 locations: dict[str, str] | None = None):
         self.spark = spark
         self.base_dir = base_dir
         self._frames: dict[str, DataFrame] = dict(overrides or {})
+        self._locations: dict[str, str] = dict(locations or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS and name not in self.__dict__.get("_frames", {}):
             raise AttributeError(name)
         frames = self.__dict__["_frames"]
         if name not in frames:
-            frames[name] = read_table(self.spark, self.base_dir, name)
+            frames[name] = read_table(self.spark, self.base_dir, name, self.__dict__["_locations"].get(name))
         return frames[name]
 
     def with_table(self, name: str, df: DataFrame) -> "Tables":
         """A copy of the bundle with one table replaced (e.g. a cleaned version)."""
-        t = Tables(self.spark, self.base_dir, self._frames)
+        t = Tables(self.spark, self.base_dir, self._frames, self._locations)
         t._frames[name] = df
         return t

@@ -108,3 +108,12 @@ def test_programme_month_partition_is_replaced(spark, tmp_path):
     for _ in range(2):
         df = L.bill_growth_bonus_job(spark, data_dir("sf0.01"), "2020-10", output=out)
     assert sorted(tuple(r) for r in df.collect()) == sorted(tuple(r) for r in Inc.bill_growth_bonus(t, "2020-10").collect())
+
+
+def test_table_locations_can_span_folders_and_catalog(spark, tmp_path):
+    other = str(tmp_path / "elsewhere.parquet")
+    spark.read.parquet(f"{data_dir('sf0.01')}/agent.parquet").write.parquet(other)
+    spark.read.parquet(f"{data_dir('sf0.01')}/merchant.parquet").createOrReplaceTempView("merchant_dim")
+    t = Tables(spark, data_dir("sf0.01"), locations={"agent": other, "merchant": "catalog:merchant_dim"})
+    assert t.agent.count() == Tables(spark, data_dir("sf0.01")).agent.count()
+    assert t.merchant.columns == Tables(spark, data_dir("sf0.01")).merchant.columns
