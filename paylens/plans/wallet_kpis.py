@@ -125,21 +125,37 @@ def wallet_daily_logins(t, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
             .agg(F.count_distinct("uid").alias("A1_login")))
 
 
+def daily_registrations(registrations: DataFrame, first, last) -> DataFrame:
+    """Distinct users registering on each local day from first to last (0 when none).
+
+    ``registrations`` holds (uid, register_time) with epoch seconds; a user
+    registering twice counts once, on the first day.
+    """
+    firsts = (registrations.groupBy("uid").agg(F.min("register_time").alias("t0"))
+              .select(epoch_day("t0").alias("reg_date")))
+    counts = (firsts.filter(F.col("reg_date").between(F.lit(first), F.lit(last)))
+              .groupBy("reg_date").agg(F.count(F.lit(1)).alias("new_user")))
+    spark = registrations.sparkSession
+    return date_spine(spark, first, last, "reg_date").join(counts, "reg_date", "left").fillna(0, ["new_user"])
+
+
+def first_app_events(login_log: DataFrame, before_epoch: int) -> DataFrame:
+    """(uid, register_time) from each user's first app event (any action) before a time."""
+    return (login_log.filter(F.col("time") < before_epoch)
+            .groupBy("uid").agg(F.min("time").alias("register_time")))
+
+
 def first_seen_users(t, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
     """Users whose first app event (any action) falls on each of the last five days.
 
     The app log is the only record of when a user joined, so a user's first
     event stands for the registration; events after the report window cannot
-    change a first event inside it and are not read.
+    change a first event inside it and are not read.  With a registration
+    table, pass it to ``daily_registrations`` instead.
     """
     lo, hi = report_window(as_of)
     before = local_midnight_epoch(hi + dt.timedelta(days=1))
-    first = (t.login_log.filter(F.col("time") < before)
-             .groupBy("uid").agg(F.min("time").alias("t0"))
-             .select(epoch_day("t0").alias("reg_date")))
-    counts = first.filter(F.col("reg_date").between(F.lit(lo), F.lit(hi))).groupBy("reg_date").agg(
-        F.count(F.lit(1)).alias("new_user"))
-    return date_spine(t.spark, lo, hi, "reg_date").join(counts, "reg_date", "left").fillna(0, ["new_user"])
+    return daily_registrations(first_app_events(t.login_log, before), lo, hi)
 
 
 def wallet_daily_registrations(t, as_of=rules.DEFAULT_AS_OF) -> DataFrame:

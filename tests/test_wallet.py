@@ -78,3 +78,14 @@ def test_wallet_report_blocks_equal_standalone_blocks(spark, folder):
                 if d in ref:
                     assert same(row[mine], ref[d][theirs]) if isinstance(row[mine], float) else \
                         row[mine] == ref[d][theirs], (mine, d)
+
+
+def test_daily_registrations_count_first_day_once(spark):
+    import datetime as dt
+    day = 86_400
+    oct5 = 1_601_856_000 - 25_200          # 2020-10-05 00:00 at UTC+7
+    regs = spark.createDataFrame([(1, oct5), (1, oct5 + 2 * day), (2, oct5 + day + 10), (3, oct5 - day)],
+                                 "uid BIGINT, register_time BIGINT")
+    out = W.daily_registrations(regs, dt.date(2020, 10, 5), dt.date(2020, 10, 7))
+    got = {r.reg_date: r.new_user for r in out.collect()}
+    assert got == {dt.date(2020, 10, 5): 1, dt.date(2020, 10, 6): 1, dt.date(2020, 10, 7): 0}
