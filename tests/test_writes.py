@@ -117,3 +117,10 @@ def test_table_locations_can_span_folders_and_catalog(spark, tmp_path):
     t = Tables(spark, data_dir("sf0.01"), locations={"agent": other, "merchant": "catalog:merchant_dim"})
     assert t.agent.count() == Tables(spark, data_dir("sf0.01")).agent.count()
     assert t.merchant.columns == Tables(spark, data_dir("sf0.01")).merchant.columns
+
+
+def test_shared_orders_give_the_same_payouts(spark):
+    t = Tables(spark, data_dir("odd"))
+    a = sorted(tuple(r) for r in L.programme_payouts(t, "2020-10", share_orders=True).collect())
+    b = sorted(tuple(r) for r in L.programme_payouts(t, "2020-10", share_orders=False).collect())
+    assert a == b and a
