@@ -2,7 +2,7 @@
 
 All helpers are pure integer or NTZ arithmetic, so results do not depend on
 the Spark session time zone.  Month filters are turned into half-open epoch
-bounds computed once on the driver, which Catalyst pushes to the Parquet scan.
+bounds computed once on the Spark driver, which Catalyst pushes to the Parquet scan.
 """
 
 from __future__ import annotations
