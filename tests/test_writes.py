@@ -124,3 +124,10 @@ def test_shared_orders_give_the_same_payouts(spark):
     a = sorted(tuple(r) for r in L.programme_payouts(t, "2020-10", share_orders=True).collect())
     b = sorted(tuple(r) for r in L.programme_payouts(t, "2020-10", share_orders=False).collect())
     assert a == b and a
+
+
+def test_payout_history_equals_monthly_ledgers(spark):
+    t = Tables(spark, data_dir("odd"))
+    hist = sorted(tuple(r) for r in L.incentive_payout_history(t, "2020-09", "2020-10").collect())
+    want = sorted(tuple(r) for m in ("2020-09", "2020-10") for r in L.incentive_ledger(t, m).collect())
+    assert hist == want and hist
