@@ -30,7 +30,10 @@ MIN_DOCUMENTS = 5
 def line_key(line: Column) -> Column:
     """The line without white space at its ends, A-Z as a-z."""
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-    return F.translate(F.btrim(line, F.lit(" \t\n\x0b\x0c\r")), upper, lower)
+    stripped = F.btrim(line, F.lit(" \t\n\x0b\x0c\r"))
+    # lower() is much faster, and the same where there is nothing but ASCII
+    return F.when(F.char_length(stripped) == F.octet_length(stripped), F.lower(stripped)).otherwise(
+        F.translate(stripped, upper, lower))
 
 
 def line_hashes(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:

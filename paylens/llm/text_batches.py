@@ -14,7 +14,7 @@ SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
-_BYTE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
+BYTE_CODE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _powers = [np.ones(1, _U), np.ones(1, _U)]
 
 
@@ -62,16 +62,24 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
                + (ends - starts).astype(_U))
 
 
+def runs_of(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of true values."""
+    edge = np.flatnonzero(np.diff(np.concatenate(([False], inside, [False])).view(np.int8)))
+    return edge[::2], edge[1::2]
+
+
+def joined_bytes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """All texts in UTF-8 with A-Z read as a-z, each followed by a line end, and where each begins."""
+    raw = [t.encode("utf-8") for t in texts]
+    begins = np.concatenate(([0], np.cumsum(np.fromiter(map(len, raw), np.int64, len(raw)) + 1)))
+    return LOWER[np.frombuffer(b"\n".join([*raw, b""]), np.uint8)], begins
+
+
 def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all white-space separated words, A-Z read as a-z, and each text's bounds in them."""
-    raw = [t.encode("utf-8") for t in texts]
-    data = LOWER[np.frombuffer(b"\n".join(raw) + b"\n", np.uint8)]
-    space = SPACE[data]
-    edge = np.flatnonzero(np.diff(np.concatenate(([True], space)).view(np.int8)))
-    starts, ends = edge[::2], edge[1::2]
-    text_start = np.concatenate(([0], np.cumsum(np.fromiter(map(len, raw), np.int64, len(raw)) + 1)))
-    bounds = np.searchsorted(starts, text_start)
-    return range_hashes(_BYTE[data], starts, ends), bounds
+    data, begins = joined_bytes(texts)
+    starts, ends = runs_of(~SPACE[data])
+    return range_hashes(BYTE_CODE[data], starts, ends), np.searchsorted(starts, begins)
 
 
 def shingle_sets(texts: list[str], size: int) -> list[np.ndarray]:
