@@ -74,7 +74,7 @@ def link_vectors(rows: DataFrame, threshold: float = 0.95, vector: str = "embedd
 
     sample = copies.filter(F.pmod(F.xxhash64("rep"), F.lit(1_000_000)) < 1_000_000 * SAMPLE / max(total, 1)) \
         .select("rep", "v").toPandas().sort_values("rep")
-    points = np.array(sample["v"].tolist()).reshape(len(sample), -1)
+    points = np.array(sample["v"].tolist()).reshape(len(sample), width)
     cells = max(1, min(MAX_CELLS, total // ROWS_PER_CELL, len(sample)))
     centres = np.zeros((0, width))
     if len(points):

@@ -66,7 +66,7 @@ def top_inner_products(rows: DataFrame, is_query: Column, k: int = 5) -> DataFra
     rows = rows.filter(F.size("v") == width)
     chosen = rows.filter(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < 1_000_000 * 4 * PIVOTS / max(total, 1)) \
         .orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).toPandas()
-    pivots = np.array(chosen["v"].tolist(), np.float64).reshape(len(chosen), -1)
+    pivots = np.array(chosen["v"].tolist(), np.float64).reshape(len(chosen), width)
     if not len(pivots):
         pivots = np.zeros((1, width))
 
