@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylens.llm.joins import without
 from paylens.llm.language_id import MIN_COSINE, fit_languages, identify_languages
 from paylens.llm.line_dedup import deduplicate_lines
 from paylens.llm.ngram_join import link_documents
@@ -25,14 +26,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
     labels = spark.read.parquet(f"{base_dir}/labels.parquet").select("doc_id", "toxic")
     model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
     toxic = score_toxicity(docs, model, with_spans=False).filter(F.col("score") >= REJECT)
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, toxic)
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents with letters that are near to a language the corpus names."""
     found = identify_languages(docs, fit_languages(docs))
     far = found.filter((F.col("lang_pred") == "und") | (F.col("cosine") < MIN_COSINE))
-    return docs.join(far, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, far)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each near-duplicate group: that with the smallest doc_id."""
     copies = link_documents(docs).filter(F.col("component_id") != F.col("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, copies)
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

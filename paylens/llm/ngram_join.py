@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylens.llm.joins import narrow_side, without
 from paylens.llm.text_batches import mix, shingle_sets, text_slices
 from paylens.llm.vector_dedup import spanning_edges
 from paylens.operators.components import connected_components
@@ -43,8 +44,11 @@ def least_common(n: int, percent: int) -> int:
 
 
 def shared_in_prefix(n: int, percent: int) -> int:
-    """How many prefix shingles of a set of n are sure to be in its partner's prefix."""
-    return n - least_common(n, percent) + 1
+    """How many prefix shingles of a set of n are sure to be in its partner's prefix.
+
+    More would set aside more classes, but make all prefixes longer.
+    """
+    return (n - least_common(n, percent)) // 2 + 1
 
 
 def prefix_length(n: int, percent: int) -> int:
@@ -104,12 +108,13 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     ensure_checkpoint_dir(docs.sparkSession)
     sets = _sets(docs, size, percent).checkpoint()
     classes = sets.filter("n > 0").groupBy("n", "k1", "k2").agg(F.min("doc_id").alias("rep")).checkpoint()
-    first = sets.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
+    copies = sets.select("doc_id", "n", "k1", "k2").join(classes, ["n", "k1", "k2"]).filter("doc_id <> rep")
+    first = without(sets, copies)
     entries = first.select(F.col("doc_id").alias("rep"), F.explode("prefix").alias("h"))
     held = entries.groupBy("h").agg(F.count("*").alias("held")).filter("held > 1").checkpoint()
 
     # of a prefix of p shingles, r are sure to be shared: one of the p - r + 1 rarest is among them
-    needed = F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1
+    needed = F.floor((F.col("n") - F.ceil(F.col("n") * percent / 100)) / 2).cast("int") + 1
     known = entries.join(held, "h").groupBy("rep").agg(F.array_sort(F.collect_list(F.struct("held", "h"))).alias("shared"))
     sizes = first.select(F.col("doc_id").alias("rep"), "n", F.size("prefix").alias("p"))
     alone = F.col("p") - F.size("shared")
@@ -133,7 +138,7 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
               .withColumn("own", F.pmod(F.xxhash64("rep"), "blocks").cast("int"))
               .withColumn("pack", F.when(F.col("blocks") > 1, F.col("family"))
                           .otherwise(-1 - F.pmod(F.xxhash64("family"), F.lit(packs))))
-              .select(F.col("rep").alias("doc_id"), "pack", "own", "blocks").checkpoint())
+              .select(F.col("rep").alias("doc_id"), "pack", "own", "blocks"))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches):
@@ -142,7 +147,7 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
                 [*(batch.column(c) for c in ("doc_id", "pack", "own", "blocks")), pa.array(found, pa.list_(pa.int64()))],
                 ["doc_id", "pack", "own", "blocks", "set"])
 
-    compared = (docs.select("doc_id", "text").join(placed, "doc_id")
+    compared = (docs.select("doc_id", "text").join(narrow_side(placed), "doc_id")
                 .mapInArrow(whole, "doc_id long, pack long, own int, blocks int, set array<long>")
                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                 .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")))
