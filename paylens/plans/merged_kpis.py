@@ -19,17 +19,18 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens import rules
 from paylens.functions.labels import SEGMENTS
-from paylens.functions.timecols import add_months, as_date, month_start, ntz_lit
+from paylens.functions.timecols import add_months, as_date, idiv, month_start, ntz_lit
 from paylens.plans.merchant_kpis import (
     network_orders, new_merchants_daily, segment_daily_wide, topup_channel_mix,
 )
 from paylens.operators.orders import in_local_days
 from paylens.operators.rolling import rolling_distinct
+from paylens.sources.tables import Tables
 from paylens.functions.timecols import epoch_day
 
 LEGACY_USD = 23_000
@@ -95,7 +96,7 @@ def legacy_segment_metrics(purchase: DataFrame, product: DataFrame, retailer: Da
     """Per local day: legacy chain purchases and value in USD, overall and per segment."""
     s, e = as_date(start), as_date(end)
     p = (purchase.filter(_legacy_days("time_stamp", s, e))
-         .select("id", "product_id", "retailer_id", "time_stamp", "base_price")
+         .select("id", "product_id", "retailer_id", "time_stamp", "base_price").dropDuplicates(["id"])
          .withColumn("valid_date", _legacy_day()))
     chains = retailer.filter(_name_matches(CHAIN_SALES_PATTERN)).select(F.col("id").alias("retailer_id"))
     prods = product.select(F.col("id").alias("product_id"), "gl_code", "category", "name")
@@ -103,17 +104,20 @@ def legacy_segment_metrics(purchase: DataFrame, product: DataFrame, retailer: Da
     price = F.col("base_price")
 
     def usd(c: Column) -> Column:
-        return F.round(c / F.lit(LEGACY_USD), 0)
+        return idiv(c, LEGACY_USD)
 
     preds = legacy_segment_predicates(corrected)
-    aggs = [F.count_distinct("id").alias("txn"), usd(F.sum(price)).alias("gross_gtv")]
+    aggs = [F.count("id").alias("txn"), usd(F.sum(price)).alias("gross_gtv")]
     aggs += [F.count(F.when(preds[s][0], F.lit(1))).alias(f"{s}_txn") for s in SEGMENTS]
     aggs += [usd(F.sum(F.when(preds[s][1], price))).alias(_gtv_name(s)) for s in SEGMENTS]
     return rows.groupBy("valid_date").agg(*aggs)
 
 
 def legacy_retailer_activity(purchase: DataFrame, retailer: DataFrame, start, end) -> DataFrame:
-    """Per local day: new chain retailers with a positive balance, and active chain retailers."""
+    """Per local day: new chain retailers with a positive balance, and active chain retailers.
+
+    The 7- and 30-day actives repeat the one-day figure, as the published report has them.
+    """
     s, e = as_date(start), as_date(end)
     chains = retailer.filter(_name_matches(CHAIN_RETAILER_PATTERN))
     new = (chains.filter((F.col("balance") > 0) & _legacy_days("date_created", s, e))
@@ -125,7 +129,8 @@ def legacy_retailer_activity(purchase: DataFrame, retailer: DataFrame, start, en
               .groupBy("valid_date").agg(F.count_distinct("retailer_id").alias("a1_w_txn")))
     return (active.join(new, "valid_date", "full")
             .select("valid_date", F.coalesce("new_retailers", F.lit(0)).cast("long").alias("new_retailers"),
-                    F.coalesce("a1_w_txn", F.lit(0)).cast("long").alias("a1_w_txn")))
+                    *(F.coalesce("a1_w_txn", F.lit(0)).cast("long").alias(c)
+                      for c in ("a1_w_txn", "a7_w_txn", "a30_w_txn"))))
 
 
 CHANNEL_COLUMNS = ["channel_gtv_GIRO", "channel_gtv_Bank_transfer", "channel_gtv_Cash_collection",
@@ -218,3 +223,47 @@ def merged_daily_kpis(t, purchase: DataFrame, product: DataFrame, retailer: Data
     cur = current_branch(t, start, end)
     leg = legacy_branch(purchase, product, retailer, cur.select("valid_date"), start, end, corrected)
     return merge_sources(cur, leg, corrected)
+
+
+def legacy_segment_metrics_job(spark: SparkSession, base_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+    """Segment metrics of the legacy source over the report's days."""
+    t = Tables(spark, base_dir)
+    return legacy_segment_metrics(t.legacy_purchase, t.legacy_product, t.legacy_retailer, *report_range(as_of))
+
+
+def legacy_retailer_activity_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New and active chain retailers on every day of the legacy source."""
+    t = Tables(spark, base_dir)
+    return legacy_retailer_activity(t.legacy_purchase, t.legacy_retailer, dt.date(1970, 1, 2), dt.date(9999, 1, 1))
+
+
+def legacy_source_merge_job(spark: SparkSession, base_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+    """The current sales block (segments and actives) merged with the legacy block."""
+    t = Tables(spark, base_dir)
+    start, end = report_range(as_of)
+    cur = current_sales_branch(t, start, end)
+    leg = legacy_branch(t.legacy_purchase, t.legacy_product, t.legacy_retailer, cur.select("valid_date"), start, end)
+    return merge_sources(cur, leg)
+
+
+def merged_daily_kpis_job(spark: SparkSession, base_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+    """The merged daily report over the tables in one folder."""
+    t = Tables(spark, base_dir)
+    return merged_daily_kpis(t, t.legacy_purchase, t.legacy_product, t.legacy_retailer, as_of)
+
+
+#: Chain retailers of the legacy source: new ones with a balance, and those with a purchase, on each local day.
+LEGACY_RETAILER_ACTIVITY_SQL = """
+WITH chains AS (
+  SELECT * FROM legacy_retailer
+  WHERE regexp_matches(lower(first_name), 'chainstore|chuỗi') OR regexp_matches(lower(last_name), 'chainstore|chuỗi')),
+new AS (
+  SELECT CAST(date_created + INTERVAL 7 HOUR AS DATE) AS valid_date, count(DISTINCT id) AS n
+  FROM chains WHERE balance > 0 AND date_created IS NOT NULL GROUP BY 1),
+active AS (
+  SELECT CAST(time_stamp + INTERVAL 7 HOUR AS DATE) AS valid_date, count(DISTINCT retailer_id) AS n
+  FROM legacy_purchase WHERE time_stamp IS NOT NULL AND retailer_id IN (SELECT id FROM chains) GROUP BY 1)
+SELECT valid_date, coalesce(new.n, 0) AS new_retailers, coalesce(active.n, 0) AS a1_w_txn,
+       coalesce(active.n, 0) AS a7_w_txn, coalesce(active.n, 0) AS a30_w_txn
+FROM active FULL JOIN new USING (valid_date)
+"""

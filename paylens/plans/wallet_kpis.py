@@ -139,28 +139,9 @@ def daily_registrations(registrations: DataFrame, first, last) -> DataFrame:
     return date_spine(spark, first, last, "reg_date").join(counts, "reg_date", "left").fillna(0, ["new_user"])
 
 
-def first_app_events(login_log: DataFrame, before_epoch: int) -> DataFrame:
-    """(uid, register_time) from each user's first app event (any action) before a time."""
-    return (login_log.filter(F.col("time") < before_epoch)
-            .groupBy("uid").agg(F.min("time").alias("register_time")))
-
-
-def first_seen_users(t, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
-    """Users whose first app event (any action) falls on each of the last five days.
-
-    The app log is the only record of when a user joined, so a user's first
-    event stands for the registration; events after the report window cannot
-    change a first event inside it and are not read.  With a registration
-    table, pass it to ``daily_registrations`` instead.
-    """
-    lo, hi = report_window(as_of)
-    before = local_midnight_epoch(hi + dt.timedelta(days=1))
-    return daily_registrations(first_app_events(t.login_log, before), lo, hi)
-
-
 def wallet_daily_registrations(t, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
-    """New wallet users per day over the last five days (first app event)."""
-    return first_seen_users(t, as_of)
+    """Users who signed up for the first time on each of the last five days."""
+    return daily_registrations(t.registration, *report_window(as_of))
 
 
 def wallet_new_buyers(t, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
@@ -227,7 +208,7 @@ def wallet_daily_kpis(t, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
     zero_cols = ["txn", "A1_txn", "txn_qr", "txn_p2p"] + [f"{n}_txn" for n, _ in WALLET_REPORT_CATEGORIES]
     out = out.fillna(0, zero_cols)
     logins = wallet_daily_logins(t, as_of).withColumnRenamed("login_date", "date")
-    users = first_seen_users(t, as_of).withColumnRenamed("reg_date", "date")
+    users = wallet_daily_registrations(t, as_of).withColumnRenamed("reg_date", "date")
     buyers = wallet_new_buyers(t, as_of).withColumnRenamed("buy_date", "date")
     actives = wallet_rolling_actives(t, as_of).withColumnRenamed("active_date", "date")
     for block in (logins, users, buyers, actives):

@@ -41,6 +41,14 @@ SCHEMAS: dict[str, str] = {
         "item_id STRING, extra_data STRING"
     ),
     "login_log": "uid BIGINT, time BIGINT, action INT",
+    "legacy_purchase": (
+        "id BIGINT, product_id BIGINT, retailer_id BIGINT, base_price BIGINT, time_stamp TIMESTAMP_NTZ"
+    ),
+    "legacy_product": "id BIGINT, gl_code STRING, category STRING, name STRING",
+    "legacy_retailer": (
+        "id BIGINT, first_name STRING, last_name STRING, balance BIGINT, date_created TIMESTAMP_NTZ"
+    ),
+    "registration": "uid BIGINT, register_time BIGINT",
 }
 
 
