@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from paylens.llm.text_batches import BYTE_CODE, joined_bytes, range_hashes, runs_of, text_slices
 
-SAMPLE_PER_CLASS = 2500
+SAMPLE_PER_CLASS = 1500
 FEATURES = 1 << 18
 SENTENCE = 64  # a longer sentence is read in parts of this many words
 REJECT = 0.7
@@ -125,26 +125,51 @@ def text_signals(tokens: Tokens, chance: np.ndarray, n_texts: int) -> np.ndarray
     return np.stack((np.ones(n_texts), top, np.log1p(many)), 1)
 
 
-def mark_tokens(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
+def in_parts(texts: list[str], max_chars: int = 500_000) -> Iterator[tuple[int, list[str]]]:
+    """The texts in parts of bounded size, each with the number of its first text."""
+    start = size = 0
+    for i, t in enumerate(texts):
+        if size and size + len(t) > max_chars:
+            yield start, texts[start:i]
+            start, size = i, 0
+        size += len(t)
+    if texts:
+        yield start, texts[start:]
+
+
+def learning_tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features, text numbers and sentence numbers of all tokens, read part by part to bound memory."""
+    features, text, sentence = [np.zeros((0, 5), np.int32)], [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
+    sentences = 0
+    for start, part in in_parts(texts):
+        tokens = read_tokens(part)
+        features.append(tokens.features)
+        text.append((tokens.text + start).astype(np.int32))
+        sentence.append((tokens.sentence + sentences).astype(np.int32))
+        sentences += int(tokens.sentence[-1]) + 1 if len(tokens.sentence) else 0
+    return np.concatenate(features), np.concatenate(text), np.concatenate(sentence)
+
+
+def mark_tokens(features: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Which tokens of toxic texts carry a word or beginning that toxic texts hold far beyond chance.
 
     It counts once after each preceding word, so that copies of a text don't make its own words suspect.
     """
-    base = toxic[tokens.text].mean() if len(tokens.text) else 0.0
-    marked = np.zeros(len(tokens.text), bool)
+    base = toxic[text].mean() if len(text) else 0.0
+    marked = np.zeros(len(text), bool)
     if not 0 < base < 1:
         return marked
-    previous = np.concatenate(([0], tokens.features[:-1, 0]))
-    label = toxic[tokens.text].astype(np.int64)
+    previous = np.concatenate(([0], features[:-1, 0]))
+    label = toxic[text].astype(np.int64)
     for k in range(4):
-        seen = np.unique((label * FEATURES + previous) * FEATURES + tokens.features[:, k])
+        seen = np.unique((label * FEATURES + previous) * FEATURES + features[:, k])
         f, hit = seen % FEATURES, seen // FEATURES // FEATURES == 1
         t = np.bincount(f[hit], minlength=FEATURES)
         n = np.bincount(f, minlength=FEATURES)
         share = np.clip(t / np.maximum(n, 1), 1e-9, 1 - 1e-9)
         surprise = t * np.log(share / base) + (n - t) * np.log((1 - share) / (1 - base))
-        marked |= ((surprise > 12) & (share > 0.97))[tokens.features[:, k]]
-    return marked & toxic[tokens.text]
+        marked |= ((surprise > 12) & (share > 0.97))[features[:, k]]
+    return marked & toxic[text]
 
 
 def fit_toxicity(labelled: DataFrame, rounds: int = 50) -> ToxicityModel:
@@ -158,16 +183,18 @@ def fit_toxicity(labelled: DataFrame, rounds: int = 50) -> ToxicityModel:
     sample = rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000 < share).select(
         "doc_id", "text", "toxic").toPandas().sort_values("doc_id")
     toxic = sample["toxic"].to_numpy() == 1
-    tokens = read_tokens([t or "" for t in sample["text"]])
-    marked = mark_tokens(tokens, toxic)
+    texts = [t or "" for t in sample["text"]]
+    del sample
+    features, text, sentence = learning_tokens(texts)
+    marked = mark_tokens(features, text, toxic)
     # sentences with a marked token, and as many others from any text, hold what there is to learn
-    some = np.zeros(tokens.sentence[-1] + 1 if len(tokens.sentence) else 0, bool)
-    some[tokens.sentence[marked]] = True
+    some = np.zeros(sentence[-1] + 1 if len(sentence) else 0, bool)
+    some[sentence[marked]] = True
     others = np.flatnonzero(~some)
     some[np.random.default_rng(3).choice(others, min(len(others), 10_000), replace=False)] = True
-    keep = some[tokens.sentence]
-    features, y = tokens.features[keep], marked[keep].astype(float)
-    sentence = np.unique(tokens.sentence[keep], return_inverse=True)[1]
+    keep = some[sentence]
+    features, y = features[keep], marked[keep].astype(float)
+    sentence = np.unique(sentence[keep], return_inverse=True)[1]
     together = np.concatenate((sentence[1:] == sentence[:-1], [False]))
     seen_links = np.bincount((2 * y[:-1] + y[1:]).astype(int)[together[:-1]], minlength=4).reshape(2, 2)
     weights, past, past_link = np.zeros(FEATURES), np.full(FEATURES, 1e-6), np.full((2, 2), 1e-6)
@@ -184,7 +211,11 @@ def fit_toxicity(labelled: DataFrame, rounds: int = 50) -> ToxicityModel:
         past_bias += error.sum() ** 2
         bias += 0.3 * error.sum() / np.sqrt(past_bias)
     model.weights, model.bias = weights.astype(np.float32), bias
-    x = text_signals(tokens, model.tag(tokens), len(toxic))
+    signals = [np.zeros((0, 3))]
+    for _, part in in_parts(texts):
+        tokens = read_tokens(part)
+        signals.append(text_signals(tokens, model.tag(tokens), len(part)))
+    x = np.concatenate(signals)
     for _ in range(50):  # Newton steps for the three document weights
         p = 1 / (1 + np.exp(-x @ model.score_weights))
         curve = (x * (p * (1 - p))[:, None]).T @ x + np.eye(3)
