@@ -28,7 +28,7 @@ from paylens.llm.text_batches import text_slices
 BUCKETS = 1 << 13
 SAMPLE_PER_LANGUAGE = 1000
 CENTROIDS = 4
-MIN_COSINE = 0.2
+MIN_COSINE = 0.1
 SHARPNESS = 12.0
 LETTER = regex.compile(r"\p{L}")
 
