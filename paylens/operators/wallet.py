@@ -35,19 +35,31 @@ def usd_of_vnd_sum(vnd_sum) -> Column:
     return vnd_sum / F.lit(rules.VND_PER_USD_WALLET)
 
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def json_valid(col="extra_data") -> Column:
-    """True when the text parses as JSON, False when not, NULL for NULL text."""
+    """True when the whole text is one JSON value, False when not, NULL for NULL text.
+
+    Spark's JSON functions stop after the first value and ignore what follows.
+    So the text is read as the first of two array items, the second being a
+    hash of the text: trailing text either breaks the array or shifts the hash.
+    Repeated keys in an object are valid.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.isNotNull(), F.try_parse_json(c).isNotNull())
+    mark = F.xxhash64(c).cast("string")
+    items = F.from_json(F.concat(F.lit("["), c, F.lit(","), mark, F.lit("]")), "array<string>", STRICT_JSON)
+    return F.when(c.isNotNull(), F.coalesce((F.size(items) == 2) & (F.get(items, F.lit(1)) == mark), F.lit(False)))
 
 
 def json_scalar(col, path: str) -> Column:
     """Scalar text at a JSON path; NULL for objects, arrays, missing paths or bad JSON."""
     c = F.col(col) if isinstance(col, str) else col
-    v = F.try_parse_json(c)
-    kind = F.schema_of_variant(F.variant_get(v, path, "variant"))
-    scalar = ~(kind.startswith("OBJECT") | kind.startswith("ARRAY"))
-    return F.when(scalar, F.try_variant_get(v, path, "string"))
+    text = F.get_json_object(c, path)
+    # Text that opens with a bracket is an object, an array, or a string that looks like one.
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(c), path, "variant"))
+    scalar = ~text.rlike(r"^[\[{]") | (kind == "STRING")
+    return F.when(scalar & json_valid(c), text)
 
 
 def traffic_channels_ok(df_topup="topup_channel_id", df_payment="payment_channel_id") -> Column:

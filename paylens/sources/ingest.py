@@ -1,10 +1,10 @@
 """Loading raw feeds into clean, partitioned tables, and keyed top-up merges.
 
-Raw files are read with the declared schema, so a file whose column types
-differ fails the load instead of loading wrong values.  Loads write with
-dynamic partition overwrite through Spark's commit protocol: a load replaces
-exactly the partitions it produces and nothing else, and a failed or
-repeated load never leaves a row twice.
+Raw files are read with the declared schema, so a file that lacks a column or
+holds other types fails the load instead of loading wrong values.  Loads merge
+into the stored table by order_id: orders of earlier files stay, a newer
+version of an order replaces the stored one even when it belongs to another
+partition, and a repeated load changes nothing.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ def ingest_sales_orders(spark: SparkSession, raw_dir: str, output: str | None =
     """Load sales_order into a clean table partitioned by local completion month.
 
     Rows with a NULL order_id or merchant_id go to the quarantine folder;
-    the rest keep their stored values, once per order_id, with local
-    complete_date and payment_date added.
+    the rest keep their stored values, once per order_id (the latest
+    update_time wins), with local complete_date and payment_date added.
     """
     path = table_location(spark, "sales_order_clean", output, source=raw_dir)
     bad_path = quarantine or path + "_quarantine"
@@ -43,14 +43,12 @@ def ingest_sales_orders(spark: SparkSession, raw_dir: str, output: str | None =
     rejected = F.col("order_id").isNull() | F.col("merchant_id").isNull()
     (raw.filter(rejected).withColumn("source", F.lit(_source_tag(raw_dir)))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source").parquet(bad_path))
-    clean = (raw.filter(~rejected).dropDuplicates(["order_id"])
+    clean = (raw.filter(~rejected)
              .withColumn("complete_date", epoch_day("complete_time"))
              .withColumn("payment_date", epoch_day("payment_time"))
              .withColumn("complete_month", F.trunc("complete_date", "month")))
-    # Rebalance on the partition column: adaptive execution sizes the write
-    # tasks per month, so each writes few, large files.
-    (clean.hint("rebalance", "complete_month").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("complete_month").parquet(path))
+    merge_latest(clean, path, ["order_id"], [F.col("update_time"), F.col("complete_time"), F.col("payment_time")],
+                 "complete_month", moves=True)
     return path
 
 
@@ -67,17 +65,17 @@ def ingest_wallet_orders(spark: SparkSession, raw_dir: str, output: str | None =
     """Load wallet_order into a clean table partitioned by local valid date.
 
     Adds the local dates, whether extra_data is valid JSON, and the partner
-    reference parsed from it; invalid JSON rows are kept.
+    reference parsed from it; invalid JSON rows are kept.  Of several versions
+    of an order the latest payment time wins.
     """
     path = table_location(spark, "wallet_order_clean", output, source=raw_dir)
     raw = read_table(spark, raw_dir, "wallet_order")
-    clean = (raw.dropDuplicates(["order_id"])
-             .withColumn("valid_date", epoch_day("valid_time"))
+    clean = (raw.withColumn("valid_date", epoch_day("valid_time"))
              .withColumn("payment_date", epoch_day("payment_valid_time"))
              .withColumn("extra_valid", json_valid("extra_data"))
              .withColumn("partner_reference_mct", json_scalar("extra_data", PARTNER_PATH)))
-    (clean.hint("rebalance", "valid_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("valid_date").parquet(path))
+    merge_latest(clean, path, ["order_id"], [F.col("payment_valid_time"), F.col("valid_time"), F.col("status")],
+                 "valid_date", moves=True)
     return path
 
 

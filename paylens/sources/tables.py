@@ -1,8 +1,9 @@
 """Declared schemas of the source tables and a lazy table bundle.
 
 Each table is one Parquet dataset named ``<name>.parquet`` under a base folder
-(a file or a folder of part files).  Reading with the declared schema means a
-file with different column types fails at scan time instead of producing
+(a file or a folder of part files).  A table that lacks a declared column is
+refused, and reading with the declared schema means a file with different
+column types fails at scan time instead of producing
 silently wrong numbers, and lets Catalyst prune columns and push filters.
 """
 
@@ -65,7 +66,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str, location: str | No
     if location and location.startswith("catalog:"):
         wanted = [c.split()[0] for c in SCHEMAS[name].split(", ")]
         return spark.table(location[len("catalog:"):]).select(*wanted)
-    return spark.read.schema(SCHEMAS[name]).parquet(location or table_path(base_dir, name))
+    path = location or table_path(base_dir, name)
+    # With a given schema Spark fills absent columns with NULL, so they are looked for first.
+    missing = {c.split()[0] for c in SCHEMAS[name].split(", ")} - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 class Tables:

@@ -1,12 +1,15 @@
-"""Keyed upserts into partitioned Parquet tables from streaming micro-batches.
+"""Keyed upserts into partitioned Parquet tables.
 
 A streaming aggregation in update mode emits, per micro-batch, the full new
-value of every key it changed.  ``upsert_partitions`` merges those rows into
-the stored table: it reads only the partitions the batch touches, replaces
-the changed keys, materialises the result through a reliable checkpoint (the
-write must not read the files it overwrites), and rewrites exactly those
-partitions with dynamic partition overwrite.  Because the rows carry absolute
-values, replaying a micro-batch after a failure writes the same files again.
+value of every key it changed; loads bring new versions of stored rows.  Both
+merge into the stored table by reading only the partitions they touch.
+
+The merged partitions are first written whole to a staging folder beside the
+table and only then put in place.  Spark deletes a partition before it moves
+the new files in, so a stop in between leaves that partition empty; the next
+merge finds the complete staging folder and puts it in place again before it
+reads the table.  Rows carry absolute values, so repeating a merge changes
+nothing.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.session import ensure_checkpoint_dir, shared_root
+from paylens.session import shared_root
 
 # Number of hash buckets of the key used as the partition column of
 # key-value tables (first purchases, first top-ups, per-order state).
@@ -34,24 +37,72 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def upsert_partitions(batch: DataFrame, path: str, keys: list[str], partition_col: str,
-                      schema: str | None = None) -> None:
-    """Replace the rows of ``keys`` present in batch inside the partitions it touches."""
+def _staging(path: str) -> str:
+    return path.rstrip("/") + "_staged"
+
+
+def _overwrite(rows: DataFrame, path: str, partition_col: str) -> None:
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
+
+
+def finish_stopped_merge(spark: SparkSession, path: str, partition_col: str, schema) -> None:
+    """Put the partitions of an earlier, stopped merge in place, if it had staged all of them."""
+    if path_exists(spark, _staging(path) + "/_SUCCESS"):
+        _overwrite(spark.read.schema(schema).parquet(_staging(path)), path, partition_col)
+
+
+def _in_partitions(partition_col: str, values: list) -> Column:
+    known = F.col(partition_col).isin([v for v in values if v is not None])
+    return F.coalesce(known, F.lit(False)) | (F.col(partition_col).isNull() if None in values else F.lit(False))
+
+
+def _merge(batch: DataFrame, path: str, keys: list[str], partition_col: str, combine, moves: bool) -> None:
+    """Write combine(stored rows of the touched partitions, batch) over those partitions.
+
+    With ``moves`` a key may come back in another partition, so the partitions
+    that hold the batch's keys now are touched as well.
+    """
     spark = batch.sparkSession
-    ensure_checkpoint_dir(spark)
-    batch = batch.checkpoint()
-    # The touched partition values: one per day or bucket, a bounded list.
-    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-    if not touched:
+    if not path_exists(spark, path):
+        _overwrite(combine(None, batch).hint("rebalance", partition_col), path, partition_col)
         return
-    merged = batch
-    if path_exists(spark, path):
-        reader = spark.read.schema(schema) if schema else spark.read
-        current = reader.parquet(path).filter(F.col(partition_col).isin(touched))
-        kept = current.join(batch.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(batch.select(*current.columns)).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    finish_stopped_merge(spark, path, partition_col, batch.schema)
+    stored = spark.read.schema(batch.schema).parquet(path)
+    batch = batch.persist()
+    try:
+        places = batch.select(partition_col)
+        if moves:
+            places = places.union(stored.join(batch.select(*keys), keys, "left_semi").select(partition_col))
+        # The touched partition values: one per month, day or bucket, a bounded list.
+        touched = [r[0] for r in places.distinct().collect()]
+        if not touched:
+            return
+        merged = combine(stored.filter(_in_partitions(partition_col, touched)), batch)
+        (merged.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(partition_col).parquet(_staging(path)))
+    finally:
+        batch.unpersist()
+    staged = spark.read.schema(batch.schema).parquet(_staging(path))
+    _overwrite(staged, path, partition_col)
+    if moves:
+        filled = {r[0] for r in staged.select(partition_col).distinct().collect()}
+        empty = spark.createDataFrame([], batch.drop(partition_col).schema)
+        for value in set(touched) - filled:
+            name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+            empty.write.mode("overwrite").parquet(f"{path}/{partition_col}={name}")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_staging(path))
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def upsert_partitions(batch: DataFrame, path: str, keys: list[str], partition_col: str) -> None:
+    """Replace the rows of ``keys`` present in batch inside the partitions it touches."""
+    def combine(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+        if stored is None:
+            return new
+        return stored.join(new.select(*keys), keys, "left_anti").select(*new.columns).unionByName(new)
+
+    _merge(batch, path, keys, partition_col, combine, moves=False)
 
 
 def stream_location(spark: SparkSession, job: str, source_dir: str, output: str | None = None) -> tuple[str, str]:
@@ -65,30 +116,21 @@ def stream_location(spark: SparkSession, job: str, source_dir: str, output: str
 
 
 def merge_latest(batch: DataFrame, path: str, keys: list[str], version: list[Column],
-                 partition_col: str, schema: str | None = None) -> None:
+                 partition_col: str, moves: bool = False) -> None:
     """Merge a batch of row versions into the table, keeping the newest version per key.
 
     ``version`` orders versions (greater wins); an older or equal version in a
     later batch never replaces the stored one, so batches may arrive in any
     order and applying a batch twice changes nothing.  Only the partitions the
-    batch touches are read and rewritten.
+    batch touches are read and rewritten.  Set ``moves`` when a newer version
+    can belong to another partition: its older copy then leaves the old one.
+    If a load stops, repeat it: that also clears copies left in old partitions.
     """
-    spark = batch.sparkSession
-    ensure_checkpoint_dir(spark)
     cols = batch.columns
     rank = F.struct(*[v.alias(f"_v{i}") for i, v in enumerate(version)], *[F.col(c) for c in cols])
 
-    def newest(df: DataFrame) -> DataFrame:
-        return df.groupBy(*keys).agg(F.max(rank).alias("_w")).select(*[F.col(f"_w.{c}").alias(c) for c in cols])
+    def newest(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+        rows = new if stored is None else stored.select(*cols).unionByName(new)
+        return rows.groupBy(*keys).agg(F.max(rank).alias("_w")).select(*[F.col(f"_w.{c}").alias(c) for c in cols])
 
-    batch = newest(batch).checkpoint()
-    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-    if not touched:
-        return
-    merged = batch
-    if path_exists(spark, path):
-        reader = spark.read.schema(schema) if schema else spark.read
-        current = reader.parquet(path).filter(F.col(partition_col).isin(touched)).select(*cols)
-        merged = newest(current.unionByName(batch)).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    _merge(batch, path, keys, partition_col, newest, moves)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same, data_dir, duck
+from paylens.operators.wallet import json_scalar, json_valid
 from paylens.plans import wallet_kpis as W
 from paylens.sources.tables import Tables
 
@@ -89,3 +90,17 @@ def test_daily_registrations_count_first_day_once(spark):
     out = W.daily_registrations(regs, dt.date(2020, 10, 5), dt.date(2020, 10, 7))
     got = {r.reg_date: r.new_user for r in out.collect()}
     assert got == {dt.date(2020, 10, 5): 1, dt.date(2020, 10, 6): 1, dt.date(2020, 10, 7): 0}
+
+
+def test_json_check_reads_the_whole_text(spark):
+    # Made-up extra data, valid and broken.
+    path = "$.a"
+    cases = {
+        '{"a":1}': (True, "1"), '{"a":1} x': (False, None), '{"a":1,"a":2}': (True, "1"), "": (False, None),
+        '{"a":': (False, None), '{"a":1},{"a":2}': (False, None), "1],[2": (False, None), "{'a':1}": (False, None),
+        '{"a":{"b":1}}': (True, None), '{"a":"{b}"}': (True, "{b}"), '{"a":[1]}': (True, None), ' {"a":"x"} ': (True, "x"),
+        '{"a":null}': (True, None), "null": (True, None), '{"a":NaN}': (False, None), None: (None, None),
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "extra_data STRING")
+    got = {r[0]: (r[1], r[2]) for r in df.select("extra_data", json_valid(), json_scalar("extra_data", path)).collect()}
+    assert got == cases

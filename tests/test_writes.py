@@ -12,6 +12,7 @@ from paylens.plans import ledger as L
 from paylens.plans import merchant_kpis as K
 from paylens.sources import ingest as I
 from paylens.sources.tables import SCHEMAS, Tables
+from paylens.streaming import upsert as U
 
 # Made-up merchant orders: a repeated row, a NULL order_id and a NULL completion time.
 ORDERS = [
@@ -131,3 +132,52 @@ def test_payout_history_equals_monthly_ledgers(spark):
     hist = sorted(tuple(r) for r in L.incentive_payout_history(t, "2020-09", "2020-10").collect())
     want = sorted(tuple(r) for m in ("2020-09", "2020-10") for r in L.incentive_ledger(t, m).collect())
     assert hist == want and hist
+
+
+def _order(order_id, update_time, complete_time, status="Completed"):
+    return (order_id, 1, status, "Telco", "Telco", "Viettel", "Airtime 10k", 1, 1, 0, 0,
+            1_601_510_400, update_time, 1_601_510_400, complete_time)
+
+
+def _load_orders(spark, folder, rows, out):
+    spark.createDataFrame(rows, SCHEMAS["sales_order"]).write.mode("overwrite").parquet(f"{folder}/sales_order.parquet")
+    I.ingest_sales_orders(spark, str(folder), output=out)
+    return sorted((r.order_id, r.status, str(r.complete_date)) for r in I.read_sales_orders(spark, out).collect())
+
+
+def test_later_order_files_add_to_the_table_and_orders_can_change_month(spark, tmp_path):
+    out, october, november = str(tmp_path / "clean"), 1_601_510_400, 1_604_188_800
+    first = [_order("a", october, october), _order("b", october, None, "Processing")]
+    _load_orders(spark, tmp_path / "one", first, out)
+    second = [_order("c", october, october), _order("b", november, november)]
+    want = [("a", "Completed", "2020-10-01"), ("b", "Completed", "2020-11-01"), ("c", "Completed", "2020-10-01")]
+    assert _load_orders(spark, tmp_path / "two", second, out) == want
+    assert _load_orders(spark, tmp_path / "two", second, out) == want
+    # The older file again: its version of b is not the newest.
+    assert _load_orders(spark, tmp_path / "one", first, out) == want
+
+
+def test_missing_column_is_refused(spark, tmp_path):
+    df = spark.createDataFrame(ORDERS[:1], SCHEMAS["sales_order"]).drop("complete_time")
+    df.write.parquet(f"{tmp_path}/raw/sales_order.parquet")
+    with pytest.raises(ValueError, match="complete_time"):
+        I.ingest_sales_orders(spark, str(tmp_path / "raw"), output=str(tmp_path / "clean"))
+
+
+def test_merge_stopped_while_replacing_a_partition_loses_nothing(spark, tmp_path, monkeypatch):
+    path, schema = str(tmp_path / "t"), "k INT, v INT, bucket INT"
+    U.upsert_partitions(spark.createDataFrame([(1, 1, 0), (2, 1, 0), (3, 1, 1)], schema), path, ["k"], "bucket")
+    write = U._overwrite
+
+    def stop(rows, target, column):
+        # What a stop between Spark's delete and its move leaves: the partition without files.
+        spark.createDataFrame([], "k INT, v INT").write.mode("overwrite").parquet(f"{target}/{column}=0")
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(U, "_overwrite", stop)
+    with pytest.raises(RuntimeError):
+        U.upsert_partitions(spark.createDataFrame([(1, 2, 0)], schema), path, ["k"], "bucket")
+    monkeypatch.setattr(U, "_overwrite", write)
+    U.upsert_partitions(spark.createDataFrame([(3, 3, 1)], schema), path, ["k"], "bucket")
+    assert sorted(tuple(r) for r in spark.read.parquet(path).select("k", "v").collect()) == [(1, 2), (2, 1), (3, 3)]
+    assert not os.path.exists(path + "_staged")
