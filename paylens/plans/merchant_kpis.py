@@ -134,7 +134,8 @@ def rolling_active_merchants(t, start=DEFAULT_START, end=DEFAULT_END) -> DataFra
     s, e = as_date(start), as_date(end)
     ev = (t.sales_order.filter((F.col("status") == rules.COMPLETED) & (F.col("carrier_name") != rules.VI_VIET)
                                & in_local_days("payment_time", s - dt.timedelta(days=29), e))
-          .select("merchant_id", epoch_day("payment_time").alias("day"))
+          # One row per merchant and day before the join, so a busy merchant stays small in it.
+          .select("merchant_id", epoch_day("payment_time").alias("day")).distinct()
           .join(_active_network(t.merchant, exclude_chains=True).select("merchant_id"), "merchant_id", "left_semi"))
     out = rolling_distinct(ev, "merchant_id", "day", s, e, (1, 7, 30), ["a1_w_txn", "a7_w_txn", "a30_w_txn"])
     return out.withColumnRenamed("d", "valid_date")

@@ -187,7 +187,8 @@ def current_sales_branch(t, start: dt.date, end: dt.date) -> DataFrame:
     wide = segment_daily_wide(orders)
     ev = (t.sales_order.filter((F.col("status") == rules.COMPLETED) & (F.col("carrier_name") != rules.VI_VIET)
                                & in_local_days("payment_time", start, end))
-          .select("merchant_id", epoch_day("payment_time").alias("day"))
+          # One row per merchant and day before the join, so a busy merchant stays small in it.
+          .select("merchant_id", epoch_day("payment_time").alias("day")).distinct()
           .join(t.merchant.filter((F.col("merchant_source") == rules.NETWORK_SOURCE)
                                   & (F.col("m_type") != rules.CHAIN_STORE_TYPE))
                 .select(F.col("id").alias("merchant_id")), "merchant_id", "left_semi"))

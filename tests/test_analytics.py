@@ -1,5 +1,6 @@
 """Components, sketches, audit and the dormancy model."""
 
+import datetime as dt
 import math
 
 import pytest
@@ -89,3 +90,16 @@ def test_dormancy_model_beats_chance_on_held_out_month(spark):
     scores = M.merchant_dormancy_model(t)
     assert scores.count() == scores.select("merchant_id").distinct().count() > 0
     assert scores.filter((F.col("p_dormant") < 0) | (F.col("p_dormant") > 1)).count() == 0
+
+
+def test_dormancy_history_starts_with_the_data(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    # Made-up creation times: one merchant of June 2019, one without any.
+    old, unknown = [r.id for r in t.merchant.filter("merchant_source = 60000").orderBy("id").limit(2).collect()]
+    t = t.with_table("merchant", t.merchant.withColumn("create_time", F.expr(
+        f"CASE id WHEN {old} THEN 1560000000 WHEN {unknown} THEN NULL ELSE create_time END")))
+    first = M.merchant_month_scorecard(t).agg(F.min("month")).first()[0]
+    rows = M.dormancy_features(t).filter(F.col("merchant_id") == old).orderBy("month").collect()
+    assert rows[0].month == max(first, dt.date(2019, 6, 1))
+    assert all(r.tenure_months == (r.month.year - 2019) * 12 + r.month.month - 6 for r in rows)
+    assert M.dormancy_features(t).filter(F.col("merchant_id") == unknown).count() > 0

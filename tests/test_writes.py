@@ -181,3 +181,39 @@ def test_merge_stopped_while_replacing_a_partition_loses_nothing(spark, tmp_path
     U.upsert_partitions(spark.createDataFrame([(3, 3, 1)], schema), path, ["k"], "bucket")
     assert sorted(tuple(r) for r in spark.read.parquet(path).select("k", "v").collect()) == [(1, 2), (2, 1), (3, 3)]
     assert not os.path.exists(path + "_staged")
+
+
+def test_backfill_stopped_halfway_keeps_its_days_and_sees_late_orders(spark, tmp_path, monkeypatch):
+    october = 1_601_510_400
+    merchant = [(1, "m", None, None, None, 60000, 1, 1, october)]
+    spark.createDataFrame(merchant, SCHEMAS["merchant"]).write.parquet(f"{tmp_path}/merchant.parquet")
+
+    def orders(*rows):
+        spark.createDataFrame(rows, SCHEMAS["sales_order"]).write.mode("overwrite").parquet(f"{tmp_path}/sales_order.parquet")
+
+    def run():
+        B.backfill_daily_segments(spark, str(tmp_path), "2020-10-01", "2020-10-04", output=out, chunk_days=2)
+
+    orders(_order("a", october, october))
+    out, compute, seen = str(tmp_path / "seg"), B.daily_segment_metrics, []
+
+    def until_third_day(t, day_range):
+        seen.append(day_range[0].day)
+        if day_range[0].day == 3 and seen.count(3) == 1:
+            raise RuntimeError("stopped")
+        return compute(t, day_range=day_range)
+
+    monkeypatch.setattr(B, "daily_segment_metrics", until_third_day)
+    with pytest.raises(RuntimeError):
+        run()
+    run()
+    run()
+    assert seen == [1, 3, 3]
+    assert len(B.written_days(spark, out)) == 4   # days without orders are finished too
+    late = list(_order("b", october, october))
+    late[13] += 86_400
+    orders(tuple(late))
+    run()
+    want = sorted(tuple(r) for r in compute(Tables(spark, str(tmp_path))).collect())
+    got = sorted(tuple(r) for r in B.read_daily_segments(spark, out).select("valid_date", "segment", "txn", "gtv").collect())
+    assert got == want and {r[0].day for r in got} == {2}
