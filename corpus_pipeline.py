@@ -23,8 +23,8 @@ from paylens.session import shared_root
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below the limit."""
-    labels = spark.read.parquet(f"{base_dir}/labels.parquet").select("doc_id", "toxic")
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    labels = spark.read.parquet(f"{base_dir}/labels.parquet")
+    model = fit_toxicity(docs, labels)
     toxic = score_toxicity(docs, model, with_spans=False).filter(F.col("score") >= REJECT)
     return without(docs, toxic)
 

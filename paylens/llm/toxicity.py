@@ -172,16 +172,21 @@ def mark_tokens(features: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np
     return marked & toxic[text]
 
 
-def fit_toxicity(labelled: DataFrame, rounds: int = 50) -> ToxicityModel:
-    """Fit on rows (doc_id, text, toxic); rows without label are left out."""
-    rows = labelled.filter("toxic IS NOT NULL")
-    sizes = {r.toxic: r.n for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+def fit_toxicity(docs: DataFrame, labels: DataFrame, rounds: int = 50) -> ToxicityModel:
+    """Fit on the texts of docs whose doc_id is labelled (doc_id, toxic); rows without label are left out.
+
+    The sample is drawn among the labels, so only its texts leave their place.
+    """
+    known = (labels.filter("toxic IS NOT NULL").select("doc_id", "toxic").distinct()
+             .join(docs.select("doc_id"), "doc_id", "left_semi"))
+    sizes = {r.toxic: r.n for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     model = ToxicityModel()
     if set(sizes) != {0, 1}:
         return model
     share = F.when(F.col("toxic") == 1, SAMPLE_PER_CLASS / sizes[1]).otherwise(SAMPLE_PER_CLASS / sizes[0])
-    sample = rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000 < share).select(
-        "doc_id", "text", "toxic").toPandas().sort_values("doc_id")
+    drawn = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000 < share)
+    # About SAMPLE_PER_CLASS ids of each class, whatever the size of the tables.
+    sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").toPandas().sort_values("doc_id")
     toxic = sample["toxic"].to_numpy() == 1
     texts = [t or "" for t in sample["text"]]
     del sample
@@ -252,15 +257,14 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, text, toxic) of the documents that a model may learn from."""
-    known = labels.filter("toxic IS NOT NULL").select("doc_id", "toxic").filter(~is_held_out())
-    return docs.select("doc_id", "text").join(known, "doc_id")
+def learnable_labels(labels: DataFrame) -> DataFrame:
+    """The labels that a model may learn from."""
+    return labels.filter(~is_held_out())
 
 
 def toxicity_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every document with a model that never saw the held-out third."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
-    model = fit_toxicity(labelled_documents(docs, spark.read.parquet(f"{base_dir}/labels.parquet")))
+    model = fit_toxicity(docs, learnable_labels(spark.read.parquet(f"{base_dir}/labels.parquet")))
     return score_toxicity(docs, model, with_spans=False).select(
         "doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= REJECT).cast("int").alias("predicted"))

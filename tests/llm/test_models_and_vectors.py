@@ -70,7 +70,7 @@ def test_toxic_words_are_found_in_unseen_texts(spark, odd_docs):
             text.insert(int(rng.integers(30)), str(rng.choice(["grobnik", "snarfo"])))
         rows.append((i, "É " + " ".join(text) + ".", int(i % 4 == 0)))
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = fit_toxicity(docs.filter("doc_id < 300"))
+    model = fit_toxicity(docs.select("doc_id", "text").filter("doc_id < 300"), docs.select("doc_id", "toxic"))
     for r in score_toxicity(docs.filter("doc_id >= 300"), model).collect():
         text, toxic = rows[r.doc_id][1:]
         assert (r.score >= 0.7) == bool(toxic)
