@@ -19,7 +19,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.session import shared_root
+from paylens.session import ensure_checkpoint_dir, shared_root
 
 # Number of hash buckets of the key used as the partition column of
 # key-value tables (first purchases, first top-ups, per-order state).
@@ -65,24 +65,22 @@ def _merge(batch: DataFrame, path: str, keys: list[str], partition_col: str, com
     """
     spark = batch.sparkSession
     if not path_exists(spark, path):
+        if batch.isEmpty():
+            return
         _overwrite(combine(None, batch).hint("rebalance", partition_col), path, partition_col)
         return
     finish_stopped_merge(spark, path, partition_col, batch.schema)
     stored = spark.read.schema(batch.schema).parquet(path)
-    batch = batch.persist()
-    try:
-        places = batch.select(partition_col)
-        if moves:
-            places = places.union(stored.join(batch.select(*keys), keys, "left_semi").select(partition_col))
-        # The touched partition values: one per month, day or bucket, a bounded list.
-        touched = [r[0] for r in places.distinct().collect()]
-        if not touched:
-            return
-        merged = combine(stored.filter(_in_partitions(partition_col, touched)), batch)
-        (merged.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy(partition_col).parquet(_staging(path)))
-    finally:
-        batch.unpersist()
+    places = batch.select(partition_col)
+    if moves:
+        places = places.union(stored.join(batch.select(*keys), keys, "left_semi").select(partition_col))
+    # The touched partition values: one per month, day or bucket, a bounded list.
+    touched = [r[0] for r in places.distinct().collect()]
+    if not touched:
+        return
+    merged = combine(stored.filter(_in_partitions(partition_col, touched)), batch)
+    (merged.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(partition_col).parquet(_staging(path)))
     staged = spark.read.schema(batch.schema).parquet(_staging(path))
     _overwrite(staged, path, partition_col)
     if moves:
@@ -102,7 +100,9 @@ def upsert_partitions(batch: DataFrame, path: str, keys: list[str], partition_co
             return new
         return stored.join(new.select(*keys), keys, "left_anti").select(*new.columns).unionByName(new)
 
-    _merge(batch, path, keys, partition_col, combine, moves=False)
+    # A micro-batch of a stateful query is computed once; the merge reads its written copy.
+    ensure_checkpoint_dir(batch.sparkSession)
+    _merge(batch.checkpoint(), path, keys, partition_col, combine, moves=False)
 
 
 def stream_location(spark: SparkSession, job: str, source_dir: str, output: str | None = None) -> tuple[str, str]:
