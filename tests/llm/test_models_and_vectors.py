@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from odd_documents import no_docs, odd_docs
 from paylens.llm.html_text import extract_pages, main_text
 from paylens.llm.language_id import fit_languages, identify_languages
 from paylens.llm.toxicity import fit_toxicity, score_toxicity

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from odd_documents import no_docs, odd_docs
 from paylens.llm.bpe import encode_documents, token_digests, tokenizer_path
 from paylens.llm.licenses import scan_licenses
 from paylens.llm.line_dedup import DEDUPLICATED_LINES_SQL, LineRuns, deduplicate_lines, line_hashes
