@@ -2,10 +2,12 @@
 
 Implements the alternating large-star / small-star contraction of Kiveris et
 al. ("Connected Components in MapReduce and Beyond", SoCC 2014).  Every step
-is a per-node min aggregate joined back to the edges, so a hub node is a
-partial aggregate plus a skewed join that adaptive execution splits; no node's
+is a per-node min aggregate joined back to the edges.  The minima are
+checkpointed before that join: it then has two exchanges of its own, so
+adaptive execution can split a hub node's edges over many tasks, which it
+can't do where the join reuses the aggregate's partitioning.  No node's
 neighbourhood is ever collected into one row.  The loop converges in
-O(log^2 n) rounds; each round's edges are checkpointed to the cluster's
+O(log^2 n) rounds; each step's edges are checkpointed to the cluster's
 checkpoint folder to keep the lineage short and survive executor loss.
 
 At convergence every edge (u, v) has u > v and v is the smallest node of the
@@ -25,7 +27,7 @@ MAX_ROUNDS = 64
 def _large_star(e: DataFrame) -> DataFrame:
     """Connect every larger neighbour of u to the minimum of u's closed neighbourhood."""
     both = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
     return (both.filter(F.col("v") > F.col("u")).join(m, "u")
             .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
 
@@ -34,10 +36,8 @@ def _small_star(e: DataFrame) -> DataFrame:
     """Point u and its smaller neighbours at the minimum of those neighbours."""
     oriented = e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).filter(
         F.col("u") != F.col("v"))
-    m = oriented.groupBy("u").agg(F.min("v").alias("m"))
-    j = oriented.join(m, "u")
-    out = (j.select(F.col("v").alias("u"), F.col("m").alias("v"))
-           .unionByName(j.select("u", F.col("m").alias("v"))))
+    m = oriented.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
+    out = oriented.join(m, "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
     return out.filter(F.col("u") != F.col("v")).distinct()
 
 
@@ -57,7 +57,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     e = (edges.select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v"))
          .filter(F.col("u") != F.col("v")).distinct().checkpoint())
     for _ in range(MAX_ROUNDS):
-        e = _small_star(_large_star(e)).checkpoint()
+        e = _small_star(_large_star(e).checkpoint()).checkpoint()
         if _settled(e):
             break
     else:

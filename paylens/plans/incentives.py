@@ -312,14 +312,15 @@ def funded_sales_monthly(t, as_of=rules.DEFAULT_AS_OF,
     cutoff = local_midnight_epoch(as_date(link_cutoff))
     early_linkers = (t.bank_account.groupBy("user_id").agg(F.min("create_time").alias("first_link"))
                      .filter(F.col("first_link") < cutoff).select(F.col("user_id").alias("uid")))
-    giro_rows = (t.topup_txn.filter((F.col("type") == rules.TOPUP_TYPE) & (F.col("status") == rules.TOPUP_SUCCESS)
+    gmonth = F.trunc(ntz_shift_hours("create_time", rules.TOPUP_CLOCK_SHIFT_H).cast("date"), "month")
+    # Summed per payer and credited user before the payers are checked, so a busy payer stays small in the join.
+    giro_sums = (t.topup_txn.filter((F.col("type") == rules.TOPUP_TYPE) & (F.col("status") == rules.TOPUP_SUCCESS)
                                     & (F.col("topup_channel") == rules.GIRO_CHANNEL))
-                 .select("uid", "to_uid", "amount", "create_time")
+                 .groupBy("uid", "to_uid").agg(*[
+                     F.sum(F.when(gmonth == F.lit(mm), F.col("amount")).otherwise(0)).alias(f"g{i}")
+                     for i, mm in enumerate(months)])
                  .join(early_linkers, "uid", "left_semi"))
-    gmonth = F.trunc(ntz_shift_hours("create_time", rules.TOPUP_CLOCK_SHIFT_H).cast("date"), "month")
-    per_user = giro_rows.groupBy("to_uid").agg(*[
-        F.sum(F.when(gmonth == F.lit(mm), F.col("amount")).otherwise(0)).alias(f"g{i}")
-        for i, mm in enumerate(months)])
+    per_user = giro_sums.groupBy("to_uid").agg(*[F.sum(f"g{i}").alias(f"g{i}") for i in range(3)])
     owner_map = (t.merchant_user.filter(F.col("role") == rules.OWNER_ROLE)
                  .select(F.col("uid").alias("to_uid"), "merchant_id"))
     giro = (per_user.join(owner_map, "to_uid").groupBy("merchant_id")

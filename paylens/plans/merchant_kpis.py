@@ -181,11 +181,12 @@ def topup_channel_mix(t, day_range=None) -> DataFrame:
             .join(users, "uid", "left_semi"))
     ok = F.col("status") == rules.TOPUP_SUCCESS
     allc = ok & F.col("type").isin(rules.TOPUP_TYPE, rules.CASH_COLLECTION_TYPE)
+    # txn_id is unique, so plain counts are the numbers of distinct transactions.
     aggs = [usd(F.sum(F.when(allc, F.col("amount")))).alias("topup_gtv"),
-            F.count_distinct(F.when(allc, F.col("txn_id"))).alias("topup_txn")]
+            F.count(F.when(allc, F.col("txn_id"))).alias("topup_txn")]
     channels = topup_channels()
     aggs += [usd(F.sum(F.when(ok & c, F.col("amount")))).alias(f"channel_gtv_{n}") for n, c in channels.items()]
-    aggs += [F.count_distinct(F.when(ok & c, F.col("txn_id"))).alias(f"channel_txn_{n}") for n, c in channels.items()]
+    aggs += [F.count(F.when(ok & c, F.col("txn_id"))).alias(f"channel_txn_{n}") for n, c in channels.items()]
     return rows.groupBy("valid_date").agg(*aggs)
 
 
