@@ -1,13 +1,18 @@
 """Receipt-printer rebate: anchors, period revenue, streak flags, terms and payout.
 
 A merchant's first completed printer order of the last eight months is its
-anchor; the delivery time T starts five periods of about 30 days.  Period
-sums are conditional aggregates over the merchant's orders joined to its one
-anchor row, so the fact table is read once for all five periods.
+anchor; the delivery time T starts five periods of about 30 days.  Anchors are
+written once for all steps of a report.  Period sums are conditional aggregates
+over the orders of printer buyers, paid between the first delivery and the last
+period's end; other orders are left out before de-duplication.
+
+``corrected=True`` uses contiguous 30-day periods in place of the published ones.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +23,7 @@ from paylens.functions.timecols import (
 from paylens.operators.merchants import bank_link_state
 from paylens.operators.orders import unique_orders
 from paylens.plans.common import job_of
+from paylens.session import ensure_checkpoint_dir
 
 # Periods as (first, last) whole days after delivery, both ends inclusive.
 PERIODS = [(0, 30), (31, 60), (61, 90), (91, 120), (121, 150)]
@@ -40,6 +46,21 @@ def first_printer_order(t, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
                     epoch_local_ts(F.col("o.update_time")).alias("first_printer_delivered_time")))
 
 
+def printer_buyers(t, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+    """``first_printer_order``, written to the checkpoint folder: one short row per buyer."""
+    ensure_checkpoint_dir(t.spark)
+    return first_printer_order(t, as_of).checkpoint()
+
+
+def _payment_range(anchors: DataFrame) -> Column:
+    """Payment times that can fall in any period of any anchor, as a range the scan can use."""
+    first, last = anchors.agg(F.min("T"), F.max("T")).first()
+    if first is None:
+        return F.lit(False)
+    lo, hi = (int((x - dt.datetime(1970, 1, 1)).total_seconds()) - rules.LOCAL_OFFSET_S for x in (first, last))
+    return F.col("payment_time").between(lo, hi + (PERIODS[-1][1] + 1) * 86_400)
+
+
 def _in_period(ts: Column, k: int, corrected: bool = False) -> Column:
     """Period k+1 after T: the published inclusive day bounds, or contiguous 30-day spans."""
     if corrected:
@@ -52,15 +73,19 @@ def _in_period(ts: Column, k: int, corrected: bool = False) -> Column:
     return ts.between(start, end)
 
 
-def printer_period_revenue(t, as_of=rules.DEFAULT_AS_OF, corrected: bool = False) -> DataFrame:
+def printer_period_revenue(t, as_of=rules.DEFAULT_AS_OF, corrected: bool = False,
+                           buyers: DataFrame | None = None) -> DataFrame:
     """Revenue and bank-link changes in the five periods after each printer delivery."""
-    anchors = (first_printer_order(t, as_of).filter(F.col("first_printer_delivered_time").isNotNull())
+    buyers = printer_buyers(t, as_of) if buyers is None else buyers
+    anchors = (buyers.filter(F.col("first_printer_delivered_time").isNotNull())
                .select("merchant_id", F.col("first_printer_order_id").alias("anchor"),
                        F.col("first_printer_delivered_time").alias("T")))
-    orders = unique_orders(
-        t.sales_order.filter((F.col("status") == rules.COMPLETED) & (F.col("carrier_name") != rules.VI_VIET))
-        .select("order_id", "merchant_id", "payment_time", "total_discount_price"))
-    o = orders.join(anchors, "merchant_id").filter(F.col("order_id") != F.col("anchor"))
+    # The join comes before de-duplication, so its tasks can be split where one buyer has very many orders.
+    o = unique_orders(
+        t.sales_order.filter((F.col("status") == rules.COMPLETED) & (F.col("carrier_name") != rules.VI_VIET)
+                             & _payment_range(anchors))
+        .select("order_id", "merchant_id", "payment_time", "total_discount_price")
+        .join(anchors, "merchant_id").filter(F.col("order_id") != F.col("anchor")).drop("anchor"))
     pay = epoch_local_ts("payment_time")
     rev = o.groupBy("merchant_id").agg(*[
         F.sum(F.when(_in_period(pay, k, corrected), F.col("total_discount_price"))).alias(f"r{k}") for k in range(5)])
@@ -87,10 +112,12 @@ def _passes(k: int) -> Column:
     return cond
 
 
-def printer_streak_flags(t, as_of=rules.DEFAULT_AS_OF, run_time=rules.DEFAULT_RUN_TIME) -> DataFrame:
+def printer_streak_flags(t, as_of=rules.DEFAULT_AS_OF, run_time=rules.DEFAULT_RUN_TIME, corrected: bool = False,
+                         buyers: DataFrame | None = None) -> DataFrame:
     """'Yes'/'No' per 30-day milestone: streak so far held and enough time elapsed."""
-    rev = printer_period_revenue(t, as_of)
-    anchors = first_printer_order(t, as_of).select("merchant_id", F.col("first_printer_delivered_time").alias("T"))
+    buyers = printer_buyers(t, as_of) if buyers is None else buyers
+    rev = printer_period_revenue(t, as_of, corrected, buyers)
+    anchors = buyers.select("merchant_id", F.col("first_printer_delivered_time").alias("T"))
     r = ntz_lit(run_time)
     elapsed = whole_days_between(F.col("T"), r)
     df = rev.join(anchors, "merchant_id").withColumn("elapsed", elapsed)
@@ -99,7 +126,7 @@ def printer_streak_flags(t, as_of=rules.DEFAULT_AS_OF, run_time=rules.DEFAULT_RU
         for k in range(1, 6)])
 
 
-def printer_cohort_terms(t, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+def printer_cohort_terms(t, as_of=rules.DEFAULT_AS_OF, buyers: DataFrame | None = None) -> DataFrame:
     """Printer buyers who are currently linked owners, with new-merchant status and terms.
 
     is_new compares the printer order month with the month of the adjusted
@@ -111,7 +138,7 @@ def printer_cohort_terms(t, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
              .select(F.col("user_id").alias("uid"), "first_link_time"))
     owners = t.merchant_user.filter(F.col("role") == rules.OWNER_ROLE).select("uid", "merchant_id")
     m = t.merchant.select(F.col("id").alias("merchant_id"), "city", "contact", F.col("create_time").alias("m_ct"))
-    anchors = first_printer_order(t, as_of)
+    anchors = first_printer_order(t, as_of) if buyers is None else buyers
     df = links.join(owners, "uid").join(anchors, "merchant_id").join(m, "merchant_id")
     mct = epoch_local_ts("m_ct", rules.UTC8_OFFSET_S)
     link = epoch_local_ts("first_link_time", rules.UTC8_OFFSET_S)
@@ -135,10 +162,12 @@ def printer_cohort_terms(t, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
                      max_p.cast("int").alias("max_p"), rate.cast("double").alias("percent_bonus"))
 
 
-def printer_rebate(t, as_of=rules.DEFAULT_AS_OF, run_time=rules.DEFAULT_RUN_TIME) -> DataFrame:
+def printer_rebate(t, as_of=rules.DEFAULT_AS_OF, run_time=rules.DEFAULT_RUN_TIME,
+                   corrected: bool = False) -> DataFrame:
     """Rebate eligibility of linked owners who bought a printer: terms plus five milestone flags."""
-    terms = printer_cohort_terms(t, as_of)
-    flags = printer_streak_flags(t, as_of, run_time)
+    buyers = printer_buyers(t, as_of)
+    terms = printer_cohort_terms(t, as_of, buyers)
+    flags = printer_streak_flags(t, as_of, run_time, corrected, buyers)
     out = terms.join(flags, "merchant_id", "left")
     return out.select(F.lit(as_date(as_of)).alias("rebate_date"), "merchant_id", "uid", "city", "contact",
                       "merchant_create_time", "adjusted_merchant_create_time", "first_GIRO_link_date",
@@ -153,7 +182,7 @@ PERIOD_PAY_BLUETOOTH = 200_000
 PERIOD_PAY_OTHER_FIRST = 320_000
 
 
-def printer_rebate_detail(t, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+def printer_rebate_detail(t, as_of=rules.DEFAULT_AS_OF, corrected: bool = False) -> DataFrame:
     """Audit view: per-period revenue, link changes and payout for each cohort owner.
 
     While periods 1..k all pass, a Bluetooth printer pays 200k in periods 1
@@ -161,8 +190,10 @@ def printer_rebate_detail(t, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
     another printer pays 320k in period 1 only.  Unknown new-merchant status
     pays nothing.  No elapsed-time test applies here.
     """
-    terms = printer_cohort_terms(t, as_of).select("merchant_id", "uid", "is_new", "special_area", "product_name")
-    rev = printer_period_revenue(t, as_of)
+    buyers = printer_buyers(t, as_of)
+    terms = printer_cohort_terms(t, as_of, buyers).select(
+        "merchant_id", "uid", "is_new", "special_area", "product_name")
+    rev = printer_period_revenue(t, as_of, corrected, buyers)
     df = terms.join(rev, "merchant_id", "left").fillna(0, [f"revenue_p{k}" for k in range(1, 6)]
                                                           + [f"count_p{k}" for k in range(1, 6)])
     bt = F.col("product_name") == rules.BLUETOOTH_PRINTER

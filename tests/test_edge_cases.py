@@ -9,6 +9,7 @@ from conftest import data_dir
 from paylens.plans import chain_store as C
 from paylens.plans import incentives as I
 from paylens.plans import merchant_kpis as K
+from paylens.plans import printer
 from paylens.sources.tables import SCHEMAS, Tables
 
 OCT1_LOCAL = 1_601_485_200          # 2020-10-01 00:00 at UTC+7
@@ -134,7 +135,7 @@ def test_chain_subtotals_equal_detail_rows(spark):
 
 def test_results_ignore_time_zone_and_partitioning(spark):
     t = Tables(spark, data_dir("odd"))
-    from paylens.plans import monthly_reports, printer, wallet_kpis
+    from paylens.plans import monthly_reports, wallet_kpis
     jobs = [K.merchant_daily_kpis, I.first_topup_bonus, I.funded_sales_bonus, I.reactivation_bonus,
             printer.printer_rebate, wallet_kpis.wallet_daily_kpis, C.chain_store_report,
             monthly_reports.merchant_month_scorecard]
@@ -265,3 +266,36 @@ def test_printer_revenue_edges_and_period_gap(spark):
     assert [flags[f"eli_{30 * k}"] for k in range(1, 6)] == ["No"] * 5
     fixed = P.printer_period_revenue(t, "2020-11-10", corrected=True).collect()[0]
     assert (fixed.revenue_p1, fixed.revenue_p2) == (2_000_000, 5_000_000)
+
+
+def test_printer_payouts_by_printer_area_and_age_of_the_merchant(spark):
+    june = OCT1_LOCAL - 122 * 86_400 + 3_600
+    may = june - 12 * 86_400
+    bluetooth, other = "Máy in Bluetooth", "Máy in nhiệt K80"
+    # merchant: printer, city, created and linked, revenue of the second period in VND, flags held, payouts
+    cases = {1: (bluetooth, "Hà Nội", june, 3_000_000, 5, [200_000] * 5),
+             2: (bluetooth, "Huế", june, 3_000_000, 5, [200_000, 200_000, 0, 0, 0]),
+             3: (bluetooth, "Hà Nội", may, 3_000_000, 5, [200_000, 200_000, 0, 0, 0]),
+             4: (other, "Hà Nội", june, 3_000_000, 5, [320_000, 0, 0, 0, 0]),
+             5: (bluetooth, "Hà Nội", june, 2_000_000, 1, [200_000, 0, 0, 0, 0])}
+    orders, merchants, links = [], [], []
+    for mid, (product, city, since, second, _, _) in cases.items():
+        orders.append((f"a{mid}", mid, "Completed", "Printer", None, "Printer", product, 10**11, 10**11, 0, 0,
+                       june, june, june, june))
+        for k, day in enumerate((5, 35, 65, 95, 125)):
+            amount = (second if k == 1 else 3_000_000) * 100_000
+            orders += [bill(f"b{mid}{k}", mid, june + day * 86_400, price=amount)] * 2  # a repeated row counts once
+        merchants.append((mid, f"Shop {mid}", "addr", city, "0900", 60000, 1, 1, since))
+        links.append((mid, mid + 1_000_000, 2, since))
+    t = made_up(spark, sales_order=orders, merchant=merchants, merchant_user=[owner(m) for m in cases],
+                bank_account=links)
+    rebate = {r.merchant_id: r for r in printer.printer_rebate(t).collect()}
+    detail = {r.merchant_id: r for r in printer.printer_rebate_detail(t).collect()}
+    assert rebate.keys() == detail.keys() == cases.keys()
+    for mid, (product, city, since, second, held, pays) in cases.items():
+        r, d = rebate[mid], detail[mid]
+        assert (r.is_new, r.special_area) == (since == june, city == "Hà Nội")
+        assert (r.price, r.percent_bonus) == ((1_000_000, 0.2) if product == bluetooth else (800_000, 0.0))
+        assert [r[f"eli_{30 * k}"] for k in range(1, 6)] == ["Yes"] * held + ["No"] * (5 - held)
+        assert [d[f"revenue_p{k}"] for k in range(1, 6)] == [3_000_000, second] + [3_000_000] * 3
+        assert [d[f"bonus_p{k}"] for k in range(1, 6)] == pays
