@@ -44,9 +44,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: that with the smallest doc_id."""
-    copies = link_documents(docs).filter(F.col("component_id") != F.col("doc_id"))
-    return without(docs, copies)
+    """One document of each near-duplicate group: that with the largest doc_id.
+
+    It is also the largest doc_id that keeps a line many documents shared, so the line's last copy stays with it.
+    """
+    links = link_documents(docs).select("doc_id", "component_id").checkpoint()
+    last = links.groupBy("component_id").agg(F.max("doc_id").alias("doc_id"))
+    return without(docs, links.join(last.select("doc_id"), "doc_id", "left_anti"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_near_duplicates, drop_repeated_lines
 from odd_documents import no_docs, odd_docs
 from paylens.llm.bpe import encode_documents, token_digests, tokenizer_path
 from paylens.llm.licenses import scan_licenses
@@ -109,6 +110,15 @@ def test_document_links_equal_brute_force(odd_docs, no_docs):
     assert link_documents(no_docs).count() == 0
 
 
+def test_a_common_line_outlives_near_copies_of_its_last_holder(spark):
+    shared = "This made-up line is shared by many documents"
+    own = [" ".join(f"w{i}x{j}" for j in range(60)) for i in range(6)]
+    rows = [(i, f"{text}\n{shared}") for i, text in enumerate(own)] + [(6, f"{own[2]} more\n{shared}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.char_length("text").cast("long"))
+    kept = drop_near_duplicates(spark, drop_repeated_lines(spark, docs, ""), "")
+    assert {r.doc_id: shared in r.text for r in kept.collect()} == {0: False, 1: False, 3: False, 4: False, 5: False, 6: True}
+
+
 def test_license_places_and_suppression(spark, odd_docs):
     docs = spark.createDataFrame([
         (1, "Under the MIT License. Again: under  the mit-license"), (2, "CC BY-NC-SA 4.0"),
