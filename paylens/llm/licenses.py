@@ -41,7 +41,7 @@ LICENSE = "licen[sc]e"
 FAMILIES: dict[str, list[tuple[str, str, int]]] = {
     "gpl": [
         ("agpl-{v}", "a ?gpl ?(?:v|version )?{v}", 2), ("lgpl-{v}", "l ?gpl ?(?:v|version )?{v}", 2),
-        ("gpl-{v}", "gpl ?(?:v|version )?{v}", 2), ("gpl", "gpl", 1),
+        ("gpl-{v}", "gpl ?(?:v|version )?{v}", 2), ("agpl", "agpl", 1), ("lgpl", "lgpl", 1), ("gpl", "gpl", 1),
     ],
     "general public": [
         ("agpl-{v}", "affero general public LICENSE (?:as published by the free software foundation )?(?:either )?(?:v|version ){v}", 2),
@@ -120,6 +120,8 @@ VERSIONS = {
     "cc": "1.0 2.0 2.5 3.0 4.0", "boost": "1", "artistic": "1 2", "open font": "1.0 1.1", "common development": "1.0 1.1",
 }
 KINDS = "nc nd sa nc-nd nc-sa"
+#: Keywords that also count within a word, as in "lgpl"; the others must begin one.
+WITHIN_WORDS = {"gpl"}
 
 
 def rules_of(keyword: str) -> list[Rule]:
@@ -148,7 +150,8 @@ def spaces(text: Column) -> Column:
 
 
 def keywords_in(words: Column) -> Column:
-    return F.array_compact(F.array(*(F.when(F.contains(words, F.lit(f" {k}")), F.lit(k)) for k in FAMILIES)))
+    return F.array_compact(F.array(*(
+        F.when(F.contains(words, F.lit(k if k in WITHIN_WORDS else f" {k}")), F.lit(k)) for k in FAMILIES)))
 
 
 def detections(words: Column, keywords: Column) -> Column:

@@ -129,3 +129,9 @@ def test_license_places_and_suppression(spark, odd_docs):
     assert out[3].labels == "lgpl-2.1" and out[3].first_word is None
     assert (out[4].n_words, out[4].labels, out[4].score) == (0, "", 0.0)
     assert scan_licenses(odd_docs).count() == odd_docs.count()
+
+
+def test_short_names_of_gnu_licenses(spark):
+    names = {"LGPL-2.1": "lgpl-2.1", "AGPLv3": "agpl-3", "LGPL": "lgpl", "AGPL": "agpl", "GPLv2": "gpl-2"}
+    docs = spark.createDataFrame(list(enumerate(names)), "doc_id long, text string")
+    assert [r.labels for r in scan_licenses(docs).orderBy("doc_id").collect()] == list(names.values())
