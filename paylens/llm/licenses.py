@@ -19,6 +19,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylens.llm.license_rules import CLAUSES, IDENTIFIERS, NAMES, lines_of
+
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 #: Phrases that always count, wherever their words stand one after another.
@@ -40,18 +42,19 @@ class Rule(NamedTuple):
 LICENSE = "licen[sc]e"
 FAMILIES: dict[str, list[tuple[str, str, int]]] = {
     "gpl": [
-        ("agpl-{v}", "a ?gpl ?(?:v|version )?{v}", 2), ("lgpl-{v}", "l ?gpl ?(?:v|version )?{v}", 2),
-        ("gpl-{v}", "gpl ?(?:v|version )?{v}", 2), ("agpl", "agpl", 1), ("lgpl", "lgpl", 1), ("gpl", "gpl", 1),
+        ("agpl-{v}", "a ?gpl ?(?:v ?|version )?{v}", 2), ("lgpl-{v}", "l ?gpl ?(?:v ?|version )?{v}", 2),
+        ("gpl-{v}", "gpl ?(?:v ?|version )?{v}", 2), ("agpl", "agpl", 1), ("lgpl", "lgpl", 1), ("gpl", "gpl", 1),
     ],
     "general public": [
-        ("agpl-{v}", "affero general public LICENSE (?:as published by the free software foundation )?(?:either )?(?:v|version ){v}", 2),
-        ("lgpl-{v}", "(?:lesser|library) general public LICENSE (?:as published by the free software foundation )?(?:either )?(?:v|version ){v}", 2),
-        ("gpl-{v}", "general public LICENSE (?:as published by the free software foundation )?(?:either )?(?:v|version ){v}", 2),
+        ("agpl-{v}", "affero general public LICENSE (?:as published by the free software foundation )?(?:either )?(?:v ?|version ){v}", 2),
+        ("lgpl-{v}", "(?:lesser|library) general public LICENSE (?:as published by the free software foundation )?(?:either )?(?:v ?|version ){v}", 2),
+        ("gpl-{v}", "general public LICENSE (?:as published by the free software foundation )?(?:either )?(?:v ?|version ){v}", 2),
         ("agpl", "affero general public LICENSE", 1), ("lgpl", "(?:lesser|library) general public LICENSE", 1),
         ("gpl", "general public LICENSE", 1),
     ],
     "apache": [
-        ("apache-{v}", "apache (?:software )?LICENSE (?:v|version )?{v}", 2), ("apache-{v}", "apache {v} LICENSE", 2),
+        ("apache-{v}", "apache (?:software )?LICENSE (?:v ?|version )?{v}", 2), ("apache-{v}", "apache (?:v ?|version )?{v} LICENSE", 2),
+        ("apache-2", "apache (?:v ?|version )?2 0(?! (?:[0-9]|server|web|http))", 2), ("apache-1.1", "LICENSE (?:identifier )?apache 1 1", 2),
         ("apache-{v}", "apache org LICENSEs LICENSE {v}", 2), ("apache", "apache (?:software )?LICENSE", 1),
     ],
     "mit": [
@@ -60,24 +63,23 @@ FAMILIES: dict[str, list[tuple[str, str, int]]] = {
     ],
     "permission is hereby granted": [
         ("mit", "permission is hereby granted free of charge to any person obtaining a copy", 2),
-        ("x11", "permission is hereby granted .{0,200}except as contained in this notice", 2),
     ],
+    "except as contained in this notice": [("x11", "except as contained in this notice the names? of", 2)],
     "permission to use": [
-        ("isc", "permission to use copy modify and or distribute this software for any purpose", 2),
+        ("isc", "permission to use copy modify and (?:or )?distribute this software for any purpose", 2),
         ("hpnd", "permission to use copy modify and distribute this software and its documentation", 2),
     ],
     "redistribution": [
         ("bsd", "redistribution and use in source and binary forms", 1),
-        ("bsd-{v}-clause", "redistribution and use .{0,40}bsd {v} clause", 2),
     ],
     "bsd": [
         ("bsd-{v}-clause", "bsd {v} clause", 2), ("bsd-{v}-clause", "{v} clause bsd", 2),
         ("bsd", "bsd (?:style )?LICENSE", 1),
     ],
-    "mozilla": [("mpl-{v}", "mozilla public LICENSE (?:v|version )?{v}", 2), ("mpl", "mozilla public LICENSE", 1)],
-    "mpl": [("mpl-{v}", "mpl ?(?:v|version )?{v}", 2)],
-    "eclipse": [("epl-{v}", "eclipse public LICENSE (?:v|version )?{v}", 2), ("epl", "eclipse public LICENSE", 1)],
-    "european union": [("eupl-{v}", "european union public licence (?:v|version )?{v}", 2),
+    "mozilla": [("mpl-{v}", "mozilla public LICENSE (?:v ?|version )?{v}", 2), ("mpl", "mozilla public LICENSE", 1)],
+    "mpl": [("mpl-{v}", "mpl ?(?:v ?|version )?{v}", 2)],
+    "eclipse": [("epl-{v}", "eclipse public LICENSE (?:v ?|version )?{v}", 2), ("epl", "eclipse public LICENSE", 1)],
+    "european union": [("eupl-{v}", "european union public licence (?:v ?|version )?{v}", 2),
                        ("eupl", "european union public licence", 1)],
     "cc": [
         ("cc-by-nc-nd-{v}", "cc by nc nd {v}", 4), ("cc-by-nc-sa-{v}", "cc by nc sa {v}", 4),
@@ -101,21 +103,23 @@ FAMILIES: dict[str, list[tuple[str, str, int]]] = {
     "unlicense": [("unlicense", "(?:the )?unlicense", 1)],
     "wtfpl": [("wtfpl", "wtfpl", 1)],
     "zlib": [("zlib", "zlib (?:libpng )?LICENSE", 1)],
-    "boost": [("bsl-{v}", "boost software LICENSE (?:v|version )?{v}", 2), ("bsl", "boost software LICENSE", 1)],
-    "artistic": [("artistic-{v}", "artistic LICENSE (?:v|version )?{v}", 2), ("artistic", "artistic LICENSE", 1)],
+    "boost": [("bsl-{v}", "boost software LICENSE (?:v ?|version )?{v}", 2), ("bsl", "boost software LICENSE", 1)],
+    "artistic": [("artistic-{v}", "artistic LICENSE (?:v ?|version )?{v}", 2), ("artistic", "artistic LICENSE", 1)],
     "python software": [("psf", "python software foundation LICENSE", 1)],
     "openssl": [("openssl", "openssl LICENSE", 1)],
-    "open font": [("ofl-{v}", "(?:sil )?open font LICENSE (?:v|version )?{v}", 2), ("ofl", "open font LICENSE", 1)],
+    "open font": [("ofl-{v}", "(?:sil )?open font LICENSE (?:v ?|version )?{v}", 2), ("ofl", "open font LICENSE", 1)],
     "open database": [("odbl", "open database LICENSE", 1)],
     "open data commons": [("odc-by", "open data commons attribution LICENSE", 2), ("pddl", "open data commons public domain", 2)],
-    "common development": [("cddl-{v}", "common development and distribution LICENSE (?:v|version )?{v}", 2),
+    "common development": [("cddl-{v}", "common development and distribution LICENSE (?:v ?|version )?{v}", 2),
                            ("cddl", "common development and distribution LICENSE", 1)],
     "all rights reserved": [("all-rights-reserved", "all rights reserved", 1)],
     "proprietary": [("proprietary", "proprietary (?:and confidential|LICENSE)", 1)],
+    "licen": lines_of(NAMES, 2) + lines_of(IDENTIFIERS, 2, "LICENSEd? (?:identifier |under (?:the )?)?"),
+    "software": lines_of(CLAUSES, 3),
 }
 #: Versions that the families' ``{v}`` stands for, and the clause kinds of ``{k}``; a family has one rule for each.
 VERSIONS = {
-    "gpl": "1 2 2.1 3", "general public": "1 2 2.1 3", "apache": "1.0 1.1 2", "redistribution": "0 2 3 4",
+    "gpl": "1 2 2.1 3", "general public": "1 2 2.1 3", "apache": "1.0 1.1 2",
     "bsd": "0 1 2 3 4", "mozilla": "1.0 1.1 2", "mpl": "1.0 1.1 2", "eclipse": "1 2", "european union": "1.0 1.1 1.2",
     "cc": "1.0 2.0 2.5 3.0 4.0", "boost": "1", "artistic": "1 2", "open font": "1.0 1.1", "common development": "1.0 1.1",
 }
@@ -132,6 +136,8 @@ def rules_of(keyword: str) -> list[Rule]:
         slot = next((s for s in ("{v}", "{k}") if s in pattern), None)
         for value in (VERSIONS[keyword] if slot == "{v}" else KINDS).split() if slot else [""]:
             words = value.replace(".", " ").replace("-", " ")
+            if slot == "{v}" and (value.endswith(".0") or "." not in value):
+                words = words.split()[0] + "(?: 0)?"  # "2" and "2.0" are one version
             rules.append(Rule(label.replace(slot or "\0", value), pattern.replace(slot or "\0", words), priority))
     return rules
 

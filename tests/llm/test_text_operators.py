@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from corpus_pipeline import drop_near_duplicates, drop_repeated_lines
 from odd_documents import no_docs, odd_docs
 from paylens.llm.bpe import encode_documents, token_digests, tokenizer_path
-from paylens.llm.licenses import scan_licenses
+from paylens.llm.licenses import FAMILIES, rules_of, scan_licenses
 from paylens.llm.line_dedup import DEDUPLICATED_LINES_SQL, LineRuns, deduplicate_lines, line_hashes
 from paylens.llm.ngram_join import link_documents
 from paylens.llm.packing import choose_cuts, pack_documents
@@ -135,3 +135,39 @@ def test_short_names_of_gnu_licenses(spark):
     names = {"LGPL-2.1": "lgpl-2.1", "AGPLv3": "agpl-3", "LGPL": "lgpl", "AGPL": "agpl", "GPLv2": "gpl-2"}
     docs = spark.createDataFrame(list(enumerate(names)), "doc_id long, text string")
     assert [r.labels for r in scan_licenses(docs).orderBy("doc_id").collect()] == list(names.values())
+
+
+def shortest(parsed) -> str:
+    """The shortest text that a parsed pattern matches, with the first of several ways."""
+    text = ""
+    for kind, value in parsed:
+        kind = str(kind)
+        if kind in ("LITERAL", "ANY"):
+            text += chr(value) if value else "x"
+        elif kind == "IN":
+            text += chr(value[0][1])
+        elif kind == "MAX_REPEAT":
+            text += shortest(value[2]) * value[0]
+        elif kind == "SUBPATTERN":
+            text += shortest(value[3])
+        elif kind == "BRANCH":
+            text += shortest(value[1][0])
+    return text
+
+
+def test_every_license_rule_is_reached_by_its_own_wording(spark):
+    rules = [r for k in FAMILIES for r in rules_of(k)]
+    docs = spark.createDataFrame([(i, shortest(re._parser.parse(r.pattern))) for i, r in enumerate(rules)], "doc_id long, text string")
+    found = {r.doc_id: r.labels.split(",") for r in scan_licenses(docs).collect()}
+    assert [(r.label, r.pattern, found[i]) for i, r in enumerate(rules) if r.label not in found[i]] == []
+
+
+def test_common_license_wordings(spark):
+    names = {
+        "Apache 2.0 license": "apache-2", "Apache-2.0": "apache-2", "Apache 2.0.54 server": "", "Apache License, v. 2.0": "apache-2",
+        "SPDX-License-Identifier: EPL-2.0": "epl-2", "Microsoft Public License": "ms-pl",
+        "Except as contained in this notice, the name of the X Consortium shall not be used": "x11",
+        "Neither the name of the firm nor the names of its contributors may be used to endorse or promote products derived "
+        "from this software": "bsd-3-clause"}
+    docs = spark.createDataFrame(list(enumerate(names)), "doc_id long, text string")
+    assert [r.labels for r in scan_licenses(docs).orderBy("doc_id").collect()] == list(names.values())
