@@ -26,16 +26,21 @@ from pyspark.sql import functions as F
 
 from paylens.llm.text_batches import text_slices
 
+ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
+# only raw text runs to the end of the page when it is never closed
 PART = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(?P<raw>script|style|noscript|template|textarea|select|button|svg|iframe|head|object)\b"
-    r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*>(?P<hidden>.*?)(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+    rf"|<(?P<raw>script|style|title|noscript|textarea|iframe)(?=[\s/>]){ATTRIBUTES}>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>{ATTRIBUTES})>", re.S | re.I)
 BLOCK_TAGS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th
 thead tr ul""".split())
 EMPTY_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 CLOSES_ITSELF = frozenset("p li dt dd tr td th".split())
+#: Parts that are not shown as text, and the tags that end those of them whose end tag was left out.
+UNSHOWN_TAGS = frozenset("template select button svg object".split())
+ENDED_BY_TEXT = frozenset("select button svg".split())
+TEXT_TAGS = frozenset("body main article section h1 h2 h3 h4 h5 h6 p ul ol table".split())
 BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog".split())
 BOILERPLATE_NAMES = re.compile(
     r"(?:class|id|role|aria-label)\s*=\s*[\"']?(?:[^\"'>]*[\s_-])?(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|menu|nav\w*"
@@ -55,6 +60,7 @@ def blocks_of(page: str) -> list[Block]:
     """The page's text blocks in order, with what the classifier makes of them."""
     blocks: list[Block] = []
     stack: list[tuple[str, float, int]] = [("", 1.0, 0)]  # tag, weight of the tree so far, number of its block tag
+    unshown = 0  # where on the stack the outermost part that is not shown begins
     pieces: list[str] = []
     linked = at = count = 0
 
@@ -71,12 +77,15 @@ def blocks_of(page: str) -> list[Block]:
 
     def leave(i: int) -> None:
         """Close the element at place i of the stack and all within it."""
-        if any(t[0] in BLOCK_TAGS for t in stack[i:]):
+        nonlocal unshown
+        if any(t[0] in BLOCK_TAGS for t in stack[i:unshown or None]):
             close()
         del stack[i:]
+        if unshown >= i:
+            unshown = 0
 
     for m in PART.finditer(page):
-        if m.start() > at:
+        if m.start() > at and not unshown:
             piece = page[at:m.start()]
             pieces.append(piece)
             if any(t[0] == "a" for t in stack[-4:]):
@@ -85,6 +94,13 @@ def blocks_of(page: str) -> list[Block]:
         tag = (m["tag"] or "").lower()
         if not tag:
             continue
+        if unshown and not m["end"]:
+            if tag in TEXT_TAGS and stack[unshown][0] in ENDED_BY_TEXT and all(t[0] != "foreignobject" for t in stack[unshown:]):
+                leave(unshown)
+            else:
+                if tag not in EMPTY_TAGS and not m["attributes"].endswith("/"):
+                    stack.append((tag, *stack[-1][1:]))
+                continue
         if tag == "br":
             pieces.append(" ")
         elif m["end"]:
@@ -101,12 +117,16 @@ def blocks_of(page: str) -> list[Block]:
                             break
                         if stack[i][0] in BLOCK_TAGS:
                             break
-            if tag in EMPTY_TAGS:
+            if tag in EMPTY_TAGS or tag == "svg" and m["attributes"].endswith("/"):
                 continue
             _, weight, parent = stack[-1]
+            if tag in UNSHOWN_TAGS:
+                unshown = len(stack)
+                stack.append((tag, weight, parent))
+                continue
             inside = any(t[0] in ("article", "main") for t in stack)
             if tag in BOILERPLATE_TAGS or tag == "header" and not inside or (
-                    m["attributes"] and tag not in ("body", "html") and BOILERPLATE_NAMES.search(m["attributes"])):
+                    m["attributes"] and tag not in ("body", "html", "head") and BOILERPLATE_NAMES.search(m["attributes"])):
                 weight -= 12
             elif tag in ("article", "main") and not inside:
                 weight += 6
@@ -114,7 +134,8 @@ def blocks_of(page: str) -> list[Block]:
                 weight += 1
             count += tag in BLOCK_TAGS
             stack.append((tag, weight, parent if tag not in BLOCK_TAGS or tag in CLOSES_ITSELF else count))
-    pieces.append(page[at:])
+    if not unshown:
+        pieces.append(page[at:])
     close()
     return blocks
 

@@ -87,3 +87,15 @@ def test_main_text_leaves_boilerplate_out(spark):
     assert main_text(page) == expected
     pages = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "v", "")], "page_id long, url string, html string")
     assert {r.page_id: r.text for r in extract_pages(pages).collect()} == {1: expected, 2: "", 3: ""}
+
+
+ARTICLE = "<h1>Title</h1><p>The first paragraph of this made-up article.</p><p>And the second one.</p>"
+ARTICLE_TEXT = "Title\n\nThe first paragraph of this made-up article.\n\nAnd the second one."
+
+
+@pytest.mark.parametrize("page", [
+    f"<article><svg class=icon />{ARTICLE}</article>", f"<head><title>x</title><body>{ARTICLE}", f"<head><meta charset=utf-8>{ARTICLE}",
+    f"<article><svg><path d='M0'/><text>icon</text></svg>{ARTICLE}</article>", f"<div><button>Press</div>{ARTICLE}",
+    f"<svg><path d='M0'>{ARTICLE}", f"<article>{ARTICLE}<svg><foreignObject><p>icon</p></foreignObject></svg></article>"])
+def test_parts_without_end_tags_leave_the_text(page):
+    assert main_text(page) == ARTICLE_TEXT
