@@ -42,11 +42,14 @@ UNSHOWN_TAGS = frozenset("template select button svg object".split())
 ENDED_BY_TEXT = frozenset("select button svg".split())
 TEXT_TAGS = frozenset("body main article section h1 h2 h3 h4 h5 h6 p ul ol table".split())
 BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog".split())
-BOILERPLATE_NAMES = re.compile(
-    r"(?:class|id|role|aria-label)\s*=\s*[\"']?(?:[^\"'>]*[\s_-])?(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|menu|nav\w*"
-    r"|breadcrumbs?|side-?bar|widget|cookies?|consent|notices?|newsletter|subscri\w*|popup|modal|social|shar(?:e|ing)"
-    r"|related|recommend\w*|comments?|respond|repl(?:y|ies)|footer|header|masthead|login|search|complementary|contentinfo)"
-    r"(?:[\s_-][^\"'>]*)?(?:[\"'\s>]|\Z)|\bhidden\b|display\s*:\s*none", re.I)
+ATTRIBUTE = re.compile(r"(?P<name>[^\s=/>\"']+)(?:\s*=\s*(?P<value>\"[^\"]*\"|'[^']*'|[^\s>\"']+))?")
+HIDDEN_STYLE = re.compile(r"display\s*:\s*none", re.I)
+BOILERPLATE_NAME = re.compile(
+    r"(?:(?:site|page|main|global|top|bottom|primary|secondary|post|entry)[_-])?"
+    r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|menu|nav\w*|breadcrumbs?|side-?bar|widget|cookies?|consent|notices?"
+    r"|newsletter|subscri\w*|popup|modal|social|shar(?:e|ing)|related|recommend\w*|comments?|respond|repl(?:y|ies)|footer"
+    r"|header|masthead|login|search|complementary|contentinfo)"
+    r"(?:[_-](?:list|area|section|form|box|wrap|wrapper|container|links?|posts?|menu|bar|banner|block|slot|unit|item|inner))?", re.I)
 SPACE = re.compile(r"\s+")
 
 
@@ -56,11 +59,27 @@ class Block(NamedTuple):
     parent: int
 
 
+def is_hidden(attributes: str) -> bool:
+    return any(a["name"].lower() == "hidden" or a["name"].lower() == "style" and HIDDEN_STYLE.search(a["value"] or "")
+               for a in ATTRIBUTE.finditer(attributes))
+
+
+def has_boilerplate_name(attributes: str) -> bool:
+    """Whether a whole class name, id, role or label is one of boilerplate."""
+    return any(BOILERPLATE_NAME.fullmatch(name) for a in ATTRIBUTE.finditer(attributes)
+               if a["name"].lower() in ("class", "id", "role", "aria-label")
+               for name in (a["value"] or "").strip("\"'").split())
+
+
 def blocks_of(page: str) -> list[Block]:
     """The page's text blocks in order, with what the classifier makes of them."""
     blocks: list[Block] = []
-    stack: list[tuple[str, float, int]] = [("", 1.0, 0)]  # tag, weight of the tree so far, number of its block tag
+    # tag, weight of the tree so far, number of its block tag, places of the elements around it with boilerplate names
+    stack: list[tuple[str, float, int, tuple[int, ...]]] = [("", 1.0, 0, ())]
+    named_of: list[tuple[int, ...]] = []  # the same places, for each block
+    around_article: set[int] = set()  # places of elements whose names don't count, as the article lies within
     unshown = 0  # where on the stack the outermost part that is not shown begins
+    seen_article = False
     pieces: list[str] = []
     linked = at = count = 0
 
@@ -68,10 +87,11 @@ def blocks_of(page: str) -> list[Block]:
         nonlocal linked
         text = SPACE.sub(" ", html.unescape("".join(pieces))).strip()
         if text:
-            _, weight, parent = stack[-1]
+            _, weight, parent, named = stack[-1]
             words = text.count(" ") + 1
             score = weight + min(words, 40) / 20 - 4 * linked / max(len(text), 1) - 0.5
             blocks.append(Block(text, score, parent))
+            named_of.append(named)
         pieces.clear()
         linked = 0
 
@@ -119,25 +139,33 @@ def blocks_of(page: str) -> list[Block]:
                             break
             if tag in EMPTY_TAGS or tag == "svg" and m["attributes"].endswith("/"):
                 continue
-            _, weight, parent = stack[-1]
+            _, weight, parent, named = stack[-1]
             if tag in UNSHOWN_TAGS:
                 unshown = len(stack)
-                stack.append((tag, weight, parent))
+                stack.append((tag, weight, parent, named))
                 continue
+            # later articles can be comments or teasers, which their names tell
+            is_main = tag == "main" or tag == "article" and not seen_article
+            if is_main:
+                around_article.update(named)
+            seen_article |= tag == "article"
             inside = any(t[0] in ("article", "main") for t in stack)
-            if tag in BOILERPLATE_TAGS or tag == "header" and not inside or (
-                    m["attributes"] and tag not in ("body", "html", "head") and BOILERPLATE_NAMES.search(m["attributes"])):
+            own = m["attributes"] if tag not in ("body", "html", "head") else ""
+            if tag in BOILERPLATE_TAGS or tag == "header" and not inside or own and is_hidden(own):
                 weight -= 12
+            elif own and not is_main and has_boilerplate_name(own):
+                named += (m.start(),)
             elif tag in ("article", "main") and not inside:
                 weight += 6
             elif tag in ("h1", "h2", "h3", "p", "pre", "blockquote"):
                 weight += 1
             count += tag in BLOCK_TAGS
-            stack.append((tag, weight, parent if tag not in BLOCK_TAGS or tag in CLOSES_ITSELF else count))
+            stack.append((tag, weight, parent if tag not in BLOCK_TAGS or tag in CLOSES_ITSELF else count, named))
     if not unshown:
         pieces.append(page[at:])
     close()
-    return blocks
+    return [b._replace(score=b.score - 12 * len(set(named) - around_article)) if named else b
+            for b, named in zip(blocks, named_of)]
 
 
 def content_side(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:

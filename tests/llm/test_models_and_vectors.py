@@ -99,3 +99,14 @@ ARTICLE_TEXT = "Title\n\nThe first paragraph of this made-up article.\n\nAnd the
     f"<svg><path d='M0'>{ARTICLE}", f"<article>{ARTICLE}<svg><foreignObject><p>icon</p></foreignObject></svg></article>"])
 def test_parts_without_end_tags_leave_the_text(page):
     assert main_text(page) == ARTICLE_TEXT
+
+
+@pytest.mark.parametrize("attributes", ["style='overflow:hidden'", "aria-hidden=false", "class='post has-sidebar'"])
+def test_layout_names_are_no_boilerplate(attributes):
+    assert main_text(f"<div {attributes}>{ARTICLE}</div>") == ARTICLE_TEXT
+
+
+def test_names_around_the_article_do_not_count():
+    other = "<article><p>Another reader wrote this made-up reply to it.</p></article>"
+    page = f"<div class=widget><article class=search>{ARTICLE}</article></div><div class='comments-area'>{other}</div><div hidden>{ARTICLE}</div>"
+    assert main_text(page) == ARTICLE_TEXT
