@@ -38,7 +38,7 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without lines that many of them share; those left without text go."""
-    kept = deduplicate_lines(docs)
+    kept = deduplicate_lines(docs, batches=5)
     return kept.filter((F.col("n_dropped") == 0) | (F.btrim("text") != "")).withColumn(
         "n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
