@@ -10,13 +10,15 @@ pairwise in different tasks.  A block pair returns counts and a few edges that
 span its groups, never all pairs.
 
 The sample has at most about ``SAMPLE`` rows.  Null vectors, zero vectors and
-vectors with null or non-finite components link with nothing.
+vectors with null or non-finite components link with nothing.  Vectors of each
+length are compared among themselves.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.llm.language_id import cluster
-from paylens.llm.vectors import lists, main_width, matrix, usable
+from paylens.llm.vectors import lists, matrix, usable, widths
 from paylens.operators.components import connected_components
 from paylens.session import ensure_checkpoint_dir
 
@@ -62,12 +64,19 @@ def spanning_edges(hit: np.ndarray, left: np.ndarray, right: np.ndarray) -> tupl
 
 def link_vectors(rows: DataFrame, threshold: float = 0.95, vector: str = "embedding") -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row: one vector of each group is kept."""
-    spark = rows.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(rows.sparkSession)
     good = rows.select("vec_id", F.col(vector).cast("array<double>").alias("v")).filter(
         usable("v")).filter(F.exists("v", lambda x: x != 0))
-    width = main_width(good, "v")
-    good = good.filter(F.size("v") == width)
+    linked = reduce(DataFrame.unionAll, [
+        link_equal_lengths(good.filter(F.size("v") == width), width, threshold) for width in widths(good, "v")])
+    return rows.select("vec_id").join(linked, "vec_id", "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        F.coalesce("component_id", "vec_id").alias("component_id"),
+        (F.coalesce("component_id", "vec_id") == F.col("vec_id")).alias("kept"))
+
+
+def link_equal_lengths(good: DataFrame, width: int, threshold: float) -> DataFrame:
+    """(vec_id, n_links, component_id) of usable vectors v that all have ``width`` components."""
     copies = good.groupBy("v").agg(F.min("vec_id").alias("rep"), F.count("*").alias("weight")).checkpoint()
     total = copies.count()
     reach = math.sqrt(2 - 2 * threshold)
@@ -132,11 +141,7 @@ def link_vectors(rows: DataFrame, threshold: float = 0.95, vector: str = "embedd
     of_rep = copies.join(counts, "rep", "left").join(groups, "rep", "left").select(
         "v", (F.coalesce("others", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
         F.coalesce("component_id", "rep").alias("component_id"))
-    linked = good.join(of_rep, "v").select("vec_id", "n_links", "component_id")
-    return rows.select("vec_id").join(linked, "vec_id", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("component_id", "vec_id").alias("component_id"),
-        (F.coalesce("component_id", "vec_id") == F.col("vec_id")).alias("kept"))
+    return good.join(of_rep, "v").select("vec_id", "n_links", "component_id")
 
 
 def linked_vectors_job(spark: SparkSession, base_dir: str) -> DataFrame:

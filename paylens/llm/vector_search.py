@@ -15,6 +15,7 @@ bounded size; each returns k rows for each query.  Vectors are integers.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from paylens.llm.vectors import lists, main_width, matrix, usable
+from paylens.llm.vectors import lists, matrix, usable, widths
 
 PIVOTS = 48
 CANDIDATE_BLOCK = 16_000
@@ -60,10 +61,15 @@ def top_inner_products(rows: DataFrame, is_query: Column, k: int = 5) -> DataFra
     """(query_id, rank, vec_id, score): for every query row, the k other rows with the highest inner product.
 
     ``rows`` has vec_id and v, an array of whole numbers; ties go to the smaller vec_id.
+    Partners are rows with a vector of the query's length.
     """
+    return reduce(DataFrame.unionAll, [
+        search_equal_lengths(rows.filter(F.size("v") == width), width, is_query, k) for width in widths(rows, "v")])
+
+
+def search_equal_lengths(rows: DataFrame, width: int, is_query: Column, k: int) -> DataFrame:
+    """``top_inner_products`` of rows whose vectors all have ``width`` components."""
     total = rows.count()
-    width = main_width(rows, "v")
-    rows = rows.filter(F.size("v") == width)
     chosen = rows.filter(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < 1_000_000 * 4 * PIVOTS / max(total, 1)) \
         .orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).toPandas()
     pivots = np.array(chosen["v"].tolist(), np.float64).reshape(len(chosen), width)

@@ -29,7 +29,6 @@ def lists(rows: np.ndarray, kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * width, pa.int32()), pa.array(rows.ravel(), kind))
 
 
-def main_width(rows: DataFrame, vector: str) -> int:
-    """The most frequent vector length (0 without rows): vectors of another length can't be compared."""
-    found = rows.groupBy(F.size(vector).alias("width")).count().orderBy(F.desc("count"), "width").first()
-    return found.width if found else 0
+def widths(rows: DataFrame, vector: str) -> list[int]:
+    """The vector lengths in ascending order ([0] without rows): only vectors of one length can be compared."""
+    return sorted(r.width for r in rows.select(F.size(vector).alias("width")).distinct().collect()) or [0]

@@ -47,6 +47,14 @@ def test_search_equals_brute_force(vectors):
     assert top_inner_products(rows.filter("vec_id < 0"), F.lit(True)).count() == 0
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rows = spark.createDataFrame([(0, [1, 2]), (1, [1, 2]), (2, [3, 0]), (50, [1, 2, 3]), (51, [1, 2, 3])], "vec_id long, v array<int>")
+    links = {r.vec_id: (r.n_links, r.component_id) for r in link_vectors(rows, vector="v").collect()}
+    assert links == {0: (1, 0), 1: (1, 0), 2: (0, 2), 50: (1, 50), 51: (1, 50)}
+    found = top_inner_products(rows, F.col("vec_id") % 50 == 0).collect()
+    assert {tuple(r) for r in found} == {(0, 1, 1, 5), (0, 2, 2, 3), (50, 1, 51, 14)}
+
+
 def test_languages_of_unseen_texts(spark, odd_docs, no_docs):
     words = {"en": "the and with house water right".split(), "de": "der und mit haus wasser recht".split()}
     rng = np.random.default_rng(4)
