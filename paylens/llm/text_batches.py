@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _U = np.uint64
 _MIX1, _MIX2 = _U(0xBF58476D1CE4E5B9), _U(0x94D049BB133111EB)
@@ -26,21 +27,20 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-                max_chars: int = 2_000_000) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Cut batches so that each slice holds about ``max_chars`` of text (a longer text stands alone).
+                max_bytes: int = 2_000_000) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Cut batches so that each slice holds about ``max_bytes`` of text (a longer text stands alone).
 
-    Yields the slice and its texts, nulls read as empty.
+    Yields the slice and its texts, nulls read as empty.  Only one slice's texts are Python strings at a time.
     """
     for batch in batches:
-        texts = [t or "" for t in batch.column(column).to_pylist()]
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
         start = size = 0
-        for i, t in enumerate(texts):
-            if size and size + len(t) > max_chars:
-                yield batch.slice(start, i - start), texts[start:i]
+        for i, n in enumerate([*sizes, max_bytes]):
+            if i > start and size + n > max_bytes or i == len(sizes) > start:
+                part = batch.slice(start, i - start)
+                yield part, [t or "" for t in part.column(column).to_pylist()]
                 start, size = i, 0
-            size += len(t)
-        if start < len(texts):
-            yield batch.slice(start), texts[start:]
+            size += n
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
