@@ -9,11 +9,18 @@ bounds that are left.  The result is exact: bounds only decide what needs no
 evaluation, and equal scores go to the smaller id.
 
 Candidates are split into blocks, which meet blocks of queries in tasks of
-bounded size; each returns k rows for each query.  Vectors are integers.
+bounded size; each returns k rows for each query.  Vectors are integers; where
+components are too large for exact products of doubles, scores are summed as
+integers of any size, and those beyond 64 bits are read as the nearest 64-bit
+integer.
+
+Rows without vector take no part, other columns are not read, and an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterator
 from functools import reduce
 
@@ -29,19 +36,34 @@ PIVOTS = 48
 CANDIDATE_BLOCK = 16_000
 QUERY_BLOCK = 2_000
 STEP = 256  # candidates evaluated at a time
+EXACT = 2.0 ** 52  # sums of products below it are exact in double precision
+
+
+def exact_products(rows: np.ndarray, floats: np.ndarray, q: np.ndarray, squares: np.ndarray) -> np.ndarray:
+    """Inner products of whole-number rows with q; ``squares`` are |row|^2 + |q|^2."""
+    large = squares >= EXACT
+    out = np.where(large, 0, floats @ q.astype(np.float64)).astype(np.int64)
+    for i in np.flatnonzero(large):
+        out[i] = max(-2**63, min(2**63 - 1, sum(map(operator.mul, rows[i].tolist(), q.tolist()))))
+    return out
 
 
 def search_block(queries: np.ndarray, query_ids: np.ndarray, query_pivots: np.ndarray, rows: np.ndarray,
                  row_ids: np.ndarray, row_pivots: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(query_id, vec_id, score) of each query's k best rows of one block."""
     out_q, out_v, out_s = [], [], []
-    norms = (rows * rows).sum(1)
-    floats = rows.astype(np.float64)  # products of such integers are exact in double precision
+    floats = rows.astype(np.float64)
+    norms = (floats * floats).sum(1)
+    farthest = row_pivots.max(1, initial=0)
     for q, qid, qp in zip(queries, query_ids, query_pivots):
         bound = np.abs(row_pivots[:, 0] - qp[0])
         for p in range(1, row_pivots.shape[1]):
             np.maximum(bound, np.abs(row_pivots[:, p] - qp[p]), out=bound)
-        most = ((q * q).sum() + norms - np.maximum(bound - 1e-3, 0).astype(np.float64) ** 2) / 2 + 1
+        q_float = q.astype(np.float64)
+        squares = q_float @ q_float + norms
+        apart = np.maximum(bound - 1e-3 - 1e-6 * (farthest + qp.max()), 0).astype(np.float64)  # distances are rounded
+        most = (squares - apart ** 2) / 2 + 1
+        most[squares >= EXACT] = np.inf
         order = np.argsort(-most)
         ids, scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for start in range(0, len(order), STEP):
@@ -50,24 +72,28 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, query_pivots: np.nd
                 break
             part = part[row_ids[part] != qid]
             ids = np.concatenate((ids, row_ids[part]))
-            scores = np.concatenate((scores, (floats[part] @ q).astype(np.int64)))
+            scores = np.concatenate((scores, exact_products(rows[part], floats[part], q, squares[part])))
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
         out_q.append(np.full(len(ids), qid)); out_v.append(ids); out_s.append(scores)
     return tuple(np.concatenate([*x, np.zeros(0, np.int64)]).astype(np.int64) for x in (out_q, out_v, out_s))
 
 
-def top_inner_products(rows: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
+def top_inner_products(rows: DataFrame, is_query: Column, k: int = 5, candidate_block: int = CANDIDATE_BLOCK,
+                       query_block: int = QUERY_BLOCK) -> DataFrame:
     """(query_id, rank, vec_id, score): for every query row, the k other rows with the highest inner product.
 
     ``rows`` has vec_id and v, an array of whole numbers; ties go to the smaller vec_id.
     Partners are rows with a vector of the query's length.
     """
+    rows = rows.filter("v IS NOT NULL")
     return reduce(DataFrame.unionAll, [
-        search_equal_lengths(rows.filter(F.size("v") == width), width, is_query, k) for width in widths(rows, "v")])
+        search_equal_lengths(rows.filter(F.size("v") == width), width, is_query, k, candidate_block, query_block)
+        for width in widths(rows, "v")])
 
 
-def search_equal_lengths(rows: DataFrame, width: int, is_query: Column, k: int) -> DataFrame:
+def search_equal_lengths(rows: DataFrame, width: int, is_query: Column, k: int, candidate_block: int,
+                         query_block: int) -> DataFrame:
     """``top_inner_products`` of rows whose vectors all have ``width`` components."""
     total = rows.count()
     chosen = rows.filter(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < 1_000_000 * 4 * PIVOTS / max(total, 1)) \
@@ -85,9 +111,9 @@ def search_equal_lengths(rows: DataFrame, width: int, is_query: Column, k: int)
                     [*batch.columns, lists(np.sqrt(np.maximum(d, 0)), pa.float32())], [*batch.schema.names, "to_pivots"])
 
     table = rows.select("vec_id", "v", is_query.alias("query")).mapInArrow(
-        measure, "vec_id long, v array<int>, query boolean, to_pivots array<float>")
-    row_blocks = max(1, -(-total // CANDIDATE_BLOCK))
-    query_blocks = max(1, -(-rows.filter(is_query).count() // QUERY_BLOCK))
+        measure, f"vec_id long, v {rows.schema['v'].dataType.simpleString()}, query boolean, to_pivots array<float>")
+    row_blocks = max(1, -(-total // candidate_block))
+    query_blocks = max(1, -(-rows.filter(is_query).count() // query_block))
     draw = F.xxhash64("vec_id")
     # each block of queries meets each block of candidates in one group
     candidates = table.select("vec_id", "v", "to_pivots", F.pmod(draw, F.lit(row_blocks)).alias("block"),
@@ -113,5 +139,7 @@ def search_equal_lengths(rows: DataFrame, width: int, is_query: Column, k: int)
 def nearest_vectors_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 5 best partners of every 50th embedding, over vectors scaled to whole 256ths."""
     rows = spark.read.parquet(f"{base_dir}/embeddings.parquet").filter(usable("embedding"))
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("int"))
+    limit = rows.agg(F.max(F.array_max(F.transform("embedding", lambda x: F.abs(x.cast("double")))))).first()[0] or 0
+    kind = "int" if limit < 2**22 else "long"
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast(kind))
     return top_inner_products(rows.select("vec_id", whole.alias("v")), F.col("vec_id") % 50 == 0)

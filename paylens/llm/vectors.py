@@ -23,6 +23,13 @@ def matrix(column: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.n
     return flat.reshape(len(column), -1) if len(column) else np.zeros((0, 0), dtype)
 
 
+def unit_rows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of vectors, none of them zero, as rows of length 1 in double precision."""
+    x = matrix(column)
+    x /= np.maximum(np.abs(x).max(1, keepdims=True, initial=0), 5e-324)  # squares of extreme components stay finite
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
 def lists(rows: np.ndarray, kind: pa.DataType) -> pa.Array:
     """A matrix as a list column."""
     n, width = rows.shape

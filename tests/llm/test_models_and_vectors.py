@@ -11,7 +11,7 @@ from paylens.llm.html_text import extract_pages, main_text
 from paylens.llm.language_id import fit_languages, identify_languages
 from paylens.llm.toxicity import fit_toxicity, score_toxicity
 from paylens.llm.vector_dedup import link_vectors
-from paylens.llm.vector_search import top_inner_products
+from paylens.llm.vector_search import nearest_vectors_job, top_inner_products
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +23,8 @@ def vectors(spark):
     return spark.createDataFrame(rows, "vec_id long, embedding array<float>")
 
 
-def test_vector_links_equal_brute_force(vectors):
+@pytest.mark.parametrize("sizes", [{}, {"rows_per_cell": 20, "block": 7}])
+def test_vector_links_equal_brute_force(vectors, sizes):
     rows = {r.vec_id: r.embedding for r in vectors.collect() if r.vec_id < 902}
     ids, x = list(rows), np.array(list(rows.values()))
     x /= np.linalg.norm(x, axis=1, keepdims=True)
@@ -31,22 +32,35 @@ def test_vector_links_equal_brute_force(vectors):
     group = np.array(ids)
     for _ in ids:
         group = np.where(near, group[None, :], 10**9).min(1)
-    out = {r.vec_id: (r.n_links, r.component_id) for r in link_vectors(vectors).collect()}
+    out = {r.vec_id: (r.n_links, r.component_id) for r in link_vectors(vectors.withColumn("rep", F.lit(1)), **sizes).collect()}
     assert out == {i: (near[k].sum() - 1, group[k]) for k, i in enumerate(ids)} | {i: (0, i) for i in range(902, 906)}
     assert link_vectors(vectors.filter("vec_id < 0")).count() == 0
 
 
-def test_search_equals_brute_force(vectors):
+@pytest.mark.parametrize("sizes", [{}, {"candidate_block": 30, "query_block": 2}])
+def test_search_equals_brute_force(vectors, sizes):
     rows = vectors.filter("vec_id < 902").select("vec_id", F.transform("embedding", lambda v: F.floor(v * 9).cast("int")).alias("v"))
     all_rows = {r.vec_id: np.array(r.v) for r in rows.collect()}
     expected = set()
     for q in (i for i in all_rows if i % 50 == 0):
         best = sorted((-int(all_rows[q] @ v), i) for i, v in all_rows.items() if i != q)[:5]
         expected |= {(q, k + 1, i, -s) for k, (s, i) in enumerate(best)}
-    assert {tuple(r) for r in top_inner_products(rows, F.col("vec_id") % 50 == 0).collect()} == expected
+    assert {tuple(r) for r in top_inner_products(rows.withColumn("block", F.lit("x")), F.col("vec_id") % 50 == 0, **sizes).collect()} == expected
     assert top_inner_products(rows.filter("vec_id < 0"), F.lit(True)).count() == 0
 
 
+def test_scores_of_large_components_are_exact(spark, tmp_path):
+    big = [[3.0e7, 1.5, -2.0], [2.9999998e7, 1.0, 7.0], [-3.0e7, 0.5, 1.0], [1.0, 2.0, 3.0], [1e30, 0.0, 0.0], None]
+    rows = [(50 * i, v) for i, v in enumerate(big)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    whole = {i: [max(-2**63, min(2**63 - 1, int(np.floor(np.float64(np.float32(x)) * 256)))) for x in v] for i, v in rows if v}
+    expected = set()
+    for q, a in whole.items():
+        scores = [(i, max(-2**63, min(2**63 - 1, sum(x * y for x, y in zip(a, b))))) for i, b in whole.items() if i != q]
+        expected |= {(q, k + 1, i, s) for k, (i, s) in enumerate(sorted(scores, key=lambda x: (-x[1], x[0])))}
+    assert {tuple(r) for r in nearest_vectors_job(spark, str(tmp_path)).collect()} == expected
+
+
 def test_vectors_of_every_length_are_compared(spark):
     rows = spark.createDataFrame([(0, [1, 2]), (1, [1, 2]), (2, [3, 0]), (50, [1, 2, 3]), (51, [1, 2, 3])], "vec_id long, v array<int>")
     links = {r.vec_id: (r.n_links, r.component_id) for r in link_vectors(rows, vector="v").collect()}
