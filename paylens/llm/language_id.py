@@ -82,7 +82,7 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
 
     def document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(BUCKETS + 1, np.int64)
-        for _, texts in text_slices(batches):
+        for _, texts in text_slices(batches, max_bytes=500_000):
             for t in texts:
                 seen[:-1] += gram_counts(t) > 0
             seen[-1] += len(texts)
@@ -102,7 +102,7 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     model = LanguageModel(sorted(sizes), idf, np.zeros((0, BUCKETS)), np.zeros(0, int))
 
     def sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_slices(batches):
+        for batch, texts in text_slices(batches, max_bytes=500_000):
             vectors = [model.vector(t) for t in texts]
             at = [np.flatnonzero(v) for v in vectors]
             yield pa.RecordBatch.from_arrays(
@@ -130,7 +130,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """(doc_id, lang_pred, score, cosine) for every document."""
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_slices(batches):
+        for batch, texts in text_slices(batches, max_bytes=500_000):
             got = [model.predict(t) if len(model.owner) else ("und", 0.0, 0.0) for t in texts]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array([g[i] for g in got], t) for i, t in enumerate(

@@ -10,12 +10,15 @@ small logistic model turns the strongest token and the number of likely tokens
 into the document's score.
 
 The fit uses at most about ``SAMPLE_PER_CLASS`` documents of each class.
-Scoring reads whole texts.  Null and empty texts have no tokens and get the
-score of a text without toxic words.
+Scoring reads whole texts, long ones in parts whose tokens count together.  Null
+and empty texts have no tokens and get the score of a text without toxic words.
+Equal texts get equal scores, other columns are not read, and an empty table
+gives an empty result; without labels of both kinds no text is toxic.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -30,6 +33,8 @@ SAMPLE_PER_CLASS = 1500
 FEATURES = 1 << 18
 SENTENCE = 64  # a longer sentence is read in parts of this many words
 REJECT = 0.7
+PART = 250_000  # characters read at once, which bounds a task's memory
+_GAP = re.compile(r"[\x00-@\[-`{-\x7f]")  # characters that belong to no word
 _STOPS = np.zeros(256, bool)
 _STOPS[[*b".!?\n"]] = True
 _LETTER = np.zeros(256, bool)
@@ -113,19 +118,32 @@ class ToxicityModel:
         unary = self.weights[tokens.features].sum(1, dtype=np.float64) + self.bias
         return chain_marginals(unary, tokens.sentence, self.link)[0]
 
-    def score(self, tokens: Tokens, chance: np.ndarray, n_texts: int) -> np.ndarray:
-        return 1 / (1 + np.exp(-text_signals(tokens, chance, n_texts) @ self.score_weights))
+    def score(self, signals: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-signals @ self.score_weights))
 
 
-def text_signals(tokens: Tokens, chance: np.ndarray, n_texts: int) -> np.ndarray:
+def text_signals(text: np.ndarray, chance: np.ndarray, n_texts: int) -> np.ndarray:
     """Per text: 1, the highest chance of a token, and the log of the number of likely tokens."""
     top, many = np.zeros(n_texts), np.zeros(n_texts)
-    np.maximum.at(top, tokens.text, chance)
-    np.add.at(many, tokens.text, np.where(chance > 0.5, chance, 0))
+    np.maximum.at(top, text, chance)
+    np.add.at(many, text, np.where(chance > 0.5, chance, 0))
     return np.stack((np.ones(n_texts), top, np.log1p(many)), 1)
 
 
-def in_parts(texts: list[str], max_chars: int = 500_000) -> Iterator[tuple[int, list[str]]]:
+def cut_long(texts: list[str], max_chars: int) -> Iterator[tuple[int, int, str]]:
+    """(text number, start, part): whole texts, or parts of longer ones that end between two words."""
+    for i, t in enumerate(texts):
+        start = 0
+        while len(t) - start > max_chars:
+            gap = _GAP.search(t, start + max_chars - 1)
+            if not gap:
+                break
+            yield i, start, t[start:gap.end()]
+            start = gap.end()
+        yield i, start, t[start:]
+
+
+def in_parts(texts: list[str], max_chars: int = PART) -> Iterator[tuple[int, list[str]]]:
     """The texts in parts of bounded size, each with the number of its first text."""
     start = size = 0
     for i, t in enumerate(texts):
@@ -219,7 +237,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rounds: int = 50) -> Toxici
     signals = [np.zeros((0, 3))]
     for _, part in in_parts(texts):
         tokens = read_tokens(part)
-        signals.append(text_signals(tokens, model.tag(tokens), len(part)))
+        signals.append(text_signals(tokens.text, model.tag(tokens), len(part)))
     x = np.concatenate(signals)
     for _ in range(50):  # Newton steps for the three document weights
         p = 1 / (1 + np.exp(-x @ model.score_weights))
@@ -234,17 +252,25 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, with_spans: bool = Tru
     span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_slices(batches):
-            tokens = read_tokens(texts)
-            chance = model.tag(tokens)
-            columns = [batch.column("doc_id"), pa.array(model.score(tokens, chance, len(texts)))]
+        for batch, texts in text_slices(batches, max_bytes=PART):
+            owners, chances = [np.zeros(0, np.int64)], [np.zeros(0)]
+            spans: list[list[dict[str, int]]] = [[] for _ in texts]
+            pieces = [*cut_long(texts, PART)]
+            for first, part in in_parts([p for _, _, p in pieces]):
+                tokens = read_tokens(part)
+                chance = model.tag(tokens)
+                owner = np.array([i for i, _, _ in pieces[first:first + len(part)]], np.int64)
+                owners.append(owner[tokens.text])
+                chances.append(chance)
+                if with_spans:
+                    letters = np.concatenate(([0], np.cumsum((tokens.data & 0xC0) != 0x80)))
+                    for k in np.flatnonzero(chance > 0.5):
+                        t = tokens.text[k]
+                        a, b = letters[[tokens.starts[k], tokens.ends[k]]] - letters[tokens.begins[t]] + pieces[first + t][1]
+                        spans[owner[t]].append({"start": int(a), "end": int(b)})
+            signals = text_signals(np.concatenate(owners), np.concatenate(chances), len(texts))
+            columns = [batch.column("doc_id"), pa.array(model.score(signals))]
             if with_spans:
-                spans: list[list[dict[str, int]]] = [[] for _ in texts]
-                letters = np.concatenate(([0], np.cumsum((tokens.data & 0xC0) != 0x80)))
-                for i in np.flatnonzero(chance > 0.5):
-                    t = tokens.text[i]
-                    a, b = letters[[tokens.starts[i], tokens.ends[i]]] - letters[tokens.begins[t]]
-                    spans[t].append({"start": int(a), "end": int(b)})
                 columns.append(pa.array(spans, span))
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "score", "spans"][:len(columns)])
 

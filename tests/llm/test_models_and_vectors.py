@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from odd_documents import no_docs, odd_docs
 from paylens.llm.html_text import extract_pages, main_text
 from paylens.llm.language_id import fit_languages, identify_languages
-from paylens.llm.toxicity import fit_toxicity, score_toxicity
+from paylens.llm.toxicity import chain_marginals, fit_toxicity, score_toxicity
 from paylens.llm.vector_dedup import link_vectors
 from paylens.llm.vector_search import nearest_vectors_job, top_inner_products
 
@@ -99,6 +101,28 @@ def test_toxic_words_are_found_in_unseen_texts(spark, odd_docs):
         assert (r.score >= 0.7) == bool(toxic)
         assert {text[s.start:s.end] for s in r.spans} <= {"grobnik", "snarfo"} and bool(r.spans) == bool(toxic)
     assert all(0 <= r.score < 0.7 for r in score_toxicity(odd_docs, model).collect())
+    long = "plain É words. " * 40_000 + "a grobnik and snarfo here, " + "tali dorvik " * 40_000 + "snarfo grobnik"
+    found = score_toxicity(spark.createDataFrame([(1, long)], "doc_id long, text string"), model).first()
+    assert found.score >= 0.7 and [long[s.start:s.end] for s in found.spans] == ["grobnik", "snarfo", "snarfo", "grobnik"]
+
+
+def test_marginals_equal_all_labellings():
+    rng = np.random.default_rng(6)
+    sizes = [1, 4, 2]
+    sentence = np.repeat(np.arange(3), sizes)
+    unary, link = rng.normal(size=7), rng.normal(size=(2, 2))
+    expected, uses = np.zeros(7), np.zeros((2, 2))
+    for s in range(3):
+        at = np.flatnonzero(sentence == s)
+        labels = np.array([*itertools.product((0, 1), repeat=len(at))])
+        weight = np.exp(labels @ unary[at] + link[labels[:, :-1], labels[:, 1:]].sum(1))
+        weight /= weight.sum()
+        expected[at] = weight @ labels
+        for row, w in zip(labels, weight):
+            np.add.at(uses, (row[:-1], row[1:]), w)
+    chance, got = chain_marginals(unary, sentence, link)
+    np.testing.assert_allclose(chance, expected)
+    np.testing.assert_allclose(got, uses)
 
 
 def test_main_text_leaves_boilerplate_out(spark):
