@@ -99,7 +99,7 @@ def daily_commission(t) -> DataFrame:
     return network_orders(t).groupBy("valid_date").agg(commission_usd().alias("commission"))
 
 
-def _kpi_merchants(t) -> DataFrame:
+def counted_merchants(t) -> DataFrame:
     """Active non-chain network merchants with an owner and a real (non-test) name."""
     name = F.lower(F.col("m_name"))
     m = (t.merchant.filter((F.col("merchant_source") == rules.NETWORK_SOURCE)
@@ -115,7 +115,7 @@ def _kpi_merchants(t) -> DataFrame:
 
 def new_merchants_daily(t) -> DataFrame:
     """Newly created active network merchants per day, and those with a linked owner."""
-    return (_kpi_merchants(t).groupBy(F.col("day").alias("valid_date"))
+    return (counted_merchants(t).groupBy(F.col("day").alias("valid_date"))
             .agg(F.count_distinct("merchant_id").alias("new_merchants"),
                  F.count_distinct(F.when(F.col("giro"), F.col("merchant_id"))).alias("new_giro_merchants")))
 
