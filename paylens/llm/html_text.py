@@ -9,7 +9,9 @@ cheapest labelling that does not tear near blocks apart without reason.
 
 Scripts, styles and other parts that are never shown hold no blocks.  Character
 references are decoded and white space is reduced to single spaces.  Null and
-empty pages, and pages without content, have an empty text.
+empty pages, and pages without content, have an empty text.  Repeated pages are
+read each for itself, other columns are not read, and an empty table gives an
+empty result.  The time taken is linear in a page's markup, also if it is broken.
 """
 
 from __future__ import annotations
@@ -26,12 +28,10 @@ from pyspark.sql import functions as F
 
 from paylens.llm.text_batches import text_slices
 
-ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
-# only raw text runs to the end of the page when it is never closed
-PART = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    rf"|<(?P<raw>script|style|title|noscript|textarea|iframe)(?=[\s/>]){ATTRIBUTES}>.*?(?:</(?P=raw)\s*>|\Z)"
-    rf"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>{ATTRIBUTES})>", re.S | re.I)
+START = re.compile(r"<(?:(?P<comment>!--)|(?P<other>[!?])|(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*))")
+ATTRIBUTES = re.compile(r"(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+>")
+#: Parts whose content is no markup; only these run to the end of the page when they are never closed.
+RAW_END = {t: re.compile(rf"</{t}\s*>", re.I) for t in "script style title noscript textarea iframe".split()}
 BLOCK_TAGS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th
 thead tr ul""".split())
@@ -71,13 +71,84 @@ def has_boilerplate_name(attributes: str) -> bool:
                for name in (a["value"] or "").strip("\"'").split())
 
 
+class Part(NamedTuple):
+    """A piece of markup and its place; comments and raw text have no tag."""
+    start: int
+    end: int
+    tag: str = ""
+    closes: bool = False
+    attributes: str = ""
+
+
+def parts_of(page: str) -> Iterator[Part]:
+    """All markup in page order.  Each character is read a bounded number of times, whatever is left unclosed."""
+    at = 0
+    quotes = True  # whether quotes in tags are still closed somewhere
+    while m := START.search(page, at):
+        if m["comment"]:
+            end = page.find("-->", m.end())
+            at = end + 3 if end >= 0 else len(page)
+            yield Part(m.start(), at)
+            continue
+        end = page.find(">", m.end())
+        if end < 0:
+            return  # no later tag can be complete either
+        if not m["other"] and quotes and (page.find('"', m.end(), end) >= 0 or page.find("'", m.end(), end) >= 0):
+            whole = ATTRIBUTES.match(page, m.end())
+            quotes = whole is not None
+            end = whole.end() - 1 if whole else end
+        at = end + 1
+        tag = (m["tag"] or "").lower()
+        if tag in RAW_END and not m["end"]:
+            closed = RAW_END[tag].search(page, at)
+            at = closed.end() if closed else len(page)
+            tag = ""
+        yield Part(m.start(), at, tag, bool(m["end"]), page[m.end():end] if tag else "")
+
+
+class Element(NamedTuple):
+    tag: str
+    weight: float  # of the tree so far
+    parent: int  # number of its block tag
+    named: int  # innermost element with a boilerplate name around or at it, 0 for none
+
+
+class OpenElements:
+    """The elements that are open, with the places of each tag and of block tags."""
+
+    def __init__(self):
+        self.stack = [Element("", 1.0, 0, 0)]
+        self.places: dict[str, list[int]] = {}
+        self.blocks: list[int] = []
+
+    def push(self, element: Element) -> None:
+        self.places.setdefault(element.tag, []).append(len(self.stack))
+        if element.tag in BLOCK_TAGS:
+            self.blocks.append(len(self.stack))
+        self.stack.append(element)
+
+    def last(self, tag: str) -> int:
+        """Place of the innermost open element with the tag, 0 for none."""
+        places = self.places.get(tag)
+        return places[-1] if places else 0
+
+    def cut(self, i: int) -> None:
+        """Drop the element at place i and all within it."""
+        while len(self.stack) > i:
+            tag = self.stack.pop().tag
+            self.places[tag].pop()
+            if tag in BLOCK_TAGS:
+                self.blocks.pop()
+
+
 def blocks_of(page: str) -> list[Block]:
     """The page's text blocks in order, with what the classifier makes of them."""
     blocks: list[Block] = []
-    # tag, weight of the tree so far, number of its block tag, places of the elements around it with boilerplate names
-    stack: list[tuple[str, float, int, tuple[int, ...]]] = [("", 1.0, 0, ())]
-    named_of: list[tuple[int, ...]] = []  # the same places, for each block
-    around_article: set[int] = set()  # places of elements whose names don't count, as the article lies within
+    open_elements = OpenElements()
+    stack = open_elements.stack
+    around = [0]  # for each element with a boilerplate name, the next such element around it
+    named_of: list[int] = []  # the innermost such element of each block
+    around_article: set[int] = {0}  # those whose names don't count, as the article lies within
     unshown = 0  # where on the stack the outermost part that is not shown begins
     seen_article = False
     pieces: list[str] = []
@@ -87,85 +158,85 @@ def blocks_of(page: str) -> list[Block]:
         nonlocal linked
         text = SPACE.sub(" ", html.unescape("".join(pieces))).strip()
         if text:
-            _, weight, parent, named = stack[-1]
             words = text.count(" ") + 1
-            score = weight + min(words, 40) / 20 - 4 * linked / max(len(text), 1) - 0.5
-            blocks.append(Block(text, score, parent))
-            named_of.append(named)
+            score = stack[-1].weight + min(words, 40) / 20 - 4 * linked / max(len(text), 1) - 0.5
+            blocks.append(Block(text, score, stack[-1].parent))
+            named_of.append(stack[-1].named)
         pieces.clear()
         linked = 0
 
     def leave(i: int) -> None:
         """Close the element at place i of the stack and all within it."""
         nonlocal unshown
-        if any(t[0] in BLOCK_TAGS for t in stack[i:unshown or None]):
+        if any(t.tag in BLOCK_TAGS for t in stack[i:unshown or None]):
             close()
-        del stack[i:]
+        open_elements.cut(i)
         if unshown >= i:
             unshown = 0
 
-    for m in PART.finditer(page):
-        if m.start() > at and not unshown:
-            piece = page[at:m.start()]
+    for part in parts_of(page):
+        if part.start > at and not unshown:
+            piece = page[at:part.start]
             pieces.append(piece)
-            if any(t[0] == "a" for t in stack[-4:]):
+            if any(t.tag == "a" for t in stack[-4:]):
                 linked += len(piece)
-        at = m.end()
-        tag = (m["tag"] or "").lower()
+        at = part.end
+        tag = part.tag
         if not tag:
             continue
-        if unshown and not m["end"]:
-            if tag in TEXT_TAGS and stack[unshown][0] in ENDED_BY_TEXT and all(t[0] != "foreignobject" for t in stack[unshown:]):
+        if unshown and not part.closes:
+            if tag in TEXT_TAGS and stack[unshown].tag in ENDED_BY_TEXT and open_elements.last("foreignobject") < unshown:
                 leave(unshown)
             else:
-                if tag not in EMPTY_TAGS and not m["attributes"].endswith("/"):
-                    stack.append((tag, *stack[-1][1:]))
+                if tag not in EMPTY_TAGS and not part.attributes.endswith("/"):
+                    open_elements.push(stack[-1]._replace(tag=tag))
                 continue
         if tag == "br":
             pieces.append(" ")
-        elif m["end"]:
-            i = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            if i:
+        elif part.closes:
+            if i := open_elements.last(tag):
                 leave(i)
         else:
             if tag in BLOCK_TAGS:
                 close()
-                if tag in CLOSES_ITSELF:
-                    for i in range(len(stack) - 1, 0, -1):
-                        if stack[i][0] == tag:
-                            leave(i)
-                            break
-                        if stack[i][0] in BLOCK_TAGS:
-                            break
-            if tag in EMPTY_TAGS or tag == "svg" and m["attributes"].endswith("/"):
+                nearest = open_elements.blocks[-1] if open_elements.blocks else 0
+                if tag in CLOSES_ITSELF and stack[nearest].tag == tag:
+                    leave(nearest)
+            if tag in EMPTY_TAGS or tag == "svg" and part.attributes.endswith("/"):
                 continue
             _, weight, parent, named = stack[-1]
             if tag in UNSHOWN_TAGS:
                 unshown = len(stack)
-                stack.append((tag, weight, parent, named))
+                open_elements.push(Element(tag, weight, parent, named))
                 continue
             # later articles can be comments or teasers, which their names tell
             is_main = tag == "main" or tag == "article" and not seen_article
             if is_main:
-                around_article.update(named)
+                outer = named
+                while outer not in around_article:
+                    around_article.add(outer)
+                    outer = around[outer]
             seen_article |= tag == "article"
-            inside = any(t[0] in ("article", "main") for t in stack)
-            own = m["attributes"] if tag not in ("body", "html", "head") else ""
+            inside = open_elements.last("article") or open_elements.last("main")
+            own = part.attributes if tag not in ("body", "html", "head") else ""
             if tag in BOILERPLATE_TAGS or tag == "header" and not inside or own and is_hidden(own):
                 weight -= 12
             elif own and not is_main and has_boilerplate_name(own):
-                named += (m.start(),)
+                around.append(named)
+                named = len(around) - 1
             elif tag in ("article", "main") and not inside:
                 weight += 6
             elif tag in ("h1", "h2", "h3", "p", "pre", "blockquote"):
                 weight += 1
             count += tag in BLOCK_TAGS
-            stack.append((tag, weight, parent if tag not in BLOCK_TAGS or tag in CLOSES_ITSELF else count, named))
+            open_elements.push(Element(tag, weight, parent if tag not in BLOCK_TAGS or tag in CLOSES_ITSELF else count, named))
     if not unshown:
         pieces.append(page[at:])
     close()
-    return [b._replace(score=b.score - 12 * len(set(named) - around_article)) if named else b
-            for b, named in zip(blocks, named_of)]
+    depth = [0] * len(around)  # names that count, at and around each named element
+    for i, outer in enumerate(around):
+        depth[i] = 0 if i in around_article else depth[outer] + 1
+    return [b._replace(score=b.score - 12 * depth[named]) for b, named in zip(blocks, named_of)]
 
 
 def content_side(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:

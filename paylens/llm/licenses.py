@@ -8,12 +8,14 @@ intervals the rule listed first stays.  Base phrases are always kept.
 
 Words are the runs of digits, letters a-z (A-Z lower-cased) and characters
 beyond ASCII.  Only DataFrame functions are used.  A null or empty text has no
-words and no detections.
+words and no detections, equal texts have equal results, other columns are not
+read, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -160,17 +162,40 @@ def keywords_in(words: Column) -> Column:
         F.when(F.contains(words, F.lit(k if k in WITHIN_WORDS else f" {k}")), F.lit(k)) for k in FAMILIES)))
 
 
+STEPS = 256
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out only once, however often it is named there."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(items: Column, zero: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """The results of ``add`` after each item.
+
+    They are gathered ``STEPS`` at a time, as adding one item to an array copies the array.
+    """
+    def next_steps(done: Column, start: Column) -> Column:
+        steps = F.aggregate(F.slice(items, start, STEPS), F.slice(done, -1, 1), lambda some, x: F.concat(
+            some, F.array(add(F.element_at(some, -1), x))))
+        return F.concat(done, F.slice(steps, 2, STEPS))
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(STEPS))
+    return F.slice(F.aggregate(starts, F.array(zero), next_steps), F.lit(2), F.greatest(F.size(items), F.lit(0)))
+
+
 def detections(words: Column, keywords: Column) -> Column:
     """Array of (start, end, label, priority, rank) of every rule's matches, in characters of ``words``."""
     rules = F.filter(rule_table(), lambda r: F.array_contains(keywords, r.keyword))
 
     def matches(r: Column) -> Column:
         # cut the text before every match: the parts' lengths add up to the places
-        parts = F.split(words, F.concat(F.lit("(?<=.)(?= (?:"), r.pattern, F.lit(") )")))
-        ends = F.aggregate(parts, F.array(F.lit(0)), lambda done, p: F.concat(
-            done, F.array(F.get(done, F.size(done) - 1) + F.char_length(p))))
-        hits = F.zip_with(parts, F.slice(ends, 1, F.size(parts)), lambda p, at: F.struct(
-            at.alias("start"), F.char_length(F.call_function(
+        return once(F.split(words, F.concat(F.lit("(?<=.)(?= (?:"), r.pattern, F.lit(") )"))), lambda parts: found_in(parts, r))
+
+    def found_in(parts: Column, r: Column) -> Column:
+        ends = running(parts, F.lit(0), lambda end, p: end + F.char_length(p))
+        hits = F.zip_with(parts, ends, lambda p, end: F.struct(
+            (end - F.char_length(p)).alias("start"), F.char_length(F.call_function(
                 "regexp_extract", F.concat(p, F.lit(" ")), F.concat(F.lit("^ (?:"), r.pattern, F.lit(")(?= )")), F.lit(0))).alias("size")))
         return F.transform(F.filter(hits, lambda h: h.size > 0), lambda h: F.struct(
             h.start.alias("start"), (h.start + h.size).alias("end"), r.label.alias("label"),
@@ -180,14 +205,27 @@ def detections(words: Column, keywords: Column) -> Column:
     return F.flatten(F.transform(hit, matches))
 
 
+PRIORITIES = 5
+
+
 def unsuppressed(found: Column) -> Column:
-    """Without the detections that lie inside another of at least their priority."""
-    def inside(x: Column, y: Column) -> Column:
-        equal = (y.start == x.start) & (y.end == x.end)
-        return ((y.start <= x.start) & (y.end >= x.end) & (y.priority >= x.priority)
-                & (~equal | (y.priority > x.priority) | (y["rank"] < x["rank"])))
+    """Without the detections that lie inside another of at least their priority; the first of equal ones stays.
+
+    In order of start, and of length from the longest, one that holds another comes before it.  So it is enough to carry
+    along how far those of each priority or a higher one have reached.
+    """
+    def reach(state: Column, ordered: Column) -> Column:
+        x = ordered.x
+        further = F.transform(state.reach, lambda end, p: F.when(x.priority >= p, F.greatest(end, x.end)).otherwise(end))
+        return F.struct((x.end > F.get(state.reach, x.priority)).alias("stays"), further.alias("reach"))
+
+    def keep(ordered: Column) -> Column:
+        start = F.struct(F.lit(False).alias("stays"), F.array_repeat(F.lit(-1), PRIORITIES).alias("reach"))
+        pairs = F.zip_with(ordered, running(ordered, start, reach), lambda o, s: F.struct(o.x.alias("x"), s.stays.alias("stays")))
+        return F.transform(F.filter(pairs, lambda p: p.stays), lambda p: p.x)
 
-    return F.filter(found, lambda x: ~F.exists(found, lambda y: inside(x, y)))
+    return once(F.sort_array(F.transform(found, lambda x: F.struct(
+        x.start.alias("start"), (-x.end).alias("a"), (-x.priority).alias("b"), x["rank"].alias("c"), x.alias("x")))), keep)
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
