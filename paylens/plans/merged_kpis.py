@@ -30,6 +30,7 @@ from paylens.plans.merchant_kpis import (
 )
 from paylens.operators.orders import in_local_days
 from paylens.operators.rolling import rolling_distinct
+from paylens.session import ensure_checkpoint_dir
 from paylens.sources.tables import Tables
 from paylens.functions.timecols import epoch_day
 
@@ -196,12 +197,16 @@ def current_sales_branch(t, start: dt.date, end: dt.date) -> DataFrame:
     return wide.join(act, "valid_date", "left")
 
 
+def with_merchants_and_topups(t, sales: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Daily sales measures with new merchants and top-ups as in the daily network report."""
+    for block in (new_merchants_daily(t).select("valid_date", "new_merchants"), topup_channel_mix(t, (start, end))):
+        sales = sales.join(block, "valid_date", "left")
+    return sales
+
+
 def current_branch(t, start: dt.date, end: dt.date) -> DataFrame:
-    """Current sales measures plus new merchants and top-ups as in the daily network report."""
-    out = current_sales_branch(t, start, end)
-    for block in (new_merchants_daily(t).select("valid_date", "new_merchants"), topup_channel_mix(t)):
-        out = out.join(block, "valid_date", "left")
-    return out
+    """All current-source measures of the merged report."""
+    return with_merchants_and_topups(t, current_sales_branch(t, start, end), start, end)
 
 
 def report_range(as_of) -> tuple[dt.date, dt.date]:
@@ -221,9 +226,10 @@ def merged_daily_kpis(t, purchase: DataFrame, product: DataFrame, retailer: Data
                       as_of=rules.DEFAULT_AS_OF, corrected: bool = False) -> DataFrame:
     """Twenty-nine-column daily report over current and legacy sources, one row per day."""
     start, end = report_range(as_of)
-    cur = current_branch(t, start, end)
-    leg = legacy_branch(purchase, product, retailer, cur.select("valid_date"), start, end, corrected)
-    return merge_sources(cur, leg, corrected)
+    ensure_checkpoint_dir(t.spark)
+    sales = current_sales_branch(t, start, end).checkpoint()  # a row a day, whose dates the legacy branch needs too
+    leg = legacy_branch(purchase, product, retailer, sales.select("valid_date"), start, end, corrected)
+    return merge_sources(with_merchants_and_topups(t, sales, start, end), leg, corrected)
 
 
 def legacy_segment_metrics_job(spark: SparkSession, base_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
@@ -242,7 +248,8 @@ def legacy_source_merge_job(spark: SparkSession, base_dir: str, as_of=rules.DEFA
     """The current sales block (segments and actives) merged with the legacy block."""
     t = Tables(spark, base_dir)
     start, end = report_range(as_of)
-    cur = current_sales_branch(t, start, end)
+    ensure_checkpoint_dir(spark)
+    cur = current_sales_branch(t, start, end).checkpoint()
     leg = legacy_branch(t.legacy_purchase, t.legacy_product, t.legacy_retailer, cur.select("valid_date"), start, end)
     return merge_sources(cur, leg)
 

@@ -234,6 +234,26 @@ def test_first_topup_day_total_wins(spark):
     assert [(x.first_topup_amt, x.bonus) for x in r] == [(2_000_000, 100_000)]
 
 
+def test_first_topup_tiers_links_and_barred_outlets(spark):
+    def top(txn, mid, bank, vnd):
+        ts = dt.datetime(2020, 10, 5, 12)
+        return (txn, mid + 1_000_000, mid + 1_000_000, 1, 4, 1, bank, vnd * 100_000, ts, ts)
+    ids = range(1, 8)
+    amounts = {1: 5_000_000, 2: 4_999_999, 3: 2_000_000, 4: 1_999_999, 5: 9_000_000, 7: 9_000_000}
+    links = [(m, m + 1_000_000, 2, OCT) for m in ids if m != 7] + [(20 + k, 1_000_006, 2, OCT + k) for k in (1, 2)]
+    t = made_up(spark, merchant=[merchant(m) for m in ids], merchant_user=[owner(m) for m in ids],
+                topup_txn=[top(m, m, 1, vnd) for m, vnd in amounts.items()] + [top(10, 6, 5, 1_700_000)],
+                bank_account=links + [(30, 1_000_007, 2, SEP)],
+                outlet=[(m, 6 if m == 5 else 1, 1_500_000_000) for m in ids])
+    # Merchant 5 has a barred outlet, 6 linked three times and tops up at a bank whose day total counts once a link, and
+    # 7 linked a month earlier.
+    paid = {r.merchant_id: (r.first_topup_amt, r.bonus) for r in I.first_topup_bonus(t, "2020-10").collect()}
+    assert paid == {1: (5_000_000, 200_000), 2: (4_999_999, 100_000), 3: (2_000_000, 100_000), 4: (1_999_999, 0),
+                    6: (5_100_000, 200_000)}
+    corrected = {r.merchant_id: r.first_topup_amt for r in I.first_topup_bonus(t, "2020-10", corrected=True).collect()}
+    assert corrected[6] == 1_700_000
+
+
 def test_reactivation_counts_top_ups_per_link_row(spark):
     uid = 1_000_001
     ts = dt.datetime(2020, 10, 5, 12)
