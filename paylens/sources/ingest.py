@@ -106,3 +106,46 @@ def merge_topup_batch(batch: DataFrame, path: str, buckets: int = DEFAULT_BUCKET
 def read_topups(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.parquet(path).select(*TOPUP_COLUMNS)
             .withColumn("business_date", ntz_day("create_time", rules.TOPUP_CLOCK_SHIFT_H)))
+
+
+LEGACY_PURCHASE_COLUMNS = [c.split()[0] for c in SCHEMAS["legacy_purchase"].split(", ")]
+LEGACY_ADDED_COLUMNS = ["purchase_date", "gl_code", "category", "product_name", "first_name", "last_name", "is_chainstore"]
+LEGACY_CLOCK_SHIFT_H = 7  # legacy purchases are stored as a UTC wall clock
+CHAIN_NAME = "chainstore"
+
+
+def ingest_legacy_purchases(spark: SparkSession, raw_dir: str, output: str | None = None) -> str:
+    """Load legacy_purchase with its product and retailer into a clean table partitioned by local purchase month.
+
+    Every purchase is kept, once per id; columns of an unknown product or
+    retailer are NULL.  Repeated and further loads leave stored purchases as they are.
+    """
+    path = table_location(spark, "legacy_purchase_clean", output, source=raw_dir)
+    products = read_table(spark, raw_dir, "legacy_product").select(
+        F.col("id").alias("product_id"), "gl_code", "category", F.col("name").alias("product_name"))
+    retailers = read_table(spark, raw_dir, "legacy_retailer").select(F.col("id").alias("retailer_id"), "first_name", "last_name")
+    in_chain = [F.coalesce(F.lower(name).contains(CHAIN_NAME), F.lit(False)) for name in ("first_name", "last_name")]
+    clean = (read_table(spark, raw_dir, "legacy_purchase").dropDuplicates(["id"])
+             .join(products, "product_id", "left").join(retailers, "retailer_id", "left")
+             .withColumn("is_chainstore", in_chain[0] | in_chain[1])
+             .withColumn("purchase_date", ntz_day("time_stamp", LEGACY_CLOCK_SHIFT_H))
+             .select(*LEGACY_PURCHASE_COLUMNS, *LEGACY_ADDED_COLUMNS, F.trunc("purchase_date", "month").alias("purchase_month")))
+    merge_latest(clean, path, ["id"], [F.col("time_stamp")], "purchase_month")
+    return path
+
+
+def read_legacy_purchases(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(*LEGACY_PURCHASE_COLUMNS, *LEGACY_ADDED_COLUMNS)
+
+
+def legacy_purchase_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load legacy purchases into their clean table and return it."""
+    return read_legacy_purchases(spark, ingest_legacy_purchases(spark, base_dir))
+
+
+LEGACY_PURCHASES_SQL = """
+SELECT DISTINCT p.*, CAST(time_stamp + INTERVAL 7 HOUR AS DATE) AS purchase_date, gl_code, category, g.name AS product_name,
+       first_name, last_name, coalesce(contains(lower(first_name), 'chainstore'), false)
+                              OR coalesce(contains(lower(last_name), 'chainstore'), false) AS is_chainstore
+FROM legacy_purchase p LEFT JOIN legacy_product g ON g.id = product_id LEFT JOIN legacy_retailer r ON r.id = retailer_id
+"""

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from conftest import assert_same, data_dir, duck
 from paylens.plans import backfill as B
 from paylens.plans import ledger as L
 from paylens.plans import merchant_kpis as K
@@ -217,3 +217,39 @@ def test_backfill_stopped_halfway_keeps_its_days_and_sees_late_orders(spark, tmp
     want = sorted(tuple(r) for r in compute(Tables(spark, str(tmp_path))).collect())
     got = sorted(tuple(r) for r in B.read_daily_segments(spark, out).select("valid_date", "segment", "txn", "gtv").collect())
     assert got == want and {r[0].day for r in got} == {2}
+
+
+def _legacy_files(spark, folder, purchases):
+    products = [(1, "GPPC", "Card ", "Thẻ", ), (2, None, None, None)]
+    retailers = [(1, "My ChainStore", None, 5, None), (2, None, "Lan", 5, None)]
+    for name, rows in [("purchase", purchases), ("product", products), ("retailer", retailers)]:
+        spark.createDataFrame(rows, SCHEMAS[f"legacy_{name}"]).write.parquet(f"{folder}/legacy_{name}.parquet")
+    return str(folder)
+
+
+def test_legacy_purchases_load_once_each(spark, tmp_path):
+    late = dt.datetime(2020, 9, 30, 17)  # already October in local time
+    first = [(1, 1, 1, 10, late), (1, 1, 1, 10, late), (2, 2, 2, 10, dt.datetime(2020, 9, 30, 16, 59)), (3, 7, None, 10, None)]
+    one, two = _legacy_files(spark, tmp_path / "one", first), _legacy_files(spark, tmp_path / "two", first[:1] + [(4, None, 9, 5, late)])
+    out = str(tmp_path / "clean")
+    for folder in (one, one, two, one):
+        I.ingest_legacy_purchases(spark, folder, out)
+    rows = sorted(tuple(r) for r in I.read_legacy_purchases(spark, out).collect())
+    assert [r[0] for r in rows] == [1, 2, 3, 4]
+    assert rows[0][5:] == (dt.date(2020, 10, 1), "GPPC", "Card ", "Thẻ", "My ChainStore", None, True)
+    assert rows[1][5:] == (dt.date(2020, 9, 30), None, None, None, None, "Lan", False)
+    assert rows[2][1:] == (7, None, 10, None, None, None, None, None, None, None, False)
+    assert {"purchase_month=2020-09-01", "purchase_month=2020-10-01"} < set(os.listdir(out))
+
+
+def test_legacy_purchases_match_reference_sql(spark, tmp_path):
+    base = data_dir("odd")
+    path = I.ingest_legacy_purchases(spark, base, str(tmp_path / "clean"))
+    assert_same(I.read_legacy_purchases(spark, path), duck(base), I.LEGACY_PURCHASES_SQL)
+
+
+def test_legacy_load_refuses_a_file_without_a_column(spark, tmp_path):
+    folder = _legacy_files(spark, tmp_path / "raw", [(1, 1, 1, 10, None)])
+    spark.read.parquet(f"{folder}/legacy_product.parquet").drop("gl_code").write.parquet(str(tmp_path / "bad" / "legacy_product.parquet"))
+    with pytest.raises(ValueError):
+        I.ingest_legacy_purchases(spark, str(tmp_path / "bad"), str(tmp_path / "clean"))
