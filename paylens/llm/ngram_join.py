@@ -12,9 +12,13 @@ threshold.  Steps:
 4. Classes with equal size and equal prefix form one group.  Groups that share
    a prefix shingle are tied to that shingle's first group, which gathers every
    possible pair in one family without listing pairs.
-5. Families are expanded to their members, whose whole sets are compared in
+5. A passage that many documents share can tie most of them together.  Members
+   of a family beyond ``BLOCK`` therefore go where too much of their whole set
+   is found in no other member: such a set can't be linked.
+6. Families are expanded to their members, whose whole sets are compared in
    blocks; a family beyond ``BLOCK`` members is split into blocks that meet
-   pairwise.  Blocks return edges that span the linked groups, not all pairs.
+   pairwise.  Blocks return edges that span the linked groups, not all pairs,
+   and each member's number of links.
 
 Shingles are 64-bit hashes.  Null texts and texts without words have an empty
 set and link with nothing.  No link is lost and none is estimated.
@@ -74,8 +78,12 @@ def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, n int, k1 long, k2 long, prefix array<long>")
 
 
-def link_sets(ids: np.ndarray, side: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Edges that span the linked groups between two blocks (side 0 and 1), or within one block (side 0 alone)."""
+def link_sets(ids: np.ndarray, side: np.ndarray, sets: list[np.ndarray], copies: np.ndarray,
+              percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Links between two blocks (side 0 and 1), or within one block (side 0 alone).
+
+    Returns edges that span the linked groups, and for every set the number of documents linked with it.
+    """
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, column, held = np.unique(np.concatenate([*sets, np.zeros(0, np.int64)]), return_inverse=True, return_counts=True)
@@ -100,14 +108,45 @@ def link_sets(ids: np.ndarray, side: np.ndarray, sets: list[np.ndarray], percent
         common += x @ y.T
     union = sizes[a][:, None] + sizes[b][None, :] - common
     hit = (100 * common.astype(np.int64) >= percent * union.astype(np.int64)) & (ids[a][:, None] != ids[b][None, :])
-    return spanning_edges(hit, ids[a], ids[b])
+    links = np.zeros(len(sets), np.int64)
+    links[a] = hit @ copies[b]
+    if side.any():
+        links[b] = copies[a] @ hit
+    return *spanning_edges(hit, ids[a], ids[b]), links
+
+
+def _with_whole_sets(docs: DataFrame, placed: DataFrame, size: int) -> DataFrame:
+    """The rows of ``placed`` (all long columns, doc_id among them) with the shingles of their documents."""
+    columns = placed.columns
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in text_slices(batches):
+            found = [s.view(np.int64) for s in shingle_sets(texts, size)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), pa.array(found, pa.list_(pa.int64()))],
+                                             [*columns, "set"])
+
+    schema = ", ".join(f"{c} long" for c in columns) + ", set array<long>"
+    return docs.select("doc_id", "text").join(narrow_side(placed), "doc_id").mapInArrow(whole, schema)
+
 
+def without_partner(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+    """Members (doc_id, n) with so many shingles that no other member holds that they link with none."""
+    held = (_with_whole_sets(docs, members.select("doc_id"), size).select("doc_id", F.explode("set").alias("h"))
+            .groupBy("h").agg(F.count("*").alias("held"), F.min("doc_id").alias("doc_id")))
+    lonely = held.filter("held = 1").groupBy("doc_id").agg(F.count("*").alias("lonely"))
+    return members.join(lonely, "doc_id").filter(F.col("lonely") > F.col("n") - F.ceil(F.col("n") * percent / 100)).select("doc_id")
 
-def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, n_shingles, component_id): the smallest doc_id that links lead to, the document itself included."""
+
+def link_documents(docs: DataFrame, size: int = 5, percent: int = 80, block: int = BLOCK) -> DataFrame:
+    """(doc_id, n_shingles, component_id, n_links) of every document.
+
+    component_id is the smallest doc_id that links lead to, the document itself included; n_links counts the other
+    documents linked directly.
+    """
     ensure_checkpoint_dir(docs.sparkSession)
     sets = _sets(docs, size, percent).checkpoint()
-    classes = sets.filter("n > 0").groupBy("n", "k1", "k2").agg(F.min("doc_id").alias("rep")).checkpoint()
+    classes = sets.filter("n > 0").groupBy("n", "k1", "k2").agg(
+        F.min("doc_id").alias("rep"), F.count("*").alias("copies")).checkpoint()
     copies = sets.select("doc_id", "n", "k1", "k2").join(classes, ["n", "k1", "k2"]).filter("doc_id <> rep")
     first = without(sets, copies)
     entries = first.select(F.col("doc_id").alias("rep"), F.explode("prefix").alias("h"))
@@ -128,27 +167,23 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     ties = postings.join(hubs.select("h", "hub").checkpoint(), "h").select("head", "hub").distinct().filter("head <> hub")
     tied = connected_components(ties, "head", "hub").select(F.col("node").alias("head"), F.col("component_id").alias("family"))
     grown = (members.join(groups.select("n", "k", "head"), ["n", "k"]).join(tied, "head", "left")
-             .select("rep", F.coalesce("family", "head").alias("family")).checkpoint())
+             .select(F.col("rep").alias("doc_id"), "n", F.coalesce("family", "head").alias("family")).checkpoint())
+    counted = grown.groupBy("family").agg(F.count("*").alias("members"))
+    large = grown.join(counted.filter(F.col("members") > block), "family", "left_semi").select("doc_id", "n").checkpoint()
+    if not large.isEmpty():
+        grown = grown.join(without_partner(docs, large, size, percent), "doc_id", "left_anti").checkpoint()
     counted = grown.groupBy("family").agg(F.count("*").alias("members")).filter("members > 1").checkpoint()
 
     # small families share blocks; a large one has blocks of its own that meet pairwise
-    packs = max(1, counted.agg(F.sum("members")).first()[0] or 0) // BLOCK + 1
-    blocks = F.when(F.col("members") <= BLOCK, 1).otherwise(F.ceil(F.col("members") / BLOCK)).cast("int")
+    packs = max(1, counted.agg(F.sum("members")).first()[0] or 0) // block + 1
+    blocks = F.ceil(F.col("members") / block)
     placed = (grown.join(counted, "family").withColumn("blocks", blocks)
-              .withColumn("own", F.pmod(F.xxhash64("rep"), "blocks").cast("int"))
+              .withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks"))
               .withColumn("pack", F.when(F.col("blocks") > 1, F.col("family"))
                           .otherwise(-1 - F.pmod(F.xxhash64("family"), F.lit(packs))))
-              .select(F.col("rep").alias("doc_id"), "pack", "own", "blocks"))
-
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_slices(batches):
-            found = [s.view(np.int64) for s in shingle_sets(texts, size)]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("doc_id", "pack", "own", "blocks")), pa.array(found, pa.list_(pa.int64()))],
-                ["doc_id", "pack", "own", "blocks", "set"])
-
-    compared = (docs.select("doc_id", "text").join(narrow_side(placed), "doc_id")
-                .mapInArrow(whole, "doc_id long, pack long, own int, blocks int, set array<long>")
+              .join(classes.select(F.col("rep").alias("doc_id"), "copies"), "doc_id")
+              .select("doc_id", "pack", "own", "blocks", "copies"))
+    compared = (_with_whole_sets(docs, placed, size)
                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                 .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")))
 
@@ -157,15 +192,22 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         flat = table.column("set").combine_chunks()
         values, offsets = flat.values.to_numpy(), flat.offsets.to_numpy()
         side = (own != table.column("i")[0].as_py()).astype(int)
-        src, dst = link_sets(ids, side, [values[a:b] for a, b in zip(offsets[:-1], offsets[1:])], percent)
-        return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
-
-    edges = compared.groupBy("pack", "i", "j").applyInArrow(compare, "src long, dst long")
-    joined = connected_components(edges).select(F.col("node").alias("rep"), "component_id")
-    named = classes.join(joined, "rep", "left").select(
-        "n", "k1", "k2", F.coalesce("component_id", "rep").alias("component_id")).checkpoint()
+        sets = [values[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
+        src, dst, links = link_sets(ids, side, sets, table.column("copies").to_numpy(), percent)
+        linked = links > 0
+        return pa.table({"src": pa.array(np.concatenate([src, ids[linked]]), pa.int64()),
+                         "dst": pa.array([*dst.tolist(), *[None] * linked.sum()], pa.int64()),
+                         "links": pa.array([*[None] * len(dst), *links[linked].tolist()], pa.int64())})
+
+    found = compared.groupBy("pack", "i", "j").applyInArrow(compare, "src long, dst long, links long").checkpoint()
+    links = found.filter("links IS NOT NULL").groupBy(F.col("src").alias("rep")).agg(F.sum("links").alias("links"))
+    joined = connected_components(found.filter("dst IS NOT NULL")).select(F.col("node").alias("rep"), "component_id")
+    named = classes.join(joined, "rep", "left").join(links, "rep", "left").select(
+        "n", "k1", "k2", F.coalesce("component_id", "rep").alias("component_id"),
+        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")).checkpoint()
     return sets.join(named, ["n", "k1", "k2"], "left").select(
-        "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def linked_documents_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from odd_documents import no_docs, odd_docs
 from paylens.llm.bpe import encode_documents, token_digests, tokenizer_path
 from paylens.llm.licenses import FAMILIES, rules_of, scan_licenses
 from paylens.llm.line_dedup import DEDUPLICATED_LINES_SQL, LineRuns, deduplicate_lines, line_hashes
-from paylens.llm.ngram_join import link_documents
+from paylens.llm.ngram_join import link_documents, without_partner
 from paylens.llm.packing import choose_cuts, pack_documents
 
 needs_tokenizer = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
@@ -93,23 +93,35 @@ def test_full_levels_are_merged(spark):
     assert [r.last_doc for r in runs.common(5).collect()] == [4]
 
 
-def test_document_links_equal_brute_force(odd_docs, no_docs):
+@pytest.mark.parametrize("block", [1000, 3])
+def test_document_links_equal_brute_force(odd_docs, no_docs, block):
     def shingles(text):
         w = re.findall(r"[^ \t-\r]+", (text or "").lower())
         return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
     sets = {r.doc_id: shingles(r.text) for r in odd_docs.collect()}
     group = {i: i for i in sets}
+    linked = {i: sum(1 for j, b in sets.items() if i != j and a and b and 100 * len(a & b) >= 80 * len(a | b)) for i, a in sets.items()}
     for _ in sets:
         for i, a in sets.items():
             for j, b in sets.items():
                 if a and b and 100 * len(a & b) >= 80 * len(a | b):
                     group[i] = group[j] = min(group[i], group[j])
-    out = {r.doc_id: (r.n_shingles, r.component_id) for r in link_documents(odd_docs).collect()}
-    assert out == {i: (len(s), group[i]) for i, s in sets.items()}
+    out = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in link_documents(odd_docs, block=block).collect()}
+    assert out == {i: (len(s), group[i], linked[i]) for i, s in sets.items()}
     assert link_documents(no_docs).count() == 0
 
 
+def test_a_shared_passage_makes_no_partners(spark):
+    passage = " ".join(f"shared{j}" for j in range(60))
+    texts = [" ".join(f"w{i}x{j}" for j in range(60)) + " " + passage for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[3] + " end", texts[3]])), "doc_id long, text string")
+    members = docs.select("doc_id", F.lit(116).alias("n"))
+    assert {r.doc_id for r in without_partner(docs, members, 5, 80).collect()} == set(range(40)) - {3}
+    out = {r.doc_id: (r.component_id, r.n_links) for r in link_documents(docs, block=5).collect()}
+    assert out == {i: (i, 0) for i in range(40)} | {i: (3, 2) for i in (3, 40, 41)}
+
+
 def test_a_common_line_outlives_near_copies_of_its_last_holder(spark):
     shared = "This made-up line is shared by many documents"
     own = [" ".join(f"w{i}x{j}" for j in range(60)) for i in range(6)]
