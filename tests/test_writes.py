@@ -11,6 +11,7 @@ from paylens.plans import backfill as B
 from paylens.plans import ledger as L
 from paylens.plans import merchant_kpis as K
 from paylens.sources import ingest as I
+from paylens.sources.sinks import replace_partition
 from paylens.sources.tables import SCHEMAS, Tables
 from paylens.streaming import upsert as U
 
@@ -248,6 +249,16 @@ def test_legacy_purchases_match_reference_sql(spark, tmp_path):
     assert_same(I.read_legacy_purchases(spark, path), duck(base), I.LEGACY_PURCHASES_SQL)
 
 
+def test_a_failed_rerun_keeps_the_partition(spark, tmp_path):
+    path, rows = str(tmp_path / "ledger"), spark.range(3)
+    replace_partition(rows, path, "month", "2020-10-01")
+    with pytest.raises(Exception):
+        replace_partition(rows.select(F.raise_error(F.lit("stopped")).cast("long").alias("id")), path, "month", "2020-10-01")
+    assert spark.read.parquet(path).count() == 3
+    replace_partition(rows.limit(1), path, "month", "2020-10-01")
+    assert spark.read.parquet(path).count() == 1
+
+
 def test_legacy_load_refuses_a_file_without_a_column(spark, tmp_path):
     folder = _legacy_files(spark, tmp_path / "raw", [(1, 1, 1, 10, None)])
     spark.read.parquet(f"{folder}/legacy_product.parquet").drop("gl_code").write.parquet(str(tmp_path / "bad" / "legacy_product.parquet"))
