@@ -3,9 +3,10 @@
 Each document is reduced to a mask of the filters that it fails, and documents
 with equal masks to one cell with counts, so that the corpus is read once.  A
 recursive query then builds all orders of the filters: it extends each series
-by every filter not yet in it, carries the mask of the filters applied so far,
-and reads that step's figures from the cells.  The work after the first
-pass depends on the number of filters, not on that of documents.
+by every filter not yet in it and carries the mask of the filters applied so
+far.  These few series go to each language's cells, from which every step's
+figures are read.  The work after the first pass depends on the numbers of
+filters and languages, not on that of documents.
 """
 
 from __future__ import annotations
@@ -59,40 +60,44 @@ def failure_cells(docs: DataFrame, labels: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")))
 
 
-# Every series of filters without repetition, with the figures of its last step.  `parts` holds each language's cells
-# as one array (at most one cell for each mask), `filters` the letters and their bits.  LIMIT ALL lifts the limit that
-# recursive queries have on rows, which many languages would reach.
+# Every series of filters without repetition: its last filter, and the bits of those before it.  `filters` holds the
+# letters and their bits.
 SERIES_SQL = """
-WITH RECURSIVE series(part, filter_order, applied, step, letter, kept, removed, redundant, unique_fails, good_lost, toxic_lost) AS (
-    SELECT part, '', 0, 0, '', 0L, 0L, 0L, 0L, 0L, 0L FROM {parts}
+WITH RECURSIVE series(filter_order, before, step, letter, bit) AS (
+    SELECT '', 0, 0, '', 0
   UNION ALL
-    SELECT s.part, s.filter_order || f.letter, s.applied | f.bit, s.step + 1, f.letter,
-           aggregate(p.cells, 0L, (x, c) -> x + if(c.mask & (s.applied | f.bit) = 0, c.n, 0L)),
-           aggregate(p.cells, 0L, (x, c) -> x + if(c.mask & f.bit != 0 AND c.mask & s.applied = 0, c.n, 0L)),
-           aggregate(p.cells, 0L, (x, c) -> x + if(c.mask & f.bit != 0 AND c.mask & s.applied != 0, c.n, 0L)),
-           aggregate(p.cells, 0L, (x, c) -> x + if(c.mask = f.bit, c.n, 0L)),
-           aggregate(p.cells, 0L, (x, c) -> x + if(c.mask & f.bit != 0 AND c.mask & s.applied = 0, c.good, 0L)),
-           aggregate(p.cells, 0L, (x, c) -> x + if(c.mask & f.bit != 0 AND c.mask & s.applied = 0, c.toxic, 0L))
-    FROM series s JOIN {parts} p ON p.part = s.part JOIN {filters} f ON s.applied & f.bit = 0
+    SELECT s.filter_order || f.letter, s.before | s.bit, s.step + 1, f.letter, f.bit
+    FROM series s JOIN {filters} f ON (s.before | s.bit) & f.bit = 0
 )
-SELECT * FROM series LIMIT ALL
+SELECT * FROM series WHERE step > 0
 """
 
+# The figures of a series' last step, from an array with one language's cells (at most one for each mask).
+FIGURES = {
+    "kept": "aggregate(cells, 0L, (x, c) -> x + if(c.mask & (before | bit) = 0, c.n, 0L))",
+    "removed": "aggregate(cells, 0L, (x, c) -> x + if(c.mask & bit != 0 AND c.mask & before = 0, c.n, 0L))",
+    "redundant": "aggregate(cells, 0L, (x, c) -> x + if(c.mask & bit != 0 AND c.mask & before != 0, c.n, 0L))",
+    "unique_fails": "aggregate(cells, 0L, (x, c) -> x + if(c.mask = bit, c.n, 0L))",
+    "good_lost": "aggregate(cells, 0L, (x, c) -> x + if(c.mask & bit != 0 AND c.mask & before = 0, c.good, 0L))",
+    "toxic_lost": "aggregate(cells, 0L, (x, c) -> x + if(c.mask & bit != 0 AND c.mask & before = 0, c.toxic, 0L))",
+}
+
 
 def filter_orders(cells: DataFrame) -> DataFrame:
     """One row per part, order of all filters and step, with the figures of that step."""
     spark = cells.sparkSession
     ensure_checkpoint_dir(spark)
     parts = cells.groupBy("part").agg(F.collect_list(F.struct("mask", "n", "good", "toxic")).alias("cells")).checkpoint()
-    filters = spark.createDataFrame([(k, 1 << i) for i, k in enumerate(FILTERS)], "letter string, bit int")
-    series = spark.sql(SERIES_SQL, parts=parts, filters=filters).checkpoint()
+    filters = spark.createDataFrame([(k, 1 << i) for i, k in enumerate(FILTERS)], "letter string, bit int").coalesce(1)
+    series = spark.sql(SERIES_SQL, filters=F.broadcast(filters)).checkpoint()
     whole = series.filter(F.col("step") == len(FILTERS)).select(
-        "part", "filter_order", F.explode(F.sequence(F.lit(1), F.lit(len(FILTERS)))).alias("step"))
+        "filter_order", F.explode(F.sequence(F.lit(1), F.lit(len(FILTERS)))).alias("step"))
     steps = whole.withColumn("series", F.expr("left(filter_order, step)")).join(
-        series.drop("step").withColumnRenamed("filter_order", "series"), ["part", "series"])
-    total = steps.groupBy("part", "letter").agg(F.sum("removed").alias("shapley"))
-    return steps.join(total, ["part", "letter"]).select(
-        "part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley")
+        F.broadcast(series.drop("step").withColumnRenamed("filter_order", "series")), "series")
+    figures = parts.crossJoin(F.broadcast(steps)).select(
+        "part", "filter_order", "step", "letter", *(F.expr(e).alias(c) for c, e in FIGURES.items()))
+    total = figures.groupBy("part", "letter").agg(F.sum("removed").alias("shapley"))
+    return figures.join(total, ["part", "letter"]).select("part", "filter_order", "step", *FIGURES, "shapley")
 
 
 def filter_interactions(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -93,3 +93,22 @@ def test_orders_of_many_parts(spark):
     cells = spark.range(3500).select(F.col("id").cast("string").alias("part"), F.lit(1).alias("mask"), F.lit(2).alias("n"),
                                      F.lit(0).alias("good"), F.lit(0).alias("toxic"))
     assert filter_orders(cells).agg(F.count("*"), F.sum("removed")).first() == (3500 * 600, 3500 * 240)
+
+
+def test_orders_need_few_tasks_on_many_partitions(spark):
+    cells = spark.createDataFrame([("en", 1, 2, 0, 0)], "part string, mask int, n long, good long, toxic long")
+    settings = {"spark.sql.shuffle.partitions": "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setJobGroup("filter orders", "filter orders")
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        assert filter_orders(cells).count() == 600
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    stages = {s for j in tracker.getJobIdsForGroup("filter orders") for s in tracker.getJobInfo(j).stageIds}
+    tasks = sum(info.numTasks for s in stages if (info := tracker.getStageInfo(s)))
+    assert 0 < tasks < 40 * 50, tasks
