@@ -12,9 +12,12 @@ threshold.  Steps:
 4. Classes with equal size and equal prefix form one group.  Groups that share
    a prefix shingle are tied to that shingle's first group, which gathers every
    possible pair in one family without listing pairs.
-5. Families are expanded to their members, whose whole sets are compared in
-   blocks; a family beyond ``BLOCK`` members is split into blocks that meet
-   pairwise.  Blocks return edges that span the linked groups, not all pairs.
+5. In large corpora chance ties chain unlike classes into one large family.
+   The members of families beyond ``BLOCK`` show their whole sets, and steps 3
+   and 4 are repeated with these: only near copies stay together.
+6. Families are expanded to their members, whose whole sets are compared in
+   blocks; a family still beyond ``BLOCK`` members is split into blocks that
+   meet pairwise.  Blocks return edges that span the linked groups, not all pairs.
 
 Shingles are 64-bit hashes.  Null texts and texts without words have an empty
 set and link with nothing.  No link is lost and none is estimated.
@@ -28,6 +31,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from paylens.llm.joins import narrow_side, without
 from paylens.llm.text_batches import mix, shingle_sets, text_slices
@@ -103,23 +107,33 @@ def link_sets(ids: np.ndarray, side: np.ndarray, sets: list[np.ndarray], percent
     return spanning_edges(hit, ids[a], ids[b])
 
 
-def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, n_shingles, component_id): the smallest doc_id that links lead to, the document itself included."""
-    ensure_checkpoint_dir(docs.sparkSession)
-    sets = _sets(docs, size, percent).checkpoint()
-    classes = sets.filter("n > 0").groupBy("n", "k1", "k2").agg(F.min("doc_id").alias("rep")).checkpoint()
-    copies = sets.select("doc_id", "n", "k1", "k2").join(classes, ["n", "k1", "k2"]).filter("doc_id <> rep")
-    first = without(sets, copies)
-    entries = first.select(F.col("doc_id").alias("rep"), F.explode("prefix").alias("h"))
+def _whole_sets(docs: DataFrame, chosen: DataFrame, size: int) -> DataFrame:
+    """The rows of ``chosen``, which name documents by doc_id, each with its document's whole ``set``."""
+    names = chosen.columns
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in text_slices(batches):
+            found = [s.view(np.int64) for s in shingle_sets(texts, size)]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in names), pa.array(found, pa.list_(pa.int64()))], [*names, "set"])
+
+    schema = StructType([*chosen.schema.fields, StructField("set", ArrayType(LongType()))])
+    return docs.select("doc_id", "text").join(narrow_side(chosen), "doc_id").select(*names, "text").mapInArrow(read, schema)
+
+
+def tied_families(shown: DataFrame) -> DataFrame:
+    """(rep, n, family, members): families of two classes or more that hold every possible pair.
+
+    ``shown`` has a row for each class: rep, the size n of its set, the shingles that it shows, and how many of these
+    any linked class is sure to show as well (``needed``).
+    """
+    entries = shown.select("rep", F.explode("shingles").alias("h"))
     held = entries.groupBy("h").agg(F.count("*").alias("held")).filter("held > 1").checkpoint()
 
-    # of a prefix of p shingles, r are sure to be shared: one of the p - r + 1 rarest is among them
-    needed = F.floor((F.col("n") - F.ceil(F.col("n") * percent / 100)) / 2).cast("int") + 1
+    # of p shown shingles, r are sure to be shared: one of the p - r + 1 rarest is among them
     known = entries.join(held, "h").groupBy("rep").agg(F.array_sort(F.collect_list(F.struct("held", "h"))).alias("shared"))
-    sizes = first.select(F.col("doc_id").alias("rep"), "n", F.size("prefix").alias("p"))
-    alone = F.col("p") - F.size("shared")
-    wanted = F.col("p") - F.least(needed, "p") + 1 - alone
-    prefixes = known.join(sizes, "rep").filter(wanted > 0).select(
+    wanted = F.size("shared") - F.col("needed") + 1
+    prefixes = known.join(shown.select("rep", "n", "needed"), "rep").filter(wanted > 0).select(
         "rep", "n", F.transform(F.slice("shared", 1, wanted), lambda s: s.h).alias("prefix"))
     members = prefixes.withColumn("k", F.xxhash64("prefix")).checkpoint()
     groups = members.groupBy("n", "k").agg(F.min("rep").alias("head"), F.any_value("prefix").alias("prefix")).checkpoint()
@@ -128,27 +142,42 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     ties = postings.join(hubs.select("h", "hub").checkpoint(), "h").select("head", "hub").distinct().filter("head <> hub")
     tied = connected_components(ties, "head", "hub").select(F.col("node").alias("head"), F.col("component_id").alias("family"))
     grown = (members.join(groups.select("n", "k", "head"), ["n", "k"]).join(tied, "head", "left")
-             .select("rep", F.coalesce("family", "head").alias("family")).checkpoint())
-    counted = grown.groupBy("family").agg(F.count("*").alias("members")).filter("members > 1").checkpoint()
+             .select("rep", "n", F.coalesce("family", "head").alias("family")).checkpoint())
+    counted = grown.groupBy("family").agg(F.count("*").alias("members")).filter("members > 1")
+    return grown.join(counted, "family").select("rep", "n", "family", "members").checkpoint()
+
+
+def possible_families(docs: DataFrame, classes: DataFrame, size: int, percent: int, block: int = BLOCK) -> DataFrame:
+    """(rep, n, family, members) for classes (doc_id, n, prefix); those in families beyond ``block`` are tied by whole sets."""
+    needed = F.floor((F.col("n") - F.ceil(F.col("n") * percent / 100)) / 2).cast("int") + 1
+    families = tied_families(classes.select(
+        F.col("doc_id").alias("rep"), "n", F.col("prefix").alias("shingles"), F.least(needed, F.size("prefix")).alias("needed")))
+    large = families.filter(F.col("members") > block)
+    if large.isEmpty():
+        return families
+    whole = _whole_sets(docs, large.select(F.col("rep").alias("doc_id"), "n").distinct(), size).checkpoint()
+    least = F.ceil(F.col("n") * percent / 100).cast("int")
+    return families.filter(F.col("members") <= block).unionByName(tied_families(whole.select(
+        F.col("doc_id").alias("rep"), "n", F.col("set").alias("shingles"), least.alias("needed"))))
+
+
+def link_documents(docs: DataFrame, size: int = 5, percent: int = 80, block: int = BLOCK) -> DataFrame:
+    """(doc_id, n_shingles, component_id): the smallest doc_id that links lead to, the document itself included."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    sets = _sets(docs, size, percent).checkpoint()
+    classes = sets.filter("n > 0").groupBy("n", "k1", "k2").agg(F.min("doc_id").alias("rep")).checkpoint()
+    copies = sets.select("doc_id", "n", "k1", "k2").join(classes, ["n", "k1", "k2"]).filter("doc_id <> rep")
+    families = possible_families(docs, without(sets, copies), size, percent, block)
 
     # small families share blocks; a large one has blocks of its own that meet pairwise
-    packs = max(1, counted.agg(F.sum("members")).first()[0] or 0) // BLOCK + 1
-    blocks = F.when(F.col("members") <= BLOCK, 1).otherwise(F.ceil(F.col("members") / BLOCK)).cast("int")
-    placed = (grown.join(counted, "family").withColumn("blocks", blocks)
+    packs = (families.count() or 1) // block + 1
+    blocks = F.when(F.col("members") <= block, 1).otherwise(F.ceil(F.col("members") / block)).cast("int")
+    placed = (families.withColumn("blocks", blocks)
               .withColumn("own", F.pmod(F.xxhash64("rep"), "blocks").cast("int"))
               .withColumn("pack", F.when(F.col("blocks") > 1, F.col("family"))
                           .otherwise(-1 - F.pmod(F.xxhash64("family"), F.lit(packs))))
               .select(F.col("rep").alias("doc_id"), "pack", "own", "blocks"))
-
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_slices(batches):
-            found = [s.view(np.int64) for s in shingle_sets(texts, size)]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("doc_id", "pack", "own", "blocks")), pa.array(found, pa.list_(pa.int64()))],
-                ["doc_id", "pack", "own", "blocks", "set"])
-
-    compared = (docs.select("doc_id", "text").join(narrow_side(placed), "doc_id")
-                .mapInArrow(whole, "doc_id long, pack long, own int, blocks int, set array<long>")
+    compared = (_whole_sets(docs, placed, size)
                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                 .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")))
 

@@ -9,6 +9,9 @@ can't do where the join reuses the aggregate's partitioning.  No node's
 neighbourhood is ever collected into one row.  The loop converges in
 O(log^2 n) rounds; each step's edges are checkpointed to the cluster's
 checkpoint folder to keep the lineage short and survive executor loss.
+Spark estimates a join's size as the product of its sides, through checkpoints
+too, so that the estimate of an iterated frame becomes a number of megabytes.
+Each search therefore starts from edges whose size was measured.
 
 At convergence every edge (u, v) has u > v and v is the smallest node of the
 component: the graph is a set of stars centred on the component minimum.
@@ -16,6 +19,7 @@ component: the graph is a set of stars centred on the component minimum.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,12 +54,22 @@ def _settled(e: DataFrame) -> bool:
     return e.groupBy("u").agg(F.count_distinct("v").alias("n")).filter(F.col("n") > 1).limit(1).count() == 0
 
 
+def _measured(rows: DataFrame) -> DataFrame:
+    """The rows, checkpointed with their real size in place of Spark's estimate."""
+    kept = rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        kept.count()
+        return kept.select("*").checkpoint()
+    finally:
+        kept.unpersist()
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component_id, component_size) for every node on an edge; id = smallest node."""
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    e = (edges.select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v"))
-         .filter(F.col("u") != F.col("v")).distinct().checkpoint())
+    e = _measured(edges.select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v"))
+                  .filter(F.col("u") != F.col("v")).distinct())
     for _ in range(MAX_ROUNDS):
         e = _small_star(_large_star(e).checkpoint()).checkpoint()
         if _settled(e):

@@ -18,7 +18,7 @@ from odd_documents import no_docs, odd_docs
 from paylens.llm.bpe import encode_documents, token_digests, tokenizer_path
 from paylens.llm.licenses import FAMILIES, rules_of, scan_licenses
 from paylens.llm.line_dedup import DEDUPLICATED_LINES_SQL, LineRuns, deduplicate_lines, line_hashes
-from paylens.llm.ngram_join import link_documents
+from paylens.llm.ngram_join import _sets, link_documents, possible_families
 from paylens.llm.packing import choose_cuts, pack_documents
 
 needs_tokenizer = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
@@ -110,6 +110,26 @@ def test_document_links_equal_brute_force(odd_docs, no_docs):
     assert link_documents(no_docs).count() == 0
 
 
+def test_a_shared_half_makes_no_family(spark):
+    # made-up texts: 40 share one half and differ in the other, and two of them have a near copy
+    shared = " ".join(f"s{j}" for j in range(200))
+    texts = [" ".join(f"w{i}x{j}" for j in range(200)) + " " + shared for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[3] + " more", texts[8] + " more"])), "doc_id long, text string")
+    classes = _sets(docs, 5, 80)
+    assert possible_families(docs, classes, 5, 80).count() == 42
+    families = possible_families(docs, classes, 5, 80, block=10).collect()
+    assert {(r.rep, r.family, r.members) for r in families} == {(3, 3, 2), (40, 3, 2), (8, 8, 2), (41, 8, 2)}
+    linked = {r.doc_id: r.component_id for r in link_documents(docs, block=10).collect()}
+    assert linked == {i: i for i in range(40)} | {40: 3, 41: 8}
+
+
+def test_links_across_blocks(spark):
+    # made-up texts: each shares all but one passage with the next, so that one chain is longer than a block
+    words = [f"w{j}" for j in range(600)]
+    docs = spark.createDataFrame([(i, " ".join(words[10 * i:10 * i + 300])) for i in range(30)] + [(30, "apart")], "doc_id long, text string")
+    assert {r.component_id for r in link_documents(docs, block=4).filter("doc_id < 30").collect()} == {0}
+
+
 def test_a_common_line_outlives_near_copies_of_its_last_holder(spark):
     shared = "This made-up line is shared by many documents"
     own = [" ".join(f"w{i}x{j}" for j in range(60)) for i in range(6)]
