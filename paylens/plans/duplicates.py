@@ -4,7 +4,11 @@ Accounts match when they share a phone, or when both names and addresses are
 alike.  Alike texts share one of their rarest three-character pieces: if two
 sets have a similarity of t, then among the rarest n - t*n + 1 pieces of each
 at least one is common.  Accounts meet only where that holds for the name and
-for the address, and each meeting is then measured exactly.
+for the address.  Marks of 128 bits rule out most meetings of unlike texts on
+the spot; each remaining pair is then measured exactly.
+
+Every join is a merge join by hint: Spark's estimates don't see how much the
+pieces of a text outgrow it, and would send them whole to every task.
 """
 
 from __future__ import annotations
@@ -41,13 +45,20 @@ def trigrams(texts: pd.Series) -> pd.Series:
 
 
 def rarest(accounts: DataFrame, grams: str) -> DataFrame:
-    """(merchant_id, key, size): the rarest pieces of each account, enough to meet all that are alike."""
-    each = accounts.select("merchant_id", F.size(grams).alias("size"), F.explode(grams).alias("key"))
+    """(account, keys): the rarest pieces of each account, enough to meet all that are alike."""
+    each = accounts.select("account", F.explode(grams).alias("key"))
     counts = each.groupBy("key").agg(F.count("*").alias("n"))
-    needed = F.col("size") - F.ceil(F.col("size") * ALIKE_PERCENT / 100.0 - 1e-9) + 1
     ordered = F.sort_array(F.collect_list(F.struct("n", "key")))
-    return each.join(counts, "key").groupBy("merchant_id", "size").agg(ordered.alias("keys")).select(
-        "merchant_id", "size", F.slice("keys.key", F.lit(1), needed.cast("int")).alias("keys"))
+    size = F.size("keys")
+    needed = size - F.ceil(size * ALIKE_PERCENT / 100.0 - 1e-9) + 1
+    return each.join(counts.hint("merge"), "key").groupBy("account").agg(ordered.alias("keys")).select(
+        "account", F.slice("keys.key", F.lit(1), needed.cast("int")).alias("keys"))
+
+
+def marks(grams: str, word: int) -> Column:
+    """Half of a text's marks: each piece sets one of 128 bits, of which ``word`` (0 or 1) holds 64."""
+    return F.expr(f"aggregate({grams}, 0L, (s, g) -> s | if(pmod(xxhash64(g), 128) div 64 = {word}, "
+                  "shiftleft(1L, int(pmod(xxhash64(g), 64))), 0L))")
 
 
 def similarity(a: Column, b: Column) -> Column:
@@ -64,28 +75,34 @@ def pairs_of(keyed: DataFrame, keys: list[str], condition: Column | None = None)
         on = on & (F.col(f"a.{k}") == F.col(f"b.{k}"))
     if condition is not None:
         on = on & condition
-    return a.join(b, on).select(F.col("a.merchant_id").alias("merchant_id_1"), F.col("b.merchant_id").alias("merchant_id_2")).distinct()
+    return a.join(b.hint("merge"), on).select(F.col("a.merchant_id").alias("merchant_id_1"), F.col("b.merchant_id").alias("merchant_id_2")).distinct()
 
 
-def near_sizes(column: str) -> Column:
-    """Sets of very different size cannot be alike."""
-    a, b = F.col(f"a.{column}"), F.col(f"b.{column}")
-    return F.least(a, b) * 100 >= F.greatest(a, b) * ALIKE_PERCENT
+def may_be_alike(column: str) -> Column:
+    """False only for sets that can't be alike: their sizes, or the marks that only one of them has, differ too much."""
+    a, b = F.col(f"a.{column}_size"), F.col(f"b.{column}_size")
+    differing = sum((F.bit_count(F.col(f"a.{column}_marks_{w}").bitwiseXOR(F.col(f"b.{column}_marks_{w}"))) for w in (0, 1)), F.lit(0))
+    return (F.least(a, b) * 100 >= F.greatest(a, b) * ALIKE_PERCENT) & (
+        differing * (100 + ALIKE_PERCENT) <= (a + b) * (100 - ALIKE_PERCENT))
 
 
 def duplicate_merchant_accounts(t) -> DataFrame:
     """Pairs of network merchants that share a phone or are alike in name and address."""
     ensure_checkpoint_dir(t.spark)
     merchants = network_merchants(t.merchant).select(F.col("id").alias("merchant_id"), "m_name", "address", "contact")
-    accounts = merchants.select("merchant_id", trigrams("m_name").alias("name"), trigrams("address").alias("address")).checkpoint()
+    accounts = merchants.select("merchant_id", trigrams("m_name").alias("name"), trigrams("address").alias("address")).withColumn(
+        "account", F.monotonically_increasing_id()).checkpoint()
 
-    names, places = rarest(accounts, "name"), rarest(accounts, "address")
-    keyed = names.select("merchant_id", F.col("size").alias("name_size"), F.explode("keys").alias("name_key")).join(
-        places.select("merchant_id", F.col("size").alias("place_size"), F.explode("keys").alias("place_key")), "merchant_id")
-    alike = pairs_of(keyed, ["name_key", "place_key"], near_sizes("name_size") & near_sizes("place_size"))
+    looks = [c for text in ("name", "address") for c in (
+        F.size(text).alias(f"{text}_size"), marks(text, 0).alias(f"{text}_marks_0"), marks(text, 1).alias(f"{text}_marks_1"))]
+    keyed = accounts.select("account", "merchant_id", *looks)
+    for text in ("name", "address"):
+        keyed = keyed.join(rarest(accounts, text).hint("merge"), "account").withColumn(f"{text}_key", F.explode("keys")).drop("keys")
+    keyed = keyed.withColumn("keys", F.xxhash64("name_key", "address_key")).drop("account", "name_key", "address_key")
+    alike = pairs_of(keyed, ["keys"], may_be_alike("name") & may_be_alike("address"))
 
     numbers = merchants.select("merchant_id", F.col("contact").alias("phone")).unionAll(
-        owners(t.merchant_user).join(merchants.select("merchant_id"), "merchant_id", "left_semi").select("merchant_id", "merchant_phone"))
+        owners(t.merchant_user).join(merchants.select("merchant_id").hint("merge"), "merchant_id", "left_semi").select("merchant_id", "merchant_phone"))
     digits = F.regexp_replace("phone", "[^0-9]", "")
     phones = numbers.filter(F.length(digits) >= PHONE_DIGITS).select(
         "merchant_id", F.right(digits, F.lit(PHONE_DIGITS)).alias("phone")).distinct()
@@ -94,7 +111,8 @@ def duplicate_merchant_accounts(t) -> DataFrame:
         pairs_of(phones, ["phone"]).withColumn("same_phone", F.lit(True))).groupBy("merchant_id_1", "merchant_id_2").agg(
         F.max("same_phone").alias("same_phone"))
     for n in (1, 2):
-        pairs = pairs.join(accounts.select(*(F.col(c).alias(f"{c}_{n}") for c in accounts.columns)), f"merchant_id_{n}")
+        texts = accounts.select(*(F.col(c).alias(f"{c}_{n}") for c in ("merchant_id", "name", "address")))
+        pairs = pairs.join(texts.hint("merge"), f"merchant_id_{n}")
     measured = pairs.select("merchant_id_1", "merchant_id_2", similarity(F.col("name_1"), F.col("name_2")).alias("name_similarity"),
                             similarity(F.col("address_1"), F.col("address_2")).alias("address_similarity"), "same_phone")
     return measured.filter(F.col("same_phone") | (F.least("name_similarity", "address_similarity") >= ALIKE_PERCENT / 100))

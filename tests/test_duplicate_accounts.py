@@ -34,3 +34,13 @@ def test_alike_and_sharing_accounts(spark):
     out = duplicate_merchant_accounts(Tables(spark, "", {"merchant": merchant, "merchant_user": users})).collect()
     assert {(r.merchant_id_1, r.merchant_id_2, r.same_phone) for r in out} == {(1, 2, False), (1, 4, True), (6, 7, True)}
     assert {r.name_similarity for r in out if r.merchant_id_1 == 6} == {0.0}
+
+
+def test_no_account_table_is_sent_whole(spark):
+    # made-up shops; Spark believes that their pieces are as few as the accounts
+    merchant = spark.range(50).select("id", F.lit("Shop An").alias("m_name"), F.lit("1 Hoa").alias("address"), F.lit("1").alias("contact"),
+                                      F.lit(60000).alias("merchant_source"), F.lit(1).alias("m_type"))
+    users = spark.createDataFrame([], "uid long, merchant_id long, phone string, role int")
+    out = duplicate_merchant_accounts(Tables(spark, "", {"merchant": merchant, "merchant_user": users}))
+    assert out.count() == 50 * 49 // 2
+    assert "Broadcast" not in out._jdf.queryExecution().executedPlan().toString()
