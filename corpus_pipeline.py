@@ -18,11 +18,12 @@ from paylens.llm.line_dedup import deduplicate_lines
 from paylens.llm.ngram_join import link_documents
 from paylens.llm.packing import pack_documents
 from paylens.llm.toxicity import REJECT, fit_toxicity, score_toxicity
-from paylens.session import shared_root
+from paylens.session import ensure_small_batches, shared_root
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below the limit."""
+    ensure_small_batches(spark)
     labels = spark.read.parquet(f"{base_dir}/labels.parquet")
     model = fit_toxicity(docs, labels)
     toxic = score_toxicity(docs, model, with_spans=False).filter(F.col("score") >= REJECT)
@@ -31,6 +32,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents with letters that are near to a language the corpus names."""
+    ensure_small_batches(spark)
     found = identify_languages(docs, fit_languages(docs))
     far = found.filter((F.col("lang_pred") == "und") | (F.col("cosine") < MIN_COSINE))
     return without(docs, far)
@@ -48,6 +50,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
     It is also the largest doc_id that keeps a line many documents shared, so the line's last copy stays with it.
     """
+    ensure_small_batches(spark)
     links = link_documents(docs).select("doc_id", "component_id").checkpoint()
     last = links.groupBy("component_id").agg(F.max("doc_id").alias("doc_id"))
     return without(docs, links.join(last.select("doc_id"), "doc_id", "left_anti"))
@@ -55,6 +58,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token sequences for training, as pieces of documents."""
+    ensure_small_batches(spark)
     return pack_documents(docs)
 
 

@@ -40,6 +40,7 @@ from paylens.operators.components import connected_components
 from paylens.session import ensure_checkpoint_dir
 
 BLOCK = 1000
+SLICE = 500_000  # bytes of text read at once
 
 
 def least_common(n: int, percent: int) -> int:
@@ -65,7 +66,7 @@ def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """(doc_id, n, k1, k2, prefix): the set's size, a 128-bit digest of it, and its prefix."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_slices(batches):
+        for batch, texts in text_slices(batches, max_bytes=SLICE):
             sets = shingle_sets(texts, size)
             k1 = np.array([s.sum() for s in sets], np.uint64)
             k2 = np.array([mix(s * np.uint64(7)).sum() for s in sets], np.uint64)
@@ -93,7 +94,7 @@ def link_sets(ids: np.ndarray, side: np.ndarray, sets: list[np.ndarray], percent
     row_a[a], row_b[b] = np.arange(len(a)), np.arange(len(b))
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    width = 4096
+    width = 1024
     for first in range(0, column[-1] + 1 if len(column) else 0, width):
         s = slice(*np.searchsorted(column, [first, first + width]))
         x = np.zeros((len(a), width), np.float32)
@@ -112,7 +113,7 @@ def _whole_sets(docs: DataFrame, chosen: DataFrame, size: int) -> DataFrame:
     names = chosen.columns
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_slices(batches):
+        for batch, texts in text_slices(batches, max_bytes=SLICE):
             found = [s.view(np.int64) for s in shingle_sets(texts, size)]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in names), pa.array(found, pa.list_(pa.int64()))], [*names, "set"])

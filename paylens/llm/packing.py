@@ -31,6 +31,7 @@ from paylens.llm.text_batches import text_slices
 SENTENCE_PRICE = 8
 FORCED_PRICE = 64
 FORCED_STEP = 64
+ENCODED = 500_000  # bytes of text encoded at once
 
 
 def choose_cuts(places: np.ndarray, prices: np.ndarray, window: int) -> np.ndarray:
@@ -66,6 +67,20 @@ def window_cuts(doc_ends: np.ndarray, sentence_ends: np.ndarray, window: int) ->
     return choose_cuts(places, prices[first], window)
 
 
+def stream_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The blocks of a stream of documents, whatever size its batches have: a batch's last block runs on into the next."""
+    last = None
+    for batch in batches:
+        if last is not None:
+            batch, last = pa.concat_batches([last, batch]), None
+        for block, _ in text_slices(iter([batch])):
+            if last is not None:
+                yield last
+            last = block
+    if last is not None:
+        yield last
+
+
 def pack_documents(docs: DataFrame, window: int = 2048, end_id: int = 1, tokenizer: str | None = None,
                    keep_ids: bool = True) -> DataFrame:
     """One row per piece of a document in a sequence.
@@ -79,8 +94,11 @@ def pack_documents(docs: DataFrame, window: int = 2048, end_id: int = 1, tokeniz
         e = encoder(path)
         closes = np.fromiter((t.removesuffix("</w>")[-1:] in (".", "!", "?") for t in e.token), bool, len(e.token))
         sequence = TaskContext.get().partitionId() << 40
-        for batch, texts in text_slices(batches):
-            ids, bounds = e.encode_batch(texts)
+        for batch in stream_blocks(batches):
+            # encoding takes far more memory than the ids, so a block is encoded in parts
+            parts = [e.encode_batch(texts) for _, texts in text_slices(iter([batch]), max_bytes=ENCODED)]
+            ids = np.concatenate([i for i, _ in parts])
+            bounds = np.concatenate(([0], np.cumsum(np.concatenate([np.diff(b) for _, b in parts]))))
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
             doc_ends = bounds[1:] + np.arange(1, len(bounds))
             cuts = window_cuts(doc_ends, np.flatnonzero(closes[ids]) + 1, window)

@@ -9,17 +9,19 @@ import zlib
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from corpus_pipeline import drop_near_duplicates, drop_repeated_lines
 from odd_documents import no_docs, odd_docs
 from paylens.llm.bpe import encode_documents, token_digests, tokenizer_path
 from paylens.llm.licenses import FAMILIES, rules_of, scan_licenses
 from paylens.llm.line_dedup import DEDUPLICATED_LINES_SQL, LineRuns, deduplicate_lines, line_hashes
 from paylens.llm.ngram_join import _sets, link_documents, possible_families
-from paylens.llm.packing import choose_cuts, pack_documents
+from paylens.llm.packing import choose_cuts, pack_documents, stream_blocks
 
 needs_tokenizer = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 
@@ -139,6 +141,32 @@ def test_a_common_line_outlives_near_copies_of_its_last_holder(spark):
     assert {r.doc_id: shared in r.text for r in kept.collect()} == {0: False, 1: False, 3: False, 4: False, 5: False, 6: True}
 
 
+def test_near_duplicates_reach_tasks_in_small_batches(spark, monkeypatch):
+    # made-up texts: 12 MB in one partition, every third a near copy of the one before it
+    docs = spark.range(0, 600, 1, 1).selectExpr(
+        "id AS doc_id", "concat_ws(' ', transform(sequence(1, 2000), j -> concat('w', id - int(id % 3 = 2), 'x', j)), id) AS text")
+    sizes = []
+
+    def watched(rows):
+        def measure(batches):
+            for b in batches:
+                yield pa.RecordBatch.from_arrays([pa.array([b.nbytes])], ["size"])
+
+        sizes.extend(r.size for r in rows.mapInArrow(measure, "size long").collect())
+        return link_documents(rows)
+
+    monkeypatch.setattr(corpus_pipeline, "link_documents", watched)
+    kept = {r.doc_id for r in drop_near_duplicates(spark, docs, "").select("doc_id").collect()}
+    assert kept == {i for i in range(600) if i % 3 != 1}
+    assert sum(sizes) > 10_000_000 and max(sizes) < 5_000_000
+
+
+def test_blocks_do_not_depend_on_batches():
+    table = pa.table({"doc_id": range(90), "text": [None if i % 9 == 4 else "x" * (i * 1777 % 300_000) for i in range(90)]})
+    whole, parts = ([b.column("doc_id").to_pylist() for b in stream_blocks(iter(table.to_batches(n)))] for n in (90, 7))
+    assert whole == parts and len(whole) > 3 and sum(whole, []) == [*range(90)]
+
+
 def test_license_places_and_suppression(spark, odd_docs):
     docs = spark.createDataFrame([
         (1, "Under the MIT License. Again: under  the mit-license"), (2, "CC BY-NC-SA 4.0"),
