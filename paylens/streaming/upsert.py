@@ -19,7 +19,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.session import ensure_checkpoint_dir, shared_root
+from paylens.session import adaptive_execution, ensure_checkpoint_dir, shared_root
 
 # Number of hash buckets of the key used as the partition column of
 # key-value tables (first purchases, first top-ups, per-order state).
@@ -102,7 +102,11 @@ def upsert_partitions(batch: DataFrame, path: str, keys: list[str], partition_co
 
     # A micro-batch of a stateful query is computed once; the merge reads its written copy.
     ensure_checkpoint_dir(batch.sparkSession)
-    _merge(batch.checkpoint(), path, keys, partition_col, combine, moves=False)
+    written = batch.checkpoint()
+    # Spark switches adaptive execution off for streams, as their state needs fixed partitions.  Without it
+    # the rebalance hint does nothing, and every task writes a small file into every partition of the table.
+    with adaptive_execution(batch.sparkSession, True):
+        _merge(written, path, keys, partition_col, combine, moves=False)
 
 
 def stream_location(spark: SparkSession, job: str, source_dir: str, output: str | None = None) -> tuple[str, str]:

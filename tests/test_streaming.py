@@ -120,3 +120,17 @@ def test_one_file_per_micro_batch_gives_the_same_table(spark, tmp_path):
     assert len(q.recentProgress) >= 3
     got = sorted(tuple(r) for r in S.read_merchant_daily_sales(spark, table).collect())
     assert got == [(1, dt.date(2020, 10, 5), 1, 30_000), (1, dt.date(2020, 10, 6), 1, 10_000)]
+
+
+def test_a_day_of_many_merchants_is_one_file(spark, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    rows = [order("n", None, "Completed", "Water", None, OCT5)]
+    for step in (1, 2):                                                      # the first write, then a merge
+        rows += [order(f"{step}-{m}-{day}", m, "Completed", "Water", 10_000_00000, OCT5 + day * DAY) for m in range(40) for day in (0, 1)]
+        append(spark, src, "sales_order", rows)                              # brings the earlier orders again
+        q, table = S.stream_merchant_daily_sales(spark, src, output=out)
+        drain(q)
+        stored = S.read_merchant_daily_sales(spark, table)
+        assert {tuple(r) for r in stored.collect()} == {(None, dt.date(2020, 10, 5), 1, None)} | {
+            (m, dt.date(2020, 10, 5 + day), step, step * 10_000) for m in range(40) for day in (0, 1)}
+        assert len(stored.inputFiles()) == 2
