@@ -13,6 +13,7 @@ pieces of a text outgrow it, and would send them whole to every task.
 
 from __future__ import annotations
 
+import json
 import unicodedata
 
 import pandas as pd
@@ -27,6 +28,7 @@ from paylens.session import ensure_checkpoint_dir
 
 ALIKE_PERCENT = 60
 PHONE_DIGITS = 9
+PIECE_GROUPS = 4096
 _MARKS = regex.compile(r"\p{Mn}+")
 _OTHER = regex.compile(r"[^\p{L}\p{Nd}]+")
 
@@ -44,15 +46,21 @@ def trigrams(texts: pd.Series) -> pd.Series:
     return plain.map(lambda t: sorted({t[i:i + 3] for i in range(len(t) - 2)}) if isinstance(t, str) else [])
 
 
-def rarest(accounts: DataFrame, grams: str) -> DataFrame:
-    """(account, keys): the rarest pieces of each account, enough to meet all that are alike."""
-    each = accounts.select("account", F.explode(grams).alias("key"))
-    counts = each.groupBy("key").agg(F.count("*").alias("n"))
-    ordered = F.sort_array(F.collect_list(F.struct("n", "key")))
-    size = F.size("keys")
+def rarest(accounts: DataFrame, grams: str) -> Column:
+    """The rarest pieces of each account, enough to meet all that are alike.
+
+    Any common order of the pieces finds the same pairs; rare ones first saves meetings.  Pieces
+    are counted in a fixed number of groups, so that the counts stay small however many there are.
+    """
+    def group(piece: Column) -> Column:
+        return F.pmod(F.hash(piece), F.lit(PIECE_GROUPS))
+
+    held = dict(accounts.select(F.explode(grams).alias("piece")).groupBy(group(F.col("piece"))).count().collect())
+    counts = F.from_json(F.lit(json.dumps([held.get(g, 0) for g in range(PIECE_GROUPS)])), "array<bigint>")
+    ordered = F.sort_array(F.transform(grams, lambda piece: F.struct(F.get(counts, group(piece)).alias("n"), piece.alias("key"))))
+    size = F.size(grams)
     needed = size - F.ceil(size * ALIKE_PERCENT / 100.0 - 1e-9) + 1
-    return each.join(counts.hint("merge"), "key").groupBy("account").agg(ordered.alias("keys")).select(
-        "account", F.slice("keys.key", F.lit(1), needed.cast("int")).alias("keys"))
+    return F.slice(ordered["key"], F.lit(1), needed.cast("int"))
 
 
 def marks(grams: str, word: int) -> Column:
@@ -90,15 +98,15 @@ def duplicate_merchant_accounts(t) -> DataFrame:
     """Pairs of network merchants that share a phone or are alike in name and address."""
     ensure_checkpoint_dir(t.spark)
     merchants = network_merchants(t.merchant).select(F.col("id").alias("merchant_id"), "m_name", "address", "contact")
-    accounts = merchants.select("merchant_id", trigrams("m_name").alias("name"), trigrams("address").alias("address")).withColumn(
-        "account", F.monotonically_increasing_id()).checkpoint()
+    accounts = merchants.select("merchant_id", trigrams("m_name").alias("name"), trigrams("address").alias("address")).checkpoint()
 
     looks = [c for text in ("name", "address") for c in (
         F.size(text).alias(f"{text}_size"), marks(text, 0).alias(f"{text}_marks_0"), marks(text, 1).alias(f"{text}_marks_1"))]
-    keyed = accounts.select("account", "merchant_id", *looks)
+    keyed = accounts.select("merchant_id", *looks, *(rarest(accounts, text).alias(f"{text}_key") for text in ("name", "address")))
     for text in ("name", "address"):
-        keyed = keyed.join(rarest(accounts, text).hint("merge"), "account").withColumn(f"{text}_key", F.explode("keys")).drop("keys")
-    keyed = keyed.withColumn("keys", F.xxhash64("name_key", "address_key")).drop("account", "name_key", "address_key")
+        keyed = keyed.withColumn(f"{text}_key", F.explode(f"{text}_key"))
+    # 32 bits do: the few unlike accounts that meet by equal hashes are measured like all others.
+    keyed = keyed.withColumn("keys", F.hash("name_key", "address_key")).drop("name_key", "address_key")
     alike = pairs_of(keyed, ["keys"], may_be_alike("name") & may_be_alike("address"))
 
     numbers = merchants.select("merchant_id", F.col("contact").alias("phone")).unionAll(

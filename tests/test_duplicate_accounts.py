@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same, data_dir, duck
-from paylens.plans.duplicates import DUPLICATE_MERCHANT_ACCOUNTS_SQL, duplicate_merchant_accounts, plain_text
+from paylens.plans.duplicates import DUPLICATE_MERCHANT_ACCOUNTS_SQL, duplicate_merchant_accounts, plain_text, rarest, trigrams
 from paylens.sources.tables import Tables
 
 
@@ -44,3 +44,26 @@ def test_no_account_table_is_sent_whole(spark):
     out = duplicate_merchant_accounts(Tables(spark, "", {"merchant": merchant, "merchant_user": users}))
     assert out.count() == 50 * 49 // 2
     assert "Broadcast" not in out._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rarest_pieces_need_no_shuffle_and_meet(spark):
+    # made-up shops; the last ones have no pieces
+    names = ["Quan An Hoa", "quan an hoa 2", "Quan An Hoa", "Quan Pho Bac", "Quan Pho Nam", "ab", "", None]
+    texts = spark.createDataFrame([(n,) for n in names], "text string")
+    accounts = texts.select("text", trigrams("text").alias("pieces")).checkpoint()
+    keyed = accounts.select("pieces", rarest(accounts, "pieces").alias("keys"))
+    assert "Exchange" not in keyed._jdf.queryExecution().executedPlan().toString()
+    rows = [(set(r.pieces), set(r.keys)) for r in keyed.collect()]
+    assert [len(keys) for _, keys in rows] == [4, 5, 4, 5, 5, 0, 0, 0]
+    assert all(k1 & k2 for p1, k1 in rows for p2, k2 in rows if p1 | p2 and len(p1 & p2) >= 0.6 * len(p1 | p2))
+    assert not {"qua", "uan"} & rows[3][1]                                   # held by all, so they come last
+
+
+def test_repeated_and_empty_accounts(spark):
+    # made-up shops; account 1 comes twice
+    rows = [(1, "Quan An Hoa", "5 Tran Phu"), (1, "Quan An Hoa", "5 Tran Phu"), (2, "quan an hoa", "5 tran phu"), (3, None, None), (4, "", "")]
+    merchant = spark.createDataFrame(rows, "id long, m_name string, address string").withColumns(
+        {"contact": F.lit(None).cast("string"), "merchant_source": F.lit(60000), "m_type": F.lit(1)})
+    users = spark.createDataFrame([], "uid long, merchant_id long, phone string, role int")
+    out = duplicate_merchant_accounts(Tables(spark, "", {"merchant": merchant, "merchant_user": users})).collect()
+    assert [tuple(r) for r in out] == [(1, 2, 1.0, 1.0, False)] * 2
